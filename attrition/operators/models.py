@@ -69,7 +69,7 @@ def logistic_spec(c: float = 1.0, max_iter: int = 1000) -> ModelSpec:
     return ModelSpec(kind="LR", c=c, max_iter=max_iter)
 
 
-def svm_spec(c: float = 0.1, max_iter: int = 1000) -> ModelSpec:
+def svm_spec(c: float = 0.1, max_iter: int = 100) -> ModelSpec:
     return ModelSpec(kind="SVM", c=c, max_iter=max_iter)
 
 
