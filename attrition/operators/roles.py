@@ -90,8 +90,15 @@ class Roles:
         return [c for c in self.listed if c not in have]
 
 
-def load_roles(roles: DataFrame, role_set: str = "standard") -> Roles:
-    """Check ``role_set`` and collect it; raise ``ValueError`` naming any invalid rows.
+def load_roles(roles: DataFrame, role_set: str = "standard", strict: bool = True) -> Roles:
+    """Check ``role_set`` and collect it.
+
+    With ``strict`` any invalid row raises ``ValueError``. Otherwise each
+    column is resolved on its own: its complete rows decide its role if it has
+    any, else its incomplete rows do (a missing flag simply never matches in
+    the first-match order). Repeats that agree count once; a column whose rows
+    give different roles, or a set without exactly one target, still raises.
+    Columns resolved from incomplete or repeated rows are logged.
 
     The role table does not grow with the data; the collect is bounded by the
     number of columns a cohort can have.
@@ -99,19 +106,40 @@ def load_roles(roles: DataFrame, role_set: str = "standard") -> Roles:
     rows = role_report(roles, role_set).collect()
     if not rows:
         raise ValueError(f"role set {role_set!r} is empty or absent")
-    bad = [r.column_name for r in rows if not r.valid]
-    if bad:
-        raise ValueError(f"role set {role_set!r} has invalid rows: {bad}")
+    if strict:
+        bad = [r.column_name for r in rows if not r.valid]
+        if bad:
+            raise ValueError(f"role set {role_set!r} has invalid rows: {bad}")
+        chosen = {r.column_name: r for r in rows}
+    else:
+        chosen, ignored = {}, []
+        by_name: dict[str, list] = {}
+        for r in rows:
+            by_name.setdefault(r.column_name, []).append(r)
+        for name, rs in by_name.items():
+            complete = [r for r in rs if all(getattr(r, f) in (0, 1) for f in FLAGS)]
+            pool = complete or rs
+            decided = {r.role for r in pool}
+            if len(decided) != 1:
+                raise ValueError(f"role set {role_set!r}: column {name} has conflicting roles {sorted(decided)}")
+            chosen[name] = pool[0]
+            if len(complete) != len(rs):
+                ignored.append(name)
+        if ignored:
+            log.warning("role set %s: roles resolved from incomplete rows for %s", role_set, sorted(ignored))
+        targets = [n for n, r in chosen.items() if r.role == "target"]
+        if len(targets) != 1:
+            raise ValueError(f"role set {role_set!r} has {len(targets)} targets; exactly one is needed")
     by_role: dict[str, list[str]] = {"target": [], "numeric": [], "categorical": [], "dropped": []}
-    for r in rows:
-        by_role[r.role].append(r.column_name)
+    for name, r in chosen.items():
+        by_role[r.role].append(name)
     return Roles(
         role_set=role_set,
         target=by_role["target"][0],
         numeric=tuple(by_role["numeric"]),
         categorical=tuple(by_role["categorical"]),
         dropped=tuple(by_role["dropped"]),
-        listed=tuple(r.column_name for r in rows),
+        listed=tuple(chosen),
     )
 
 

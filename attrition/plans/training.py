@@ -69,7 +69,9 @@ def training_sets(
     exactly ``ceil(test_share x n)`` of each month's ``n`` usable rows, drawn
     without regard to class. Unusable rows have a null ``is_test``.
     """
-    cohort = training_cohort(tables.kpi, tables.snapshot, months, settings.ratio, settings.cap_seed, stage=stage)
+    # Staged twice: the joined rows before the cap, and the capped cohort
+    # before the holdout, so neither sampler re-runs the other's plan.
+    cohort = stage(training_cohort(tables.kpi, tables.snapshot, months, settings.ratio, settings.cap_seed, stage=stage))
     numeric = roles.numeric_in(cohort.columns)
     report_missing(roles, cohort.columns)
     flagged = cohort.withColumn(USABLE, all_present(numeric))
@@ -209,7 +211,12 @@ class Trainer:
         """The model of ``month``, training it first if it is not done yet."""
         if month not in self.done():
             self.train([month])
-        return load_model(self._path("models"), month)
+        try:
+            return load_model(self._path("models"), month)
+        except FileNotFoundError as e:
+            raise FileNotFoundError(
+                f"month {month} has no model: its training rows did not hold both classes ({e})"
+            ) from None
 
     def holdout(self, month: str) -> DataFrame:
         """The staged holdout rows of ``month`` (cohort columns)."""

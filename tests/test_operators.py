@@ -197,3 +197,19 @@ def test_category_levels_counts_null_as_level(spark):
     df = spark.createDataFrame([(" QNX",), ("qnx",), ("QNX",), (None,), (None,)], "G string")
     got = {(r.level, r.rows) for r in category_levels(df, ["G"]).collect()}
     assert got == {(" QNX", 1), ("qnx", 1), ("QNX", 1), (None, 2)}
+
+
+def test_lenient_roles_resolve_repeated_rows(spark):
+    # Made-up role rows for the test: a repeated row and a repeat with a missing flag.
+    rows = [("s", "A", "0", "1", "0"), ("s", "A", "0", "1", "0"), ("s", "B", "0", "1", "0"),
+            ("s", "B", "0", None, "0"), ("s", "T", "1", "0", "0")]
+    df = spark.createDataFrame(rows, roles_schema())
+    with pytest.raises(ValueError):
+        load_roles(df, "s")
+    roles = load_roles(df, "s", strict=False)
+    assert set(roles.numeric) == {"A", "B"} and roles.target == "T"
+    lone = spark.createDataFrame(rows + [("s", "C", "0", "1", None)], roles_schema())
+    assert "C" in load_roles(lone, "s", strict=False).numeric
+    clash = spark.createDataFrame(rows + [("s", "A", "0", "0", "0")], roles_schema())
+    with pytest.raises(ValueError):
+        load_roles(clash, "s", strict=False)
