@@ -134,3 +134,8 @@ class TrainingSettings:
     max_depth: int = 30         # deepest tree MLlib accepts
     subset: str = "auto"        # features tried per split; "auto" = floor(sqrt(p))
     fit_partitions: int = 8     # fixed so the same seed gives the same forest
+    rebalance: bool = False     # oversample churners, then undersample non-churners, on the training split
+    over: float = 0.1
+    under: float = 0.5
+    rebalance_seed: int = 0
+    parallel_months: int = 4    # months fitted at the same time by a backfill

@@ -33,7 +33,6 @@ from attrition.operators import filters as P
 from attrition.operators import joins as J
 from attrition.operators import sampling as S
 from attrition.operators.features import (
-    all_present,
     category_levels,
     collect_ranges,
     learn_levels,
@@ -73,12 +72,6 @@ def _trainer(spark: SparkSession, source: str, kind: str = "RF", role_set: str =
     return Trainer(spark, tables, roles, root, DEFAULT_SPECS[kind], TrainingSettings())
 
 
-def cohort_schema(spark: SparkSession, source: str):
-    """Schema of the cohort (55 columns and MO_KEY), derived from the table schemas without running anything."""
-    t = _tables(spark, source)
-    return C.scoring_cohort(t.kpi, t.snapshot, [FEATURE_MONTH]).schema
-
-
 # ---------------------------------------------------------------- extracts
 
 

@@ -65,15 +65,14 @@ def score_months(
     a month is marked done only after the write has finished.
     """
     months = validate_months(months)
-    todo = [m for m in months if not (resume and m in done_months(spark, root))]
+    finished = done_months(spark, root) if resume else set()
+    todo = [m for m in months if m not in finished]
     if not todo:
         return []
-    for m in todo:
-        set_state(spark, root, m, "running")
+    set_state(spark, root, todo, "running")
     scores = score(model, scoring_cohort(tables.kpi, tables.snapshot, todo))
     write_month_partitions(scores, root, fmt, MONTH)
-    for m in todo:
-        set_state(spark, root, m, "done")
+    set_state(spark, root, todo, "done")
     return todo
 
 

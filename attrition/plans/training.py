@@ -11,6 +11,7 @@ months marked done and replaces anything a stopped run left half-written.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ from attrition.operators import aggregates as A
 from attrition.operators.features import all_present, fit_preparation
 from attrition.operators.models import ModelSpec, fit_model, forest_spec, importance_table
 from attrition.operators.roles import Roles, report_missing
-from attrition.operators.sampling import holdout_split
+from attrition.operators.sampling import holdout_split, rebalance
 from attrition.operators.scoring import predict
 from attrition.plans.cohorts import training_cohort
 from attrition.sources.files import (
@@ -166,21 +167,34 @@ class Trainer:
         todo = [m for m in months if m not in finished]
         if not todo:
             return []
-        for m in todo:
-            set_state(self.spark, self.root, m, "running")
+        set_state(self.spark, self.root, todo, "running")
         sets = stage_training_sets(
             self.spark, training_sets(self.tables, todo, self.roles, self.settings), self._path("sets")
         )
-        for m in todo:
+
+        def one(m: str) -> str:
             self._train_month(sets.where(F.col(MONTH) == m), m)
             set_state(self.spark, self.root, m, "done")
-        return todo
+            return m
+
+        # Months are independent: their fits run as concurrent Spark jobs, which
+        # keeps the cluster busy while one month's small stages finish.
+        workers = max(1, min(self.settings.parallel_months, len(todo)))
+        if workers == 1:
+            return [one(m) for m in todo]
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            return list(pool.map(one, todo))
 
     def _train_month(self, sets: DataFrame, month: str) -> None:
         numeric = self.roles.numeric_in([c for c in sets.columns if c not in (USABLE, IS_TEST)])
         categorical = self.roles.categorical_in(sets.columns)
         train = sets.where(F.col(USABLE) & ~F.col(IS_TEST))
         test = sets.where(F.col(USABLE) & F.col(IS_TEST))
+        if self.settings.rebalance:
+            train = rebalance(
+                train, LABEL, [MONTH], SPLIT_HASH_COLUMNS, self.settings.over, self.settings.under,
+                self.settings.rebalance_seed,
+            )
         classes = {r[0] for r in train.select(LABEL).distinct().collect()}
         if len(classes) < 2:
             log.warning("month %s: training rows hold classes %s; no model is fitted", month, sorted(classes))

@@ -163,13 +163,15 @@ def load_model(root: str, month: str) -> PipelineModel:
         raise FileNotFoundError(f"no model saved at {path}") from e
 
 
-def set_state(spark: SparkSession, root: str, month: str, state: str) -> None:
-    """Record a month's state (``running`` before its outputs are written, ``done`` after).
+def set_state(spark: SparkSession, root: str, months: str | Sequence[str], state: str) -> None:
+    """Record the state of one or more months (``running`` before outputs are written, ``done`` after).
 
     One row per month in ``root/_state/MO_KEY=<month>``, replaced on every
-    call, so a month that stopped half-way reads as ``running`` and is redone.
+    call (one small write for all the months given), so a month that stopped
+    half-way reads as ``running`` and is redone.
     """
-    spark.createDataFrame([(state, month)], f"state string, {MONTH} string").coalesce(1).write.mode(
+    months = [months] if isinstance(months, str) else list(months)
+    spark.createDataFrame([(state, m) for m in months], f"state string, {MONTH} string").coalesce(1).write.mode(
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(f"{root}/_state")
 

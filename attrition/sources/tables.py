@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.config import FAMILIES
@@ -117,3 +118,20 @@ def load_tables(spark: SparkSession, folder: str) -> Tables:
         snapshot=read_table(spark, path("account_service"), snapshot_schema()),
         roles=read_table(spark, path("column_roles"), roles_schema()),
     )
+
+
+def read_roles_csv(spark: SparkSession, path: str, role_set: str = "standard") -> DataFrame:
+    """Read a hand-kept role file (header CSV: name and three flags) as one role set of the role table.
+
+    Flags stay text, so CRLF line endings and trailing blanks survive until
+    :func:`attrition.operators.roles.clean_flag` trims them; names keep their
+    case and blanks until the role report normalises them.
+    """
+    raw = (
+        spark.read.option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .schema("column_name string, is_target string, is_relevant string, is_categorical string")
+        .csv(path)
+    )
+    return raw.select(F.lit(role_set).alias("role_set"), "column_name", "is_target", "is_relevant", "is_categorical")

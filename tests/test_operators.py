@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from attrition.operators import aggregates as A
 from attrition.operators import filters as P
@@ -213,3 +212,14 @@ def test_lenient_roles_resolve_repeated_rows(spark):
     clash = spark.createDataFrame(rows + [("s", "A", "0", "0", "0")], roles_schema())
     with pytest.raises(ValueError):
         load_roles(clash, "s", strict=False)
+
+
+def test_role_file_with_crlf_and_blanks(spark, scratch):
+    from attrition.sources.tables import read_roles_csv
+
+    # Made-up role file for the test, with CRLF endings and a flag followed by blanks.
+    path = os.path.join(scratch, "roles.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write("Column_Name,Is_Target,isRelevant,Is_Categorical\r\nA,0,1,0   \r\nT,1,0,0\r\nD,0,0,0\r\n")
+    roles = load_roles(read_roles_csv(spark, path), "standard")
+    assert roles.numeric == ("A",) and roles.target == "T" and roles.dropped == ("D",)
