@@ -161,3 +161,36 @@ def churn_rate_by_month(kpi: DataFrame, product_line: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("_churned") == 1).alias("churners"),
     ).withColumn("churn_pct", percent_rounded(F.col("churners"), F.col("lines")))
+
+
+def latest_version(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
+    """One row per key: the row with the largest ``version_col`` (the latest restatement).
+
+    ``max_by`` is combined map-side, so a key held by a huge number of rows
+    is reduced inside each task before the shuffle. Rows equal in the keys and
+    the version are copies, so which copy is kept does not matter.
+    """
+    keys = list(keys)
+    others = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(version_col)).alias("_latest"))
+    return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others]).select(*df.columns)
+
+
+def range_drift(df: DataFrame, ranges: DataFrame, by: Sequence[str] = ("MO_KEY",)) -> DataFrame:
+    """Per group and feature: rows, nulls, and rows below / above a fitted [lo, hi] range.
+
+    ``ranges`` has one row per feature (``feature``, ``lo``, ``hi``) and is
+    small (one row per model feature); ``df`` is exploded into (feature,
+    value) pairs and counted with a map-side combine.
+    """
+    feats = [r["feature"] for r in ranges.select("feature").collect()]
+    pairs = df.select(*by, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in feats
+    ])).alias("_p")).select(*by, "_p.*")
+    joined = pairs.join(F.broadcast(ranges.select("feature", "lo", "hi")), ["feature"], "left")
+    return joined.groupBy(*by, "feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.count_if(F.col("value") < F.col("lo")).alias("below"),
+        F.count_if(F.col("value") > F.col("hi")).alias("above"),
+    ).withColumn("outside_pct", percent(F.col("below") + F.col("above"), F.col("rows") - F.col("nulls")))

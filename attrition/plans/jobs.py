@@ -622,3 +622,43 @@ def early_warning_by_lead_time(
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("lines", "scored", "flagged")],
         "recall_pct",
     )
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def restated_kpi_latest(spark: SparkSession, source: str) -> DataFrame:
+    """One KPI row per line-month: the latest load, so restatements and repeats count once."""
+    kpi = _tables(spark, source).kpi
+    return P.kpi_rows(A.latest_version(kpi, ["mo_key", "acct_srvc_instance_key"], "load_ts"))
+
+
+def feature_drift_report(
+    spark: SparkSession, source: str, months: Sequence[str] = BACKFILL_MONTHS, model_month: str = DEFAULT_MODEL_MONTH
+) -> DataFrame:
+    """How far each scoring month's feature values fall outside the model month's saved scaling ranges."""
+    t = _tables(spark, source)
+    tr = _trainer(spark, source, "RF")
+    tr.model(model_month)
+    ranges = tr.preparation(model_month).where(F.col("kind") == "numeric").select(
+        F.col("column").alias("feature"), "lo", "hi"
+    )
+    cohort = C.scoring_cohort(t.kpi, t.snapshot, months)
+    return A.range_drift(cohort, ranges, [MONTH]).select(
+        MONTH, "feature", "rows", "nulls", "below", "above", "outside_pct"
+    ).withColumn("model_mo_key", F.lit(model_month))
+
+
+def churn_lift_by_score_band(spark: SparkSession, source: str, month: str = FEATURE_MONTH) -> DataFrame:
+    """Actual churn rate of the month's holdout rows per predicted class and satisfaction band."""
+    from attrition.operators.scoring import scores_from_probability
+
+    tr = _trainer(spark, source, "RF")
+    model = tr.model(month)
+    holdout = tr.holdout(month)
+    pred = predict(model, holdout, "_prob", "_pred")
+    scored = scores_from_probability(pred, F.col("_prob")[0], F.col("_prob")[1], keep=[LABEL])
+    return scored.where(F.col("CHURN_INDEX").isNotNull()).groupBy(MONTH, "CHURN_INDEX", "SATISFIED_LEVEL").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(LABEL) == 1).alias("churners"),
+    ).withColumn("churn_pct", percent(F.col("churners"), F.col("rows")))

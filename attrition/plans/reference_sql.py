@@ -347,3 +347,10 @@ SELECT {KPI_ROW_COLUMNS} FROM k, range(CAST(copies AS BIGINT)) t(i)
 UNION ALL
 SELECT {KPI_ROW_COLUMNS} FROM r, x WHERE x.n1 = 0 OR rn <= least(x.n0, floor(x.t1 / 0.5))
 """
+
+# The latest load of every line-month.
+RESTATED_KPI_LATEST_SQL = f"""
+SELECT {KPI_ROW_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY mo_key, acct_srvc_instance_key ORDER BY load_ts DESC) AS rn
+  FROM kpi_monthly) WHERE rn = 1
+"""

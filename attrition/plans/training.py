@@ -217,6 +217,11 @@ class Trainer:
         df = self.spark.read.schema(METRICS_SCHEMA).parquet(self._path("metrics"))
         return df.where(F.col(MONTH).isin(list(months))).select(MONTH, "metric", "class", "value")
 
+    def preparation(self, month: str) -> DataFrame:
+        """The scaling ranges and levels saved with ``month``'s model (one row per vector slot)."""
+        df = read_parquet_months(self.spark, self._path("preparation"))
+        return df.where(F.col(MONTH) == month)
+
     def importances(self, months: Sequence[str]) -> DataFrame:
         df = read_parquet_months(self.spark, self._path("importances"))
         return df.where(F.col(MONTH).isin(list(months))).select(MONTH, "feature", "importance", "spread", "rank")

@@ -223,3 +223,18 @@ def test_role_file_with_crlf_and_blanks(spark, scratch):
         fh.write("Column_Name,Is_Target,isRelevant,Is_Categorical\r\nA,0,1,0   \r\nT,1,0,0\r\nD,0,0,0\r\n")
     roles = load_roles(read_roles_csv(spark, path), "standard")
     assert roles.numeric == ("A",) and roles.target == "T" and roles.dropped == ("D",)
+
+
+def test_latest_version_with_hot_key(spark):
+    rows = [("m", 1, 1, "old"), ("m", 1, 5, "new"), ("m", 2, 3, "only")] + [("m", 3, 9, "copy")] * 500
+    df = spark.createDataFrame(rows, "mo_key string, k long, ts long, v string")
+    got = sorted(tuple(r) for r in A.latest_version(df, ["mo_key", "k"], "ts").collect())
+    assert got == [("m", 1, 5, "new"), ("m", 2, 3, "only"), ("m", 3, 9, "copy")]
+
+
+def test_range_drift_counts(spark):
+    df = spark.createDataFrame([("m", 0.0), ("m", 5.0), ("m", 11.0), ("m", None)], "MO_KEY string, X double")
+    ranges = spark.createDataFrame([("X", 1.0, 10.0)], "feature string, lo double, hi double")
+    r = A.range_drift(df, ranges).collect()[0]
+    assert (r.rows, r.nulls, r.below, r.above) == (4, 1, 1, 1)
+    assert r.outside_pct == pytest.approx(200.0 / 3)
