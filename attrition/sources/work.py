@@ -32,13 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_root(spark: SparkSession, source: str) -> str:
-    """Work folder for one source of tables: ``<checkpoint root>/attrition/<tag>``.
+    """Work folder for one source of tables: ``<checkpoint root>/attrition/<version>/<tag>``.
 
     The tag is derived from the source folder, so models and extracts of
-    different data sets never mix.
+    different data sets never mix; the library version keeps a newer release
+    from resuming on outputs an older one wrote.
     """
+    from attrition import __version__
+
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/attrition/{tag}"
+    return f"{checkpoint_root(spark)}/attrition/{__version__}/{tag}"
 
 
 def stage(df: DataFrame, spark: SparkSession | None = None, name: str = "stage") -> DataFrame:
