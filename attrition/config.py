@@ -133,7 +133,7 @@ class TrainingSettings:
     forest_seed: int = 0
     max_depth: int = 30         # deepest tree MLlib accepts
     subset: str = "auto"        # features tried per split; "auto" = floor(sqrt(p))
-    fit_partitions: int = 8     # fixed so the same seed gives the same forest
+    fit_partitions: int | None = None   # None: one per 100k training rows (fixed by the data, so a seed repeats)
     rebalance: bool = False     # oversample churners, then undersample non-churners, on the training split
     over: float = 0.1
     under: float = 0.5

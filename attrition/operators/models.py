@@ -113,25 +113,33 @@ def _for_fit(df: DataFrame, partitions: int, keys: Sequence[str]) -> DataFrame:
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
+ROWS_PER_FIT_PARTITION = 100_000
+
+
 def fit_model(
     train: DataFrame,
     preparation: Preparation,
     label: str,
     spec: ModelSpec,
     keys: Sequence[str],
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> PipelineModel:
     """Fit ``spec`` on ``train`` (rows with every numeric feature present) behind ``preparation``.
 
-    Raises if the rows hold fewer than two classes.
+    The rows are hash-partitioned on ``keys`` into ``partitions`` parts (by
+    default one per 100k rows, a number fixed by the data) and sorted, so the
+    same data and seed grow the same model on any cluster. Raises if the rows
+    hold fewer than two classes.
     """
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.col(label)).alias("k")).collect()[0]
+    if stats["k"] < 2:
+        raise ValueError(f"training rows hold {stats['k']} class(es); two are needed")
+    if partitions is None:
+        partitions = max(1, min(4096, math.ceil(stats["n"] / ROWS_PER_FIT_PARTITION)))
     prep = PipelineModel(stages=preparation.stages())
     rows = prep.transform(train.withColumn(LABEL_COL, F.col(label).cast("double")))
     rows = _for_fit(rows.select(*keys, FEATURES, LABEL_COL), partitions, keys).persist()
     try:
-        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(LABEL_COL).alias("k")).collect()[0]
-        if stats["k"] < 2:
-            raise ValueError(f"training rows hold {stats['k']} class(es); two are needed")
         n_features = len(preparation.slots)
         if spec.kind == "SVM":
             stages = _fit_calibrated_svm(rows, spec, keys, n_features, stats["n"])

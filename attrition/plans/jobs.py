@@ -9,6 +9,7 @@ parameters below are the defaults a monthly run uses.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,8 @@ from attrition.sources.files import read_cohort, write_cohort
 from attrition.sources.tables import Tables, load_tables
 from attrition.sources.work import stage, work_root
 
+log = logging.getLogger(__name__)
+
 # Default months of the single-month jobs.
 FEATURE_MONTH = "202210"      # month a cohort, model or check is built for
 SCORE_MONTH = "202211"        # month scored with the model of FEATURE_MONTH
@@ -75,13 +78,18 @@ def _trainer(spark: SparkSession, source: str, kind: str = "RF", role_set: str =
 # ---------------------------------------------------------------- extracts
 
 
-def training_cohort_extract(spark: SparkSession, source: str, month: str = FEATURE_MONTH) -> DataFrame:
-    """Write a month's training extract (header CSV, at most 10 files) and return it read back."""
-    return training_cohorts_for_months(spark, source, [month])
+def training_cohort_extract(
+    spark: SparkSession, source: str, month: str = FEATURE_MONTH, skip_empty: bool = False
+) -> DataFrame:
+    """Write a month's training extract (header CSV, at most 10 files) and return it read back.
+
+    With ``skip_empty`` an empty cohort leaves the month's folder as it was.
+    """
+    return training_cohorts_for_months(spark, source, [month], skip_empty)
 
 
 def training_cohorts_for_months(
-    spark: SparkSession, source: str, months: Sequence[str] = BACKFILL_MONTHS
+    spark: SparkSession, source: str, months: Sequence[str] = BACKFILL_MONTHS, skip_empty: bool = False
 ) -> DataFrame:
     """Write training extracts of several months in one run, one folder per month, and read them back.
 
@@ -91,7 +99,7 @@ def training_cohorts_for_months(
     t = _tables(spark, source)
     cohort = C.training_cohort(t.kpi, t.snapshot, months, stage=stage)
     root = f"{_work(spark, source)}/extracts/training"
-    write_cohort(cohort, root, files=10, months=months)
+    write_cohort(cohort, root, files=10, months=months, skip_empty=skip_empty)
     back = read_cohort(spark, root, cohort.schema)
     return back.where(F.col(MONTH).isin(list(months))).select(*cohort_columns(), MONTH)
 
@@ -452,8 +460,13 @@ def _metrics(spark: SparkSession, source: str, kind: str, month: str, role_set:
 
 
 def train_month_model(spark: SparkSession, source: str, month: str = FEATURE_MONTH) -> DataFrame:
-    """Train, evaluate and save a month's 50-tree forest; return its metric rows."""
-    return _metrics(spark, source, "RF", month)
+    """Train, evaluate and save a month's 50-tree forest; return its metric rows.
+
+    Fails when the month's training rows do not hold both classes.
+    """
+    tr = _trainer(spark, source, "RF")
+    tr.model(month)
+    return tr.metrics([month])
 
 
 def fit_random_forest(spark: SparkSession, source: str, month: str = FEATURE_MONTH) -> DataFrame:
@@ -525,13 +538,26 @@ def _score_root(spark: SparkSession, source: str, model_month: str) -> str:
     return f"{_work(spark, source)}/scores/RF-{model_month}"
 
 
-def score_month(spark: SparkSession, source: str, month: str = SCORE_MONTH, model_month: str = DEFAULT_MODEL_MONTH) -> DataFrame:
-    """Score a month with a saved model, write it as that month's CSV score table, return it read back."""
+def score_month(
+    spark: SparkSession,
+    source: str,
+    month: str = SCORE_MONTH,
+    model_month: str = DEFAULT_MODEL_MONTH,
+    fmt: str = "csv",
+) -> DataFrame:
+    """Score a month with a saved model, write it as that month's score table (CSV or Parquet), read it back.
+
+    Other months' scores in the folder are left as they are; the month's
+    summary (total, predicted churners and stayers, churn percentage) is logged.
+    """
     tr = _trainer(spark, source, "RF")
     model = tr.model(model_month)
-    root = _score_root(spark, source, model_month)
-    score_months(spark, _tables(spark, source), model, [month], root, resume=False)
-    return read_scores(spark, root, [month])
+    root = _score_root(spark, source, model_month) + ("" if fmt == "csv" else f"-{fmt}")
+    score_months(spark, _tables(spark, source), model, [month], root, fmt=fmt, resume=False)
+    scores = read_scores(spark, root, [month], fmt)
+    for r in summarize(scores).collect():
+        log.info("scores %s: %s", month, r.asDict())
+    return scores
 
 
 def score_months_backfill(

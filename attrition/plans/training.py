@@ -200,11 +200,13 @@ class Trainer:
             log.warning("month %s: training rows hold classes %s; no model is fitted", month, sorted(classes))
             write_month_partitions(metric_rows(sets, None), self._path("metrics"), "parquet")
             return
+        split_counts = sets.where(F.col(USABLE)).groupBy(IS_TEST, LABEL).count().collect()
+        for part, flag in (("training", False), ("holdout", True)):
+            log.info("month %s class counts, %s split: %s", month, part,
+                     {r[LABEL]: r["count"] for r in split_counts if r[IS_TEST] == flag})
         prep = fit_preparation(train, numeric, categorical)
         model = fit_model(train, prep, LABEL, self.spec, FIT_KEYS, self.settings.fit_partitions)
         save_model(model, self._path("models"), month)
-        counts = train.groupBy(LABEL).count().collect()
-        log.info("month %s class counts, training split: %s", month, {r[0]: r[1] for r in counts})
         preds = predict(model, test.drop(USABLE, IS_TEST))
         write_month_partitions(metric_rows(sets, preds), self._path("metrics"), "parquet")
         write_month_partitions(prep.card(self.spark).withColumn(MONTH, F.lit(month)), self._path("preparation"), "parquet")
