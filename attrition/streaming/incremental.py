@@ -14,14 +14,17 @@ batches, so there is no watermark to tune.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from attrition.config import GEOGRAPHY, IDENTIFIERS, LINE_KEYS, MONTH
-from attrition.functions.columns import month_end_key, month_of_day
+from attrition.functions.columns import month_end_key, month_of_day, validate_months
 from attrition.operators.filters import for_product_line
+from attrition.operators.joins import month_end_snapshot
 from attrition.operators.scoring import score
 from attrition.plans.cohorts import kpi_measures, to_cohort
 from attrition.sources.tables import kpi_schema
@@ -37,17 +40,33 @@ def kpi_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> D
     )
 
 
-def month_end_rows(snapshot: DataFrame, product_line: int = 2) -> DataFrame:
-    """Snapshot rows taken on the last day of their own month, with that month as ``MO_KEY``."""
+def month_end_rows(snapshot: DataFrame, product_line: int = 2, months: Sequence[str] | None = None) -> DataFrame:
+    """Snapshot rows taken on the last day of their own month, with that month as ``MO_KEY``.
+
+    The static side of a stream-static join is re-read for every micro-batch;
+    naming the ``months`` the stream serves turns the month-end test into a
+    literal list of days that the scan prunes on.
+    """
+    cols = [F.col(c.lower()).alias(c) for c in (*IDENTIFIERS, *GEOGRAPHY)]
+    snap = for_product_line(snapshot, product_line)
+    if months is not None:
+        return month_end_snapshot(snap, months, [*IDENTIFIERS, *GEOGRAPHY])
     month = month_of_day(F.col("day_key"))
-    snap = for_product_line(snapshot, product_line).where(F.col("day_key") == month_end_key(month))
-    return snap.select(month.alias(MONTH), *[F.col(c.lower()).alias(c) for c in (*IDENTIFIERS, *GEOGRAPHY)])
+    return snap.where(F.col("day_key") == month_end_key(month)).select(month.alias(MONTH), *cols)
 
 
-def scored_stream(kpi: DataFrame, snapshot: DataFrame, model: PipelineModel, product_line: int = 2) -> DataFrame:
+def scored_stream(
+    kpi: DataFrame,
+    snapshot: DataFrame,
+    model: PipelineModel,
+    product_line: int = 2,
+    months: Sequence[str] | None = None,
+) -> DataFrame:
     """Score table rows for a stream of raw KPI rows (non-churned rows joined to their month end)."""
     rows = kpi_measures(kpi.where(F.col("churn_ind") == 0), LINE_KEYS).drop("_LOAD_US")
-    joined = month_end_rows(snapshot, product_line).join(rows, [MONTH, *LINE_KEYS], "inner")
+    if months is not None:
+        rows = rows.where(F.col(MONTH).isin(validate_months(months)))
+    joined = month_end_rows(snapshot, product_line, months).join(rows, [MONTH, *LINE_KEYS], "inner")
     return score(model, to_cohort(joined))
 
 
@@ -59,6 +78,7 @@ def start_scoring(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    months: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream into ``sink`` (Parquet, partitioned by month) with ``checkpoint``.
 
@@ -66,7 +86,7 @@ def start_scoring(
     form a scheduled run uses; otherwise it polls every ``interval``.
     """
     writer = (
-        scored_stream(kpi, snapshot, model)
+        scored_stream(kpi, snapshot, model, months=months)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)

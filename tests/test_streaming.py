@@ -41,3 +41,14 @@ def test_stream_equals_batch_and_restarts(spark, sf001, scratch):
     a = Counter(tuple(r) for r in got.select(*cols).collect())
     b = Counter(tuple(r) for r in batch.select(*cols).collect())
     assert a == b
+
+
+def test_month_list_prunes_static_side(spark, sf001):
+    from attrition.streaming.incremental import month_end_rows
+
+    tables = load_tables(spark, sf001)
+    a = month_end_rows(tables.snapshot)
+    b = month_end_rows(tables.snapshot, months=YEAR_MONTHS)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    text = b._jdf.queryExecution().executedPlan().toString()
+    assert "In(day_key" in text
