@@ -354,3 +354,48 @@ SELECT {KPI_ROW_COLUMNS} FROM (
   SELECT *, row_number() OVER (PARTITION BY mo_key, acct_srvc_instance_key ORDER BY load_ts DESC) AS rn
   FROM kpi_monthly) WHERE rn = 1
 """
+
+# The 21 features of the standard role set, in cohort order.
+STANDARD_FEATURES = (
+    "INACTIVITY_DAYS_CNT", "RGB_DAYS_CNT", "DATA_RGB_DAYS_CNT", "RVN_AMT_MO", "RVN_AMT_2MO", "RVN_AMT_3MO",
+    "VOICE_USG_MO", "VOICE_USG_2MO", "VOICE_USG_3MO", "VOICE_ONNET_USG", "VOICE_OFFNET_USG", "DATA_USG_MO",
+    "DATA_USG_2MO", "DATA_USG_3MO", "VLR_ATTACHED_DAYS_CNT_MO", "VLR_ATTACHED_DAYS_CNT_2MO",
+    "VLR_ATTACHED_DAYS_CNT_3MO", "RMNG_DAYS_CNT", "INVC_AMT_MO", "INVC_AMT_2MO", "INVC_AMT_3MO",
+)
+
+# Categorical columns of the regional role set that the cohort has, in cohort order.
+REGIONAL_CATEGORIES = ("BSNS_RGN_KEY", "GEO_STATE_CD", "SATISFACTION_LEVEL")
+
+# Distinct values (as text, null included) and row counts of the regional categories in the 202210 scoring cohort.
+CATEGORY_LEVELS_SQL = f"WITH s AS ({_scoring_cohort(chr(39) + '202210' + chr(39))})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS level, count(*) AS rows FROM s GROUP BY {c}"
+    for c in REGIONAL_CATEGORIES
+)
+
+# The 202210 scoring cohort reduced to identifiers, the standard features and the target.
+APPLY_COLUMN_ROLES_SQL = (
+    f"WITH s AS ({_scoring_cohort(chr(39) + '202210' + chr(39))})\n"
+    f"SELECT SERVICE_NBR, ACCT_SRVC_INSTANCE_KEY, MO_KEY, {', '.join(STANDARD_FEATURES)}, CHURN_IND FROM s"
+)
+
+# Min-max scaled standard features of the 202210 scoring cohort, ranges from the same batch.
+PREPARE_FEATURE_MATRIX_SQL = (
+    f"WITH s AS ({_scoring_cohort(chr(39) + '202210' + chr(39))}),\n"
+    "r AS (SELECT " + ", ".join(
+        f"min(CAST({c} AS DOUBLE)) AS lo{i}, max(CAST({c} AS DOUBLE)) AS hi{i}" for i, c in enumerate(STANDARD_FEATURES)
+    ) + " FROM s)\n"
+    "SELECT SERVICE_NBR, ACCT_SRVC_INSTANCE_KEY, MO_KEY, [" + ", ".join(
+        f"(CAST({c} AS DOUBLE) - lo{i}) / CASE WHEN hi{i} = lo{i} THEN 1.0 ELSE hi{i} - lo{i} END"
+        for i, c in enumerate(STANDARD_FEATURES)
+    ) + "] AS features FROM s, r"
+)
+
+# Min, max, nulls and rows of each standard feature over the eligible rows of 202210.
+FEATURE_SCALING_RANGES_SQL = (
+    f"WITH e AS (SELECT {COHORT_MEASURES} FROM kpi_monthly k WHERE k.mo_key = '202210' AND {ELIGIBLE})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '202210' AS MO_KEY, '{c}' AS feature, min(CAST({c} AS DOUBLE)) AS lo, max(CAST({c} AS DOUBLE)) AS hi, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) AS rows FROM e"
+        for c in STANDARD_FEATURES
+    )
+)
