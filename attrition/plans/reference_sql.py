@@ -399,3 +399,16 @@ FEATURE_SCALING_RANGES_SQL = (
         for c in STANDARD_FEATURES
     )
 )
+
+# Indicators of the regional categories: levels from the 202210 scoring cohort (sorted, last dropped), applied to 202211.
+ENCODE_ONE_HOT_CATEGORIES_SQL = (
+    f"WITH f AS ({_scoring_cohort(chr(39) + '202210' + chr(39))}),\n"
+    f"a AS ({_scoring_cohort(chr(39) + '202211' + chr(39))}),\n"
+    "l AS (SELECT " + ", ".join(
+        f"list_sort(list(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL)) AS lv{i}" for i, c in enumerate(REGIONAL_CATEGORIES)
+    ) + " FROM f)\n"
+    "SELECT SERVICE_NBR, ACCT_SRVC_INSTANCE_KEY, MO_KEY, " + " || ".join(
+        f"list_transform(lv{i}[1:len(lv{i}) - 1], lambda x: CASE WHEN {c} = x THEN 1 ELSE 0 END)"
+        for i, c in enumerate(REGIONAL_CATEGORIES)
+    ) + " AS indicators FROM a, l"
+)
