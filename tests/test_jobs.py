@@ -78,3 +78,26 @@ def test_score_tables_are_complete(spark, src):
     summary = {r.MO_KEY: r for r in jobs.score_months_summary(spark, src, ["202210", "202211"]).collect()}
     for m, r in summary.items():
         assert r.churners + r.stayers <= r.total
+
+
+def test_training_extract_files_and_rewrites(spark, src):
+    import glob
+
+    from attrition.sources.work import work_root
+
+    jobs.training_cohorts_for_months(spark, src, ["202209", "202210"])
+    root = f"{work_root(spark, src)}/extracts/training"
+    for m in ("202209", "202210"):
+        files = glob.glob(f"{root}/MO_KEY={m}/*.csv")
+        assert 1 <= len(files) <= 10
+    before = sorted(glob.glob(f"{root}/MO_KEY=202209/*.csv"))
+    again = jobs.training_cohort_extract(spark, src, "202210")
+    assert sorted(glob.glob(f"{root}/MO_KEY=202209/*.csv")) == before
+    assert again.where(F.col("SERVICE_NBR").startswith("0")).count() == again.count()
+
+
+def test_malformed_month_is_rejected(spark, src):
+    with pytest.raises(ValueError):
+        jobs.training_cohort_extract(spark, src, "2022-10")
+    with pytest.raises(ValueError):
+        jobs.kpi_for_months(spark, src, [202210])
