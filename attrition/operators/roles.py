@@ -60,6 +60,39 @@ def role_report(roles: DataFrame, role_set: str = "standard") -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _RoleRow:
+    column_name: str
+    is_target: int | None
+    is_relevant: int | None
+    is_categorical: int | None
+    role: str
+    valid: bool
+
+
+def _resolve_locally(rows: list) -> list[_RoleRow]:
+    """The role report of :func:`role_report`, computed on the driver from collected cleaned rows."""
+    def role(r) -> str:
+        if r.is_target == 1:
+            return "target"
+        if r.is_relevant == 0:
+            return "dropped"
+        if r.is_categorical == 1:
+            return "categorical"
+        return "numeric"
+
+    names: dict[str, int] = {}
+    for r in rows:
+        names[r.column_name] = names.get(r.column_name, 0) + 1
+    targets = sum(1 for r in rows if r.is_target == 1)
+    out = []
+    for r in rows:
+        flags_ok = all(getattr(r, f) in (0, 1) for f in FLAGS)
+        valid = flags_ok and names[r.column_name] == 1 and targets == 1
+        out.append(_RoleRow(r.column_name, r.is_target, r.is_relevant, r.is_categorical, role(r), valid))
+    return out
+
+
 @dataclass(frozen=True)
 class Roles:
     """A checked role set: the target and the features, in role-table order."""
@@ -103,7 +136,12 @@ def load_roles(roles: DataFrame, role_set: str = "standard", strict: bool = True
     The role table does not grow with the data; the collect is bounded by the
     number of columns a cohort can have.
     """
-    rows = role_report(roles, role_set).collect()
+    rows = _resolve_locally(
+        roles.where(F.col("role_set") == role_set).select(
+            F.upper(F.trim(F.col("column_name"))).alias("column_name"),
+            *[clean_flag(F.col(f)).alias(f) for f in FLAGS],
+        ).collect()
+    )
     if not rows:
         raise ValueError(f"role set {role_set!r} is empty or absent")
     if strict:

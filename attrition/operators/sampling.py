@@ -290,10 +290,15 @@ def rebalance(
     over: float = 0.1,
     under: float = 0.5,
     seed: int = 0,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Oversample churners to ``over`` x non-churners, then undersample non-churners to ``churners / under``.
 
-    A group without churners is left unchanged.
+    A group without churners is left unchanged. ``stage`` materialises the
+    oversampled rows once, so the second sampler's passes do not re-run the
+    first one's plan.
     """
     boosted = oversample(df, label, by, hash_cols, over, seed)
+    if stage is not None:
+        boosted = stage(boosted)
     return undersample(boosted, label, by, hash_cols, under, seed, keep_when_no_minority=True)

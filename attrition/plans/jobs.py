@@ -447,7 +447,7 @@ def rebalance_training_split(
 ) -> DataFrame:
     """Oversample churners to a tenth of non-churners, then cut non-churners to twice the churners."""
     rows = _eligible_raw(_tables(spark, source), month)
-    return P.kpi_rows(S.rebalance(rows, "churn_ind", ["mo_key"], _HASH_RAW, over, under, seed))
+    return P.kpi_rows(S.rebalance(rows, "churn_ind", ["mo_key"], _HASH_RAW, over, under, seed, stage=stage))
 
 
 # ---------------------------------------------------------------- models

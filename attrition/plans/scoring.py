@@ -65,11 +65,14 @@ def score_months(
     a month is marked done only after the write has finished.
     """
     months = validate_months(months)
-    finished = done_months(spark, root) if resume else set()
-    todo = [m for m in months if m not in finished]
+    finished = done_months(spark, root)
+    todo = [m for m in months if not (resume and m in finished)]
     if not todo:
         return []
-    set_state(spark, root, todo, "running")
+    redo = [m for m in todo if m in finished]
+    if redo:
+        # A month being rescored must not read as complete while its partition is replaced.
+        set_state(spark, root, redo, "running")
     scores = score(model, scoring_cohort(tables.kpi, tables.snapshot, todo))
     write_month_partitions(scores, root, fmt, MONTH)
     set_state(spark, root, todo, "done")

@@ -163,11 +163,14 @@ class Trainer:
     def train(self, months: Sequence[str], resume: bool = True) -> list[str]:
         """Train every month not already done (all of them with ``resume=False``); return those trained."""
         months = validate_months(months)
-        finished = self.done() if resume else set()
-        todo = [m for m in months if m not in finished]
+        finished = self.done()
+        todo = [m for m in months if not (resume and m in finished)]
         if not todo:
             return []
-        set_state(self.spark, self.root, todo, "running")
+        redo = [m for m in todo if m in finished]
+        if redo:
+            # A month being redone must not read as complete while its outputs are replaced.
+            set_state(self.spark, self.root, redo, "running")
         sets = stage_training_sets(
             self.spark, training_sets(self.tables, todo, self.roles, self.settings), self._path("sets")
         )
@@ -193,7 +196,7 @@ class Trainer:
         if self.settings.rebalance:
             train = rebalance(
                 train, LABEL, [MONTH], SPLIT_HASH_COLUMNS, self.settings.over, self.settings.under,
-                self.settings.rebalance_seed,
+                self.settings.rebalance_seed, stage=stage,
             )
         classes = {r[0] for r in train.select(LABEL).distinct().collect()}
         if len(classes) < 2:
@@ -208,11 +211,15 @@ class Trainer:
         model = fit_model(train, prep, LABEL, self.spec, FIT_KEYS, self.settings.fit_partitions)
         save_model(model, self._path("models"), month)
         preds = predict(model, test.drop(USABLE, IS_TEST))
-        write_month_partitions(metric_rows(sets, preds), self._path("metrics"), "parquet")
-        write_month_partitions(prep.card(self.spark).withColumn(MONTH, F.lit(month)), self._path("preparation"), "parquet")
+        outputs = [
+            (metric_rows(sets, preds), "metrics"),
+            (prep.card(self.spark).withColumn(MONTH, F.lit(month)), "preparation"),
+        ]
         if self.spec.kind in ("RF", "DT", "GBT"):
-            imp = importance_table(model, prep.slots, self.spark, month)
-            write_month_partitions(imp, self._path("importances"), "parquet")
+            outputs.append((importance_table(model, prep.slots, self.spark, month), "importances"))
+        # Small, independent writes: run them as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            list(pool.map(lambda o: write_month_partitions(o[0], self._path(o[1]), "parquet"), outputs))
 
     def metrics(self, months: Sequence[str]) -> DataFrame:
         """Metric rows of ``months``: MO_KEY, metric, class, value."""

@@ -147,20 +147,30 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
+# Pipelines loaded or saved by this process, by path. A save through
+# save_model replaces the entry, so a process always sees its own latest model.
+_MODELS: dict[str, PipelineModel] = {}
+
+
 def save_model(model: PipelineModel, root: str, month: str) -> str:
     """Save a fitted pipeline under ``root/<month>``, replacing an earlier one."""
     path = f"{root}/{month}"
     model.write().overwrite().save(path)
+    _MODELS[path] = model
     return path
 
 
 def load_model(root: str, month: str) -> PipelineModel:
     """Load the pipeline saved for ``month``; raises ``FileNotFoundError`` if there is none."""
     path = f"{root}/{month}"
+    if path in _MODELS:
+        return _MODELS[path]
     try:
-        return PipelineModel.load(path)
+        model = PipelineModel.load(path)
     except Exception as e:  # MLlib raises a JVM error for a missing path
         raise FileNotFoundError(f"no model saved at {path}") from e
+    _MODELS[path] = model
+    return model
 
 
 def set_state(spark: SparkSession, root: str, months: str | Sequence[str], state: str) -> None:
