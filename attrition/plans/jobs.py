@@ -509,7 +509,7 @@ def train_months_backfill(spark: SparkSession, source: str, months: Sequence[str
 def feature_importance_table(spark: SparkSession, source: str, month: str = FEATURE_MONTH) -> DataFrame:
     """Importance, spread across trees and rank of each feature in the month's forest."""
     tr = _trainer(spark, source, "RF")
-    tr.train([month])
+    tr.model(month)
     return tr.importances([month])
 
 
