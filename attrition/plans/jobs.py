@@ -46,7 +46,7 @@ from attrition.operators.roles import apply_roles, load_roles, report_missing, r
 from attrition.operators.scoring import annotate, predict, score_many
 from attrition.plans import cohorts as C
 from attrition.plans.scoring import read_scores, score_months, summarize
-from attrition.plans.training import Trainer
+from attrition.plans.training import Trainer, sets_key
 from attrition.sources.files import read_cohort, write_cohort
 from attrition.sources.tables import Tables, load_tables
 from attrition.sources.work import stage, work_root
@@ -71,8 +71,12 @@ def _work(spark: SparkSession, source: str) -> str:
 def _trainer(spark: SparkSession, source: str, kind: str = "RF", role_set: str = "standard") -> Trainer:
     tables = _tables(spark, source)
     roles = load_roles(tables.roles, role_set, strict=False)
-    root = f"{_work(spark, source)}/models/{kind}-{role_set}"
-    return Trainer(spark, tables, roles, root, DEFAULT_SPECS[kind], TrainingSettings())
+    settings = TrainingSettings()
+    work = _work(spark, source)
+    return Trainer(
+        spark, tables, roles, f"{work}/models/{kind}-{role_set}", DEFAULT_SPECS[kind], settings,
+        sets_root=f"{work}/training-sets/{sets_key(roles, settings)}",
+    )
 
 
 # ---------------------------------------------------------------- extracts

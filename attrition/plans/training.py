@@ -83,12 +83,6 @@ def training_sets(
     return usable.unionByName(unusable)
 
 
-def stage_training_sets(spark: SparkSession, sets: DataFrame, root: str) -> DataFrame:
-    """Write the training sets partitioned by month under ``root`` and read them back."""
-    write_month_partitions(sets, root, "parquet", MONTH)
-    return read_parquet_months(spark, root)
-
-
 def metric_rows(sets: DataFrame, predictions: DataFrame | None) -> DataFrame:
     """Metric rows (metric, class, value, MO_KEY): row counts, accuracy and per-class scores.
 
@@ -130,12 +124,49 @@ class MonthModel:
     slots: list[str]
 
 
+def sets_key(roles: Roles, settings: TrainingSettings) -> str:
+    """Folder name of the training sets a role set and sampling settings produce."""
+    return (
+        f"{roles.role_set}-ratio{settings.ratio:g}-cap{settings.cap_seed}"
+        f"-test{settings.test_share:g}-split{settings.split_seed}"
+    )
+
+
+class TrainingSets:
+    """Month-partitioned training sets kept on shared storage and built once per month.
+
+    The sets depend on the tables, the role set and the sampling settings,
+    not on the kind of model, so every model kind fitted for a month reads
+    the same staged rows. A month's partition is marked done after it is
+    written; a partially written month is rebuilt.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Tables, roles: Roles, root: str,
+                 settings: TrainingSettings = TrainingSettings()):
+        self.spark = spark
+        self.tables = tables
+        self.roles = roles
+        self.root = root.rstrip("/")
+        self.settings = settings
+
+    def ensure(self, months: Sequence[str]) -> DataFrame:
+        """Build the sets of months not yet built; return the sets of ``months``."""
+        months = validate_months(months)
+        missing = [m for m in months if m not in done_months(self.spark, self.root)]
+        if missing:
+            sets = training_sets(self.tables, missing, self.roles, self.settings)
+            write_month_partitions(sets, self.root, "parquet", MONTH)
+            set_state(self.spark, self.root, missing, "done")
+        return read_parquet_months(self.spark, self.root).where(F.col(MONTH).isin(months))
+
+
 class Trainer:
     """Trains and stores one kind of model per month under a work folder.
 
-    Layout under ``root``: ``sets/`` (staged training sets), ``models/<month>``,
-    ``metrics/MO_KEY=<month>``, ``importances/MO_KEY=<month>``,
-    ``preparation/MO_KEY=<month>`` and ``_state/`` (per-month markers).
+    Layout under ``root``: ``models/<month>``, ``metrics/MO_KEY=<month>``,
+    ``importances/MO_KEY=<month>``, ``preparation/MO_KEY=<month>`` and
+    ``_state/`` (per-month markers). Training sets come from ``sets_root``
+    (default ``root/sets``), which several trainers may share.
     """
 
     def __init__(
@@ -146,6 +177,7 @@ class Trainer:
         root: str,
         spec: ModelSpec = forest_spec(),
         settings: TrainingSettings = TrainingSettings(),
+        sets_root: str | None = None,
     ):
         self.spark = spark
         self.tables = tables
@@ -153,6 +185,7 @@ class Trainer:
         self.root = root.rstrip("/")
         self.spec = spec
         self.settings = settings
+        self.sets = TrainingSets(spark, tables, roles, sets_root or f"{self.root}/sets", settings)
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -171,9 +204,7 @@ class Trainer:
         if redo:
             # A month being redone must not read as complete while its outputs are replaced.
             set_state(self.spark, self.root, redo, "running")
-        sets = stage_training_sets(
-            self.spark, training_sets(self.tables, todo, self.roles, self.settings), self._path("sets")
-        )
+        sets = self.sets.ensure(todo)
 
         def one(m: str) -> str:
             self._train_month(sets.where(F.col(MONTH) == m), m)
@@ -248,10 +279,10 @@ class Trainer:
 
     def holdout(self, month: str) -> DataFrame:
         """The staged holdout rows of ``month`` (cohort columns)."""
-        sets = read_parquet_months(self.spark, self._path("sets")).where(F.col(MONTH) == month)
+        sets = self.sets.ensure([month])
         return sets.where(F.col(USABLE) & F.col(IS_TEST)).drop(USABLE, IS_TEST)
 
     def cohort(self, month: str) -> DataFrame:
         """The staged training cohort of ``month`` as extracted (cohort columns and MO_KEY)."""
-        sets = read_parquet_months(self.spark, self._path("sets")).where(F.col(MONTH) == month)
+        sets = self.sets.ensure([month])
         return sets.drop(USABLE, IS_TEST)
