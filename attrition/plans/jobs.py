@@ -594,9 +594,17 @@ def predict_class_probability(
 
 def score_many_models(spark: SparkSession, source: str, month: str = SCORE_MONTH, model_month: str = DEFAULT_MODEL_MONTH) -> DataFrame:
     """Class and per-row confidence of five separately trained models for every row of a month's cohort."""
+    from concurrent.futures import ThreadPoolExecutor
+
     t = _tables(spark, source)
-    models = {kind: _trainer(spark, source, kind).model(model_month) for kind in ("RF", "DT", "GBT", "LR", "SVM")}
-    return score_many(models, C.scoring_cohort(t.kpi, t.snapshot, [month]))
+    kinds = ("RF", "DT", "GBT", "LR", "SVM")
+    trainers = {kind: _trainer(spark, source, kind) for kind in kinds}
+    # The five models share one training set: build it once, then fit the
+    # models as concurrent Spark jobs.
+    trainers["RF"].sets.ensure([model_month])
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        fitted = dict(zip(kinds, pool.map(lambda k: trainers[k].model(model_month), kinds)))
+    return score_many(fitted, C.scoring_cohort(t.kpi, t.snapshot, [month]))
 
 
 def _flag_counts(pred: DataFrame, by: Sequence) -> DataFrame:
