@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition.functions.columns import percent, percent_rounded
@@ -131,14 +131,37 @@ def score_summary(scores: DataFrame, by: Sequence[str] = ("MO_KEY",), prediction
     )
 
 
-def duplicate_report(df: DataFrame, keys: Sequence[str], version_col: str | None = None) -> DataFrame:
+def row_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of a whole row, with a null marker per column.
+
+    The markers keep rows that differ only in where their nulls are from
+    hashing alike; two distinct rows share both hashes with probability
+    about 2^-128.
+    """
+    parts = []
+    for c in columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return [F.xxhash64(F.lit(17), *parts).alias("_fp1"), F.xxhash64(F.lit(31), *parts).alias("_fp2")]
+
+
+def duplicate_report(
+    df: DataFrame, keys: Sequence[str], version_col: str | None = None, exact: bool = False
+) -> DataFrame:
     """Keys held by more than one row: row count, distinct rows (nulls equal) and versions.
 
     Identical rows are first collapsed with a count (combined map-side, so a
-    hot group of copies shrinks before the shuffle), then grouped by key.
+    hot group of copies shrinks before the shuffle), then grouped by key. By
+    default a row is identified by the key, a 128-bit fingerprint of all its
+    columns and its version, so the shuffle carries a few narrow columns
+    instead of the whole row; ``exact`` groups by every column instead.
     """
     keys = list(keys)
-    cols = df.columns
+    if exact:
+        cols = df.columns
+    else:
+        extra = [version_col] if version_col else []
+        df = df.select(*keys, *[c for c in extra if c not in keys], *row_fingerprint(df.columns))
+        cols = df.columns
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("distinct_rows")]
     if version_col:

@@ -238,3 +238,13 @@ def test_range_drift_counts(spark):
     r = A.range_drift(df, ranges).collect()[0]
     assert (r.rows, r.nulls, r.below, r.above) == (4, 1, 1, 1)
     assert r.outside_pct == pytest.approx(200.0 / 3)
+
+
+def test_duplicate_report_fingerprint_matches_exact(spark):
+    rows = [("m", 1, "x", None, 1), ("m", 1, None, "x", 1), ("m", 1, "x", None, 1), ("m", 2, "a", "b", 2),
+            ("m", 3, "a", "b", 3), ("m", 3, "a", "b", 4)]
+    df = spark.createDataFrame(rows, "mo_key string, k long, a string, b string, ts long")
+    fast = sorted(tuple(r) for r in A.duplicate_report(df, ["mo_key", "k"], "ts").collect())
+    exact = sorted(tuple(r) for r in A.duplicate_report(df, ["mo_key", "k"], "ts", exact=True).collect())
+    assert fast == exact
+    assert [(r[1], r[2], r[3]) for r in fast] == [(1, 3, 2), (3, 2, 2)]
