@@ -700,3 +700,22 @@ def churn_lift_by_score_band(spark: SparkSession, source: str, month: str = FEAT
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(LABEL) == 1).alias("churners"),
     ).withColumn("churn_pct", percent(F.col("churners"), F.col("rows")))
+
+
+def model_comparison(spark: SparkSession, source: str, month: str = FEATURE_MONTH) -> DataFrame:
+    """Holdout metrics of the five model kinds for one month, side by side (one column per kind).
+
+    All five are fitted on the month's one shared training set, as concurrent jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    kinds = ("RF", "DT", "GBT", "LR", "SVM")
+    trainers = {kind: _trainer(spark, source, kind) for kind in kinds}
+    trainers["RF"].sets.ensure([month])
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        list(pool.map(lambda k: trainers[k].train([month]), kinds))
+    long = None
+    for kind in kinds:
+        m = trainers[kind].metrics([month]).withColumn("model", F.lit(kind))
+        long = m if long is None else long.unionByName(m)
+    return long.groupBy(MONTH, "metric", "class").pivot("model", list(kinds)).agg(F.first("value"))

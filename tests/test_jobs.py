@@ -101,3 +101,12 @@ def test_malformed_month_is_rejected(spark, src):
         jobs.training_cohort_extract(spark, src, "2022-10")
     with pytest.raises(ValueError):
         jobs.kpi_for_months(spark, src, [202210])
+
+
+def test_model_comparison_laws(spark, src):
+    rows = {(r.metric, r["class"]): r for r in jobs.model_comparison(spark, src).collect()}
+    for kind in ("RF", "DT", "GBT", "LR", "SVM"):
+        test_rows = rows[("test_rows", "all")][kind]
+        assert rows[("support", "0")][kind] + rows[("support", "1")][kind] == test_rows
+        assert 0.0 <= rows[("accuracy", "all")][kind] <= 100.0
+    assert len({rows[("test_rows", "all")][k] for k in ("RF", "DT", "GBT", "LR", "SVM")}) == 1
