@@ -90,13 +90,30 @@ def learn_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LE
     Raises if a column has more than ``max_levels`` values, which bounds what
     reaches the driver.
     """
-    out: dict[str, list] = {}
-    for c in columns:
-        vals = [r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().limit(max_levels + 1).collect()]
-        if len(vals) > max_levels:
-            raise ValueError(f"column {c} has more than {max_levels} levels; refusing to expand it")
-        out[c] = sorted(vals)
-    return out
+    columns = list(columns)
+    if not columns:
+        return {}
+    # One pass for all columns: (column index, value as text) pairs, distinct,
+    # bounded before anything is collected.
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("v")) for i, c in enumerate(columns)
+    ])).alias("_p")).select("_p.*").where(F.col("v").isNotNull()).distinct()
+    counts = {r["i"]: r["n"] for r in pairs.groupBy("i").count().withColumnRenamed("count", "n").collect()}
+    too_many = [columns[i] for i, n in counts.items() if n > max_levels]
+    if too_many:
+        raise ValueError(f"columns {too_many} have more than {max_levels} levels; refusing to expand them")
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out: dict[str, list] = {c: [] for c in columns}
+    for r in pairs.collect():
+        c = columns[r["i"]]
+        t = types[c]
+        if isinstance(t, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            out[c].append(int(r["v"]))
+        elif isinstance(t, (T.DoubleType, T.FloatType)):
+            out[c].append(float(r["v"]))
+        else:
+            out[c].append(r["v"])
+    return {c: sorted(vals) for c, vals in out.items()}
 
 
 def sql_literal(value) -> str:

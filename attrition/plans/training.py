@@ -229,15 +229,15 @@ class Trainer:
                 train, LABEL, [MONTH], SPLIT_HASH_COLUMNS, self.settings.over, self.settings.under,
                 self.settings.rebalance_seed, stage=stage,
             )
-        classes = {r[0] for r in train.select(LABEL).distinct().collect()}
-        if len(classes) < 2:
-            log.warning("month %s: training rows hold classes %s; no model is fitted", month, sorted(classes))
-            write_month_partitions(metric_rows(sets, None), self._path("metrics"), "parquet")
-            return
         split_counts = sets.where(F.col(USABLE)).groupBy(IS_TEST, LABEL).count().collect()
         for part, flag in (("training", False), ("holdout", True)):
             log.info("month %s class counts, %s split: %s", month, part,
                      {r[LABEL]: r["count"] for r in split_counts if r[IS_TEST] == flag})
+        classes = {r[LABEL] for r in split_counts if r[IS_TEST] is False and r["count"] > 0}
+        if len(classes) < 2:
+            log.warning("month %s: training rows hold classes %s; no model is fitted", month, sorted(classes))
+            write_month_partitions(metric_rows(sets, None), self._path("metrics"), "parquet")
+            return
         prep = fit_preparation(train, numeric, categorical)
         model = fit_model(train, prep, LABEL, self.spec, FIT_KEYS, self.settings.fit_partitions)
         save_model(model, self._path("models"), month)
