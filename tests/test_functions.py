@@ -81,3 +81,21 @@ def test_row_hash_is_repeatable(spark):
     h1 = [r[0] for r in df.select(X.row_hash(["s", "n"], 0)).collect()]
     h2 = [r[0] for r in df.repartition(3).select(X.row_hash(["s", "n"], 0)).collect()]
     assert sorted(h1) == sorted(h2) and len(set(h1)) == 2
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=25, deadline=None)
+@given(p1=st.floats(0.0, 1.0))
+def test_band_properties(spark, p1):
+    p0 = 1.0 - p1
+    df = spark.createDataFrame([(p0, p1)], "p0 double, p1 double")
+    cls = X.predicted_class(F.col("p0"), F.col("p1"))
+    rate = X.confidence_pct(F.col("p0"), F.col("p1"))
+    r = df.select(cls.alias("c"), rate.alias("r"), X.band_satisfaction(cls, rate).alias("b"),
+                  X.band_confidence_legacy(rate).alias("l")).collect()[0]
+    assert 50.0 <= r.r <= 100.0 and 1 <= r.b <= 5
+    assert r.b == (r.l if r.c == 1 else 6 - r.l)
+    assert r.c == (1 if p1 > p0 else 0)
