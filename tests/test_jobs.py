@@ -110,3 +110,15 @@ def test_model_comparison_laws(spark, src):
         assert rows[("support", "0")][kind] + rows[("support", "1")][kind] == test_rows
         assert 0.0 <= rows[("accuracy", "all")][kind] <= 100.0
     assert len({rows[("test_rows", "all")][k] for k in ("RF", "DT", "GBT", "LR", "SVM")}) == 1
+
+
+def test_command_line_lists_and_runs(spark, src, scratch, capsys):
+    from attrition.__main__ import available, main
+
+    assert "score_month" in available() and "training_cohort_extract" in available()
+    assert main(["--list"]) == 0
+    out = os.path.join(scratch, "churn-rate")
+    assert main(["monthly_churn_rate", src, "--show", "0", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 12
+    with pytest.raises(Exception):
+        main(["monthly_churn_rate", src, "--show", "0", "--out", out])
