@@ -571,8 +571,12 @@ def score_months_backfill(
     tr = _trainer(spark, source, "RF")
     model = tr.model(model_month)
     root = _score_root(spark, source, model_month)
-    score_months(spark, _tables(spark, source), model, months, root)
-    return read_scores(spark, root, months)
+    scored = score_months(spark, _tables(spark, source), model, months, root)
+    scores = read_scores(spark, root, months)
+    if scored:
+        for r in summarize(scores.where(F.col(MONTH).isin(scored))).collect():
+            log.info("scores %s: %s", r[MONTH], r.asDict())
+    return scores
 
 
 def score_months_summary(
