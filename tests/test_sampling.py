@@ -113,3 +113,22 @@ def test_bucket_boundary_with_few_hex_digits(spark):
     out = S.flag_quota(df, ["m", "label"], quotas, HASH, 5, "sel", hex_digits=1)
     assert out.where(F.col("sel")).count() == 137
     assert out.count() == 500
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(n1=st.integers(0, 8), n0=st.integers(0, 150), dup=st.integers(0, 4), parts=st.integers(1, 5))
+def test_over_and_under_sampling_properties(spark, n1, n0, dup, parts):
+    data = rows(n1, n0) + [("202210", 77777, 1, "dup")] * dup
+    df = spark.createDataFrame(data, SCHEMA).repartition(parts)
+    m1, m0 = n1 + dup, n0
+    t = math.floor(0.1 * m0)
+    over = Counter(r.label for r in S.oversample(df, "label", ["m"], HASH, 0.1, 0).collect())
+    expected1 = t if 0 < m1 < t else m1
+    assert over.get(1, 0) == expected1 and over.get(0, 0) == m0
+    under = Counter(r.label for r in S.undersample(df, "label", ["m"], HASH, 0.5, 0).collect())
+    assert under.get(1, 0) == m1 and under.get(0, 0) == min(m0, math.floor(m1 / 0.5))
+    both = Counter(r.label for r in S.rebalance(df, "label", ["m"], HASH, 0.1, 0.5, 0).collect())
+    if m1 == 0:
+        assert both.get(0, 0) == m0
+    else:
+        assert both.get(1, 0) == expected1 and both.get(0, 0) == min(m0, math.floor(expected1 / 0.5))
