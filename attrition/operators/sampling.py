@@ -97,17 +97,16 @@ def flag_quota(
     """
     by = list(by)
     data_cols = list(df.columns)
-    d = df.withColumn(_H, row_hash(hash_cols, seed)).withColumn(
-        _B, F.conv(F.substring(_H, 1, hex_digits), 16, 10).cast("int")
-    )
+    h = row_hash(hash_cols, seed)
+    d = df.select("*", h.alias(_H), F.conv(F.substring(h, 1, hex_digits), 16, 10).cast("int").alias(_B))
     counts = d.groupBy(*by, _B).agg(F.count(F.lit(1)).alias("_n"))
     if callable(quotas):
         totals = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
         quotas = quotas(totals)
     q = quotas.select(*by, F.col("quota").cast("long").alias("_q"))
     run = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("_n").over(run))
-    cum = _join_groups(cum, q, by, ["_q"]).withColumn("_q", F.coalesce(F.col("_q"), F.lit(0)))
+    cum = _join_groups(counts.select("*", F.sum("_n").over(run).alias("_cum")), q, by, ["_q"])
+    cum = cum.select(*by, _B, "_n", "_cum", F.coalesce(F.col("_q"), F.lit(0)).alias("_q"))
     at_edge = ((F.col("_cum") - F.col("_n")) < F.col("_q")) & (F.col("_cum") >= F.col("_q"))
     bounds = cum.groupBy(*by).agg(
         F.sum("_n").alias("_total"),
@@ -122,17 +121,15 @@ def flag_quota(
         .when(F.col(_B) < F.col("_bb"), F.lit(True))
         .when(F.col(_B) > F.col("_bb"), F.lit(False))
     )
-    j = j.withColumn(flag, decided)
+    j = j.select(*data_cols, _H, _B, "_need", decided.alias(flag))
     clear = j.where(F.col(flag).isNotNull()).select(*data_cols, flag)
 
     edge = j.where(F.col(flag).isNull())
     grouped = edge.groupBy(*data_cols, _H, "_need").agg(F.count(F.lit(1)).alias("_c"))
     order = [F.col(_H)] + [F.col(c).asc_nulls_first() for c in data_cols]
     w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    grouped = grouped.withColumn("_before", F.sum("_c").over(w) - F.col("_c"))
-    grouped = grouped.withColumn(
-        "_take", F.least(F.greatest(F.col("_need") - F.col("_before"), F.lit(0)), F.col("_c"))
-    )
+    before = F.sum("_c").over(w) - F.col("_c")
+    grouped = grouped.select("*", F.least(F.greatest(F.col("_need") - before, F.lit(0)), F.col("_c")).alias("_take"))
     parts = F.explode(F.array(
         F.struct(F.lit(True).alias("_sel"), F.col("_take").alias("_k")),
         F.struct(F.lit(False).alias("_sel"), (F.col("_c") - F.col("_take")).alias("_k")),
