@@ -320,8 +320,18 @@ def monthly_churn_rate(spark: SparkSession, source: str) -> DataFrame:
 
 
 def role_table_validation(spark: SparkSession, source: str, role_set: str = "standard") -> DataFrame:
-    """Cleaned flags, role and validity of every listed column of a role set."""
-    return role_report(_tables(spark, source).roles, role_set)
+    """Cleaned flags, role and validity of every listed column of a role set.
+
+    Listed columns that the cohort does not have are logged (they are ignored
+    by training). Jobs that use the roles fail on invalid rows unless each
+    column's role can still be resolved; this report shows every row as it is.
+    """
+    report = role_report(_tables(spark, source).roles, role_set)
+    listed = [r[0] for r in report.select("column_name").distinct().collect()]
+    absent = sorted(set(listed) - set(cohort_columns()))
+    if absent:
+        log.warning("role set %s lists columns the cohort lacks: %s", role_set, absent)
+    return report
 
 
 # ---------------------------------------------------------------- features
