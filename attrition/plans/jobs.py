@@ -68,9 +68,21 @@ def _work(spark: SparkSession, source: str) -> str:
     return work_root(spark, source)
 
 
+# Role sets resolved in this process, by role-table files and set name. The
+# role table is small and does not change during a run.
+_ROLES: dict[tuple, object] = {}
+
+
+def _roles(tables: Tables, role_set: str):
+    key = (tuple(sorted(tables.roles.inputFiles())), role_set)
+    if key not in _ROLES:
+        _ROLES[key] = load_roles(tables.roles, role_set, strict=False)
+    return _ROLES[key]
+
+
 def _trainer(spark: SparkSession, source: str, kind: str = "RF", role_set: str = "standard") -> Trainer:
     tables = _tables(spark, source)
-    roles = load_roles(tables.roles, role_set, strict=False)
+    roles = _roles(tables, role_set)
     settings = TrainingSettings()
     work = _work(spark, source)
     return Trainer(
@@ -345,7 +357,7 @@ def _eligible_features(t: Tables, month: str) -> DataFrame:
 def feature_scaling_ranges(spark: SparkSession, source: str, month: str = FEATURE_MONTH) -> DataFrame:
     """Min, max, nulls and rows of each standard feature over a month's eligible rows."""
     t = _tables(spark, source)
-    roles = load_roles(t.roles, "standard", strict=False)
+    roles = _roles(t, "standard")
     rows = _eligible_features(t, month)
     feats = roles.numeric_in(rows.columns)
     return scaling_ranges(rows, feats).select(F.lit(month).alias(MONTH), "*")
@@ -356,7 +368,7 @@ def approx_feature_deciles(
 ) -> DataFrame:
     """Approximate deciles of each standard feature over a month's eligible rows (rank error under 1%)."""
     t = _tables(spark, source)
-    roles = load_roles(t.roles, "standard", strict=False)
+    roles = _roles(t, "standard")
     rows = _eligible_features(t, month)
     feats = roles.numeric_in(rows.columns)
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -376,7 +388,7 @@ def approx_feature_deciles(
 def category_levels_job(spark: SparkSession, source: str, month: str = FEATURE_MONTH) -> DataFrame:
     """Distinct values (as text, null included) and row counts of the regional categorical columns."""
     t = _tables(spark, source)
-    roles = load_roles(t.roles, "regional", strict=False)
+    roles = _roles(t, "regional")
     cohort = C.scoring_cohort(t.kpi, t.snapshot, [month])
     cols = roles.categorical_in(cohort.columns)
     return category_levels(cohort, cols)
@@ -385,14 +397,14 @@ def category_levels_job(spark: SparkSession, source: str, month: str = FEATURE_M
 def apply_column_roles(spark: SparkSession, source: str, month: str = FEATURE_MONTH) -> DataFrame:
     """A month's scoring cohort reduced to identifiers, standard features in cohort order, and the target."""
     t = _tables(spark, source)
-    roles = load_roles(t.roles, "standard", strict=False)
+    roles = _roles(t, "standard")
     return apply_roles(C.scoring_cohort(t.kpi, t.snapshot, [month]), roles)
 
 
 def prepare_feature_matrix(spark: SparkSession, source: str, month: str = FEATURE_MONTH) -> DataFrame:
     """Min-max scaled feature arrays of a month's scoring cohort, ranges taken from that batch."""
     t = _tables(spark, source)
-    roles = load_roles(t.roles, "standard", strict=False)
+    roles = _roles(t, "standard")
     cohort = C.scoring_cohort(t.kpi, t.snapshot, [month])
     feats = roles.numeric_in(cohort.columns)
     ranges = collect_ranges(cohort, feats)
@@ -407,7 +419,7 @@ def encode_one_hot_categories(
     The learned levels are saved with the work outputs of the fit month.
     """
     t = _tables(spark, source)
-    roles = load_roles(t.roles, "regional", strict=False)
+    roles = _roles(t, "regional")
     fit = C.scoring_cohort(t.kpi, t.snapshot, [fit_month])
     cols = roles.categorical_in(fit.columns)
     report_missing(roles, fit.columns)
