@@ -532,9 +532,15 @@ def train_months_backfill(spark: SparkSession, source: str, months: Sequence[str
     return tr.metrics(months)
 
 
-def feature_importance_table(spark: SparkSession, source: str, month: str = FEATURE_MONTH) -> DataFrame:
-    """Importance, spread across trees and rank of each feature in the month's forest."""
-    tr = _trainer(spark, source, "RF")
+def feature_importance_table(
+    spark: SparkSession, source: str, month: str = FEATURE_MONTH, kind: str = "RF"
+) -> DataFrame:
+    """Importance, spread across trees and rank of each feature in the month's forest.
+
+    ``kind`` selects another tree model (``DT`` or ``GBT``), whose importances
+    are kept under its own name.
+    """
+    tr = _trainer(spark, source, kind)
     tr.model(month)
     return tr.importances([month])
 
