@@ -39,14 +39,17 @@ CSV_READ_OPTIONS = {
 
 
 def _bounded_files(df: DataFrame, by: str, files: int | None) -> DataFrame:
-    """At most ``files`` output files per value of ``by``.
-
-    Rows are hashed on ``by`` and a salt in [0, files), so each (month, salt)
-    pair is written by a single task while a large month is still spread
-    over ``files`` writers.
+    """At most ``files`` output files per value of ``by``; sized files when ``files`` is None.
+
+    With a bound, rows are hashed on ``by`` and a salt in [0, files), so each
+    (month, salt) pair is written by a single task while a large month is
+    still spread over ``files`` writers. Without one, the ``rebalance`` hint
+    lets adaptive execution cut each month into partitions of the advisory
+    size (splitting a hot month, merging small ones), so a month is neither
+    one huge file nor thousands of tiny ones.
     """
     if not files:
-        return df
+        return df.hint("rebalance", by)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
     return df.repartition(F.col(by), salt)
 
