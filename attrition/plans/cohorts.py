@@ -37,7 +37,7 @@ from attrition.operators.filters import (
     for_product_line,
     snapshot_on,
 )
-from attrition.operators.joins import attach_month_end, features_of_churners, join_active
+from attrition.operators.joins import attach_month_end, features_of_churners, join_active, month_end_snapshot
 from attrition.operators.sampling import cap_ratio
 
 # Internal column: load time in microseconds, used to tell restated rows apart.
@@ -176,3 +176,27 @@ def backtest_cohort(
         *[F.col(c.lower()).alias(c) for c in GEOGRAPHY],
     )
     return to_cohort(rows.join(snap, list(LINE_KEYS), "left"))
+
+
+def backtest_cohorts(
+    kpi: DataFrame,
+    snapshot: DataFrame,
+    feature_months: Sequence[str],
+    label_month: str,
+    product_line: int = 2,
+) -> DataFrame:
+    """Backtest cohorts of several feature months for one label month, in one plan.
+
+    Like :func:`backtest_cohort` with each feature month taking geography
+    from its own month end: one scan of the KPI table for all feature months,
+    one pairing with the label month's churners, one snapshot join keyed on
+    the month.
+    """
+    feature_months = validate_months(feature_months)
+    validate_month(label_month)
+    feat = for_months(kpi, feature_months)
+    churned = for_months(kpi, [label_month]).where(F.col("churn_ind") == 1)
+    pairs = for_product_line(features_of_churners(feat, churned), product_line)
+    rows = kpi_measures(pairs).drop(LOAD_US)
+    snap = month_end_snapshot(snapshot, feature_months, [*LINE_KEYS, *GEOGRAPHY])
+    return to_cohort(rows.join(snap, [MONTH, *LINE_KEYS], "left"))

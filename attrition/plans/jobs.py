@@ -675,13 +675,10 @@ def early_warning_by_lead_time(
     """Later churners flagged one, two and three months ahead, from each earlier month's backtest cohort."""
     t = _tables(spark, source)
     model = _trainer(spark, source, "RF").model(model_month)
-    parts = []
-    for k in (1, 2, 3):
-        f = shift_month(label_month, -k)
-        c = C.backtest_cohort(t.kpi, t.snapshot, f, label_month, month_end_day(f))
-        parts.append(c.withColumn("lead_months", F.lit(k)))
-    cohorts = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    pred = predict(model, cohorts)
+    leads = {shift_month(label_month, -k): k for k in (1, 2, 3)}
+    cohorts = C.backtest_cohorts(t.kpi, t.snapshot, list(leads), label_month)
+    lead = F.create_map(*[x for m, k in leads.items() for x in (F.lit(m), F.lit(k))])[F.col(MONTH)]
+    pred = predict(model, cohorts).withColumn("lead_months", lead)
     counts = _flag_counts(pred, ["lead_months"])
     grid = spark.createDataFrame(
         [(label_month, k, shift_month(label_month, -k)) for k in (1, 2, 3)],

@@ -122,3 +122,18 @@ def test_command_line_lists_and_runs(spark, src, scratch, capsys):
     assert spark.read.parquet(out).count() == 12
     with pytest.raises(Exception):
         main(["monthly_churn_rate", src, "--show", "0", "--out", out])
+
+
+def test_backtest_cohorts_equal_one_month_cohorts(spark, src):
+    from collections import Counter
+
+    from attrition.functions.columns import month_end_day
+    from attrition.plans import cohorts as C
+
+    t = jobs._tables(spark, src)
+    many = C.backtest_cohorts(t.kpi, t.snapshot, ["202208", "202209", "202210"], "202211")
+    singles = None
+    for f in ("202208", "202209", "202210"):
+        one = C.backtest_cohort(t.kpi, t.snapshot, f, "202211", month_end_day(f))
+        singles = one if singles is None else singles.unionByName(one)
+    assert Counter(map(tuple, many.collect())) == Counter(map(tuple, singles.collect()))
