@@ -115,7 +115,8 @@ def training_cohorts_for_months(
     t = _tables(spark, source)
     cohort = C.training_cohort(t.kpi, t.snapshot, months, stage=stage)
     root = f"{_work(spark, source)}/extracts/training"
-    write_cohort(cohort, root, files=10, months=months, skip_empty=skip_empty)
+    counts = write_cohort(cohort, root, files=10, months=months, skip_empty=skip_empty)
+    log.info("training extract rows per month: %s", counts)
     back = read_cohort(spark, root, cohort.schema)
     return back.where(F.col(MONTH).isin(list(months))).select(*cohort_columns(), MONTH)
 
@@ -125,7 +126,7 @@ def scoring_cohort_extract(spark: SparkSession, source: str, month: str = FEATUR
     t = _tables(spark, source)
     cohort = C.scoring_cohort(t.kpi, t.snapshot, [month])
     root = f"{_work(spark, source)}/extracts/scoring"
-    write_cohort(cohort, root, files=1, months=[month])
+    log.info("scoring extract rows: %s", write_cohort(cohort, root, files=1, months=[month]))
     return read_cohort(spark, root, cohort.schema).where(F.col(MONTH) == month).select(*cohort_columns(), MONTH)
 
 
@@ -152,7 +153,7 @@ def backtest_cohort_extract(
     t = _tables(spark, source)
     cohort = C.backtest_cohort(t.kpi, t.snapshot, feature_month, label_month, day)
     root = f"{_work(spark, source)}/extracts/backtest-{label_month}"
-    write_cohort(cohort, root, files=1, months=[feature_month])
+    log.info("backtest extract rows: %s", write_cohort(cohort, root, files=1, months=[feature_month]))
     return read_cohort(spark, root, cohort.schema).where(F.col(MONTH) == feature_month).select(*cohort_columns(), MONTH)
 
 
