@@ -118,7 +118,9 @@ def read_cohort(spark: SparkSession, path: str, schema: T.StructType | None = No
     """
     reader = spark.read.options(**CSV_READ_OPTIONS).option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "false")
     if schema is not None:
-        reader = reader.schema(schema)
+        # Check every file's header against the declared names instead of
+        # mapping columns by position, so a file with other headers fails.
+        reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
     try:

@@ -248,3 +248,14 @@ def test_duplicate_report_fingerprint_matches_exact(spark):
     exact = sorted(tuple(r) for r in A.duplicate_report(df, ["mo_key", "k"], "ts", exact=True).collect())
     assert fast == exact
     assert [(r[1], r[2], r[3]) for r in fast] == [(1, 3, 2), (3, 2, 2)]
+
+
+def test_read_cohort_checks_headers(spark, scratch):
+    root = os.path.join(scratch, "parts")
+    a = spark.createDataFrame([("1", "x", "202210")], "A string, B string, MO_KEY string")
+    files.write_cohort(a, root, files=1, months=["202210"])
+    assert files.read_cohort(spark, root, a.schema).collect()[0].B == "x"
+    swapped = spark.createDataFrame([("y", "2", "202211")], "B string, A string, MO_KEY string")
+    files.write_cohort(swapped, root, files=1, months=["202211"])
+    with pytest.raises(Exception):
+        files.read_cohort(spark, root, a.schema).collect()
