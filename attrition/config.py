@@ -123,16 +123,12 @@ class ActiveService:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Sampling and model settings of a monthly training run."""
+    """Sampling and run settings of a monthly training run (model settings live in ``ModelSpec``)."""
 
     ratio: float = 3.0          # non-churners kept per churner
     cap_seed: int = 0
     test_share: float = 0.3     # holdout share, rounded up
     split_seed: int = 49
-    trees: int = 50
-    forest_seed: int = 0
-    max_depth: int = 30         # deepest tree MLlib accepts
-    subset: str = "auto"        # features tried per split; "auto" = floor(sqrt(p))
     fit_partitions: int | None = None   # None: one per 100k training rows (fixed by the data, so a seed repeats)
     rebalance: bool = False     # oversample churners, then undersample non-churners, on the training split
     over: float = 0.1
