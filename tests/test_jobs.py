@@ -137,3 +137,16 @@ def test_backtest_cohorts_equal_one_month_cohorts(spark, src):
         one = C.backtest_cohort(t.kpi, t.snapshot, f, "202211", month_end_day(f))
         singles = one if singles is None else singles.unionByName(one)
     assert Counter(map(tuple, many.collect())) == Counter(map(tuple, singles.collect()))
+
+
+def test_score_many_models_laws(spark, src):
+    df = jobs.score_many_models(spark, src)
+    rows = df.collect()
+    cohort = jobs.scoring_cohorts_for_months(spark, src, [jobs.SCORE_MONTH]).count()
+    assert len(rows) == cohort
+    for kind in ("RF", "DT", "GBT", "LR", "SVM"):
+        for r in rows:
+            p, o = r[f"{kind}_Probability"], r[f"{kind}_Output"]
+            assert (p is None) == (o is None)
+            if p is not None:
+                assert 50.0 <= p <= 100.0 and o in (0, 1)
