@@ -150,3 +150,43 @@ def test_score_many_models_laws(spark, src):
             assert (p is None) == (o is None)
             if p is not None:
                 assert 50.0 <= p <= 100.0 and o in (0, 1)
+
+
+def test_churn_lift_matches_brute_force(spark, src):
+    from collections import defaultdict
+
+    from attrition.operators.scoring import predict
+
+    tr = jobs._trainer(spark, src, "RF")
+    model = tr.model(jobs.FEATURE_MONTH)
+    rows = predict(model, tr.holdout(jobs.FEATURE_MONTH)).collect()
+    want = defaultdict(lambda: [0, 0])
+    for r in rows:
+        if r.probability is None:
+            continue
+        cls = 1 if r.probability[1] > r.probability[0] else 0
+        rate = max(r.probability) * 100.0
+        band = next((i + 1 for i, cut in enumerate((90, 80, 70, 60)) if rate >= cut), 5)
+        band = band if cls == 1 else 6 - band
+        want[(cls, band)][0] += 1
+        want[(cls, band)][1] += int(r.CHURN_IND == 1)
+    got = {(r.CHURN_INDEX, r.SATISFIED_LEVEL): [r.rows, r.churners] for r in jobs.churn_lift_by_score_band(spark, src).collect()}
+    assert got == dict(want)
+
+
+def test_feature_drift_matches_brute_force(spark, src):
+    from attrition.plans import cohorts as C
+
+    tr = jobs._trainer(spark, src, "RF")
+    tr.model(jobs.DEFAULT_MODEL_MONTH)
+    ranges = {r.column: (r.lo, r.hi) for r in tr.preparation(jobs.DEFAULT_MODEL_MONTH).where(F.col("kind") == "numeric").collect()}
+    t = jobs._tables(spark, src)
+    cohort = C.scoring_cohort(t.kpi, t.snapshot, ["202211"]).collect()
+    got = {r.feature: r for r in jobs.feature_drift_report(spark, src, ["202211"]).collect()}
+    assert set(got) == set(ranges)
+    for f, (lo, hi) in ranges.items():
+        vals = [r[f] for r in cohort]
+        assert got[f].rows == len(vals)
+        assert got[f].nulls == sum(v is None for v in vals)
+        assert got[f].below == sum(v is not None and v < lo for v in vals)
+        assert got[f].above == sum(v is not None and v > hi for v in vals)
