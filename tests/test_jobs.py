@@ -190,3 +190,11 @@ def test_feature_drift_matches_brute_force(spark, src):
         assert got[f].nulls == sum(v is None for v in vals)
         assert got[f].below == sum(v is not None and v < lo for v in vals)
         assert got[f].above == sum(v is not None and v > hi for v in vals)
+
+
+def test_score_month_csv_and_parquet_agree(spark, src):
+    from collections import Counter
+
+    a = jobs.score_month(spark, src).collect()
+    b = jobs.score_month(spark, src, fmt="parquet").collect()
+    assert Counter(map(tuple, a)) == Counter(map(tuple, b)) and len(a) > 0
