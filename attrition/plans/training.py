@@ -236,7 +236,7 @@ class Trainer:
         classes = {r[LABEL] for r in split_counts if r[IS_TEST] is False and r["count"] > 0}
         if len(classes) < 2:
             log.warning("month %s: training rows hold classes %s; no model is fitted", month, sorted(classes))
-            write_month_partitions(metric_rows(sets, None), self._path("metrics"), "parquet")
+            write_month_partitions(metric_rows(sets, None), self._path("metrics"), "parquet", tiny=True)
             return
         prep = fit_preparation(train, numeric, categorical)
         model = fit_model(train, prep, LABEL, self.spec, FIT_KEYS, self.settings.fit_partitions)
@@ -250,7 +250,7 @@ class Trainer:
             outputs.append((importance_table(model, prep.slots, self.spark, month), "importances"))
         # Small, independent writes: run them as concurrent jobs.
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            list(pool.map(lambda o: write_month_partitions(o[0], self._path(o[1]), "parquet"), outputs))
+            list(pool.map(lambda o: write_month_partitions(o[0], self._path(o[1]), "parquet", tiny=True), outputs))
 
     def metrics(self, months: Sequence[str]) -> DataFrame:
         """Metric rows of ``months``: MO_KEY, metric, class, value."""

@@ -60,14 +60,18 @@ def write_month_partitions(
     fmt: str = "csv",
     by: str = MONTH,
     files: int | None = None,
+    tiny: bool = False,
 ) -> None:
     """Write ``df`` under ``root/<by>=<value>/``, replacing only the months present in ``df``.
 
     ``by`` is taken out of the files and kept in the folder name. For CSV the
-    header and exact-text options are applied.
+    header and exact-text options are applied. ``tiny`` marks a table of a
+    few rows per month (metrics, importances): it is written by one task
+    without a shuffle.
     """
+    laid_out = df.coalesce(1) if tiny else _bounded_files(df, by, files)
     writer = (
-        _bounded_files(df, by, files)
+        laid_out
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
