@@ -73,6 +73,15 @@ def training_sets(
     # Staged twice: the joined rows before the cap, and the capped cohort
     # before the holdout, so neither sampler re-runs the other's plan.
     cohort = stage(training_cohort(tables.kpi, tables.snapshot, months, settings.ratio, settings.cap_seed, stage=stage))
+    return split_sets(cohort, roles, settings)
+
+
+def split_sets(cohort: DataFrame, roles: Roles, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """Flag a cohort's rows ``_usable`` (every numeric feature present) and ``is_test`` (exact holdout).
+
+    ``cohort`` is any cohort with ``MO_KEY`` -- built from the tables, or an
+    extract read back from its CSV files.
+    """
     numeric = roles.numeric_in(cohort.columns)
     report_missing(roles, cohort.columns)
     flagged = cohort.withColumn(USABLE, all_present(numeric))
@@ -141,20 +150,27 @@ class TrainingSets:
     written; a partially written month is rebuilt.
     """
 
-    def __init__(self, spark: SparkSession, tables: Tables, roles: Roles, root: str,
-                 settings: TrainingSettings = TrainingSettings()):
+    def __init__(self, spark: SparkSession, tables: Tables | None, roles: Roles, root: str,
+                 settings: TrainingSettings = TrainingSettings(), cohort: DataFrame | None = None):
+        if tables is None and cohort is None:
+            raise ValueError("training sets need the tables or a cohort")
         self.spark = spark
         self.tables = tables
         self.roles = roles
         self.root = root.rstrip("/")
         self.settings = settings
+        self.cohort = cohort
 
     def ensure(self, months: Sequence[str]) -> DataFrame:
         """Build the sets of months not yet built; return the sets of ``months``."""
         months = validate_months(months)
         missing = [m for m in months if m not in done_months(self.spark, self.root)]
         if missing:
-            sets = training_sets(self.tables, missing, self.roles, self.settings)
+            if self.cohort is not None:
+                given = stage(self.cohort.where(F.col(MONTH).isin(missing)))
+                sets = split_sets(given, self.roles, self.settings)
+            else:
+                sets = training_sets(self.tables, missing, self.roles, self.settings)
             write_month_partitions(sets, self.root, "parquet", MONTH)
             set_state(self.spark, self.root, missing, "done")
         return read_parquet_months(self.spark, self.root).where(F.col(MONTH).isin(months))
@@ -166,7 +182,9 @@ class Trainer:
     Layout under ``root``: ``models/<month>``, ``metrics/MO_KEY=<month>``,
     ``importances/MO_KEY=<month>``, ``preparation/MO_KEY=<month>`` and
     ``_state/`` (per-month markers). Training sets come from ``sets_root``
-    (default ``root/sets``), which several trainers may share.
+    (default ``root/sets``), which several trainers may share; they are built
+    from the tables, or from ``cohort`` when one is given (for example a
+    training extract read back from CSV).
     """
 
     def __init__(
@@ -178,6 +196,7 @@ class Trainer:
         spec: ModelSpec = forest_spec(),
         settings: TrainingSettings = TrainingSettings(),
         sets_root: str | None = None,
+        cohort: DataFrame | None = None,
     ):
         self.spark = spark
         self.tables = tables
@@ -185,7 +204,7 @@ class Trainer:
         self.root = root.rstrip("/")
         self.spec = spec
         self.settings = settings
-        self.sets = TrainingSets(spark, tables, roles, sets_root or f"{self.root}/sets", settings)
+        self.sets = TrainingSets(spark, tables, roles, sets_root or f"{self.root}/sets", settings, cohort)
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"

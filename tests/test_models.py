@@ -106,3 +106,19 @@ def test_forest_is_repeatable(spark, sf001, tmp_path):
     ia = sorted((r.feature, r.importance) for r in a.importances([MONTH_]).collect())
     ib = sorted((r.feature, r.importance) for r in b.importances([MONTH_]).collect())
     assert ia == ib
+
+
+def test_training_from_a_read_back_extract_matches(spark, sf001, trained, tmp_path):
+    from attrition.sources.files import read_cohort, write_cohort
+
+    tr, tables, _ = trained
+    cohort = C.training_cohort(tables.kpi, tables.snapshot, [MONTH_])
+    root = str(tmp_path / "extract")
+    write_cohort(cohort, root, files=10, months=[MONTH_])
+    back = read_cohort(spark, root, cohort.schema)
+    roles = load_roles(tables.roles, "standard")
+    other = Trainer(spark, None, roles, str(tmp_path / "from-extract"), cohort=back)
+    other.train([MONTH_])
+    a = sorted((r.metric, r["class"], r.value) for r in tr.metrics([MONTH_]).collect())
+    b = sorted((r.metric, r["class"], r.value) for r in other.metrics([MONTH_]).collect())
+    assert a == b
