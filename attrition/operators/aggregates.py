@@ -199,6 +199,10 @@ def latest_version(df: DataFrame, keys: Sequence[str], version_col: str) -> Data
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+# Most features a range table may hold (it is collected and broadcast).
+MAX_FEATURES = 10_000
+
+
 def range_drift(df: DataFrame, ranges: DataFrame, by: Sequence[str] = ("MO_KEY",)) -> DataFrame:
     """Per group and feature: rows, nulls, and rows below / above a fitted [lo, hi] range.
 
@@ -206,11 +210,16 @@ def range_drift(df: DataFrame, ranges: DataFrame, by: Sequence[str] = ("MO_KEY",
     small (one row per model feature); ``df`` is exploded into (feature,
     value) pairs and counted with a map-side combine.
     """
-    feats = [r["feature"] for r in ranges.select("feature").collect()]
+    small = ranges.select("feature", F.col("lo").cast("double"), F.col("hi").cast("double"))
+    rows = small.limit(MAX_FEATURES + 1).collect()
+    if len(rows) > MAX_FEATURES:
+        raise ValueError(f"more than {MAX_FEATURES} features in the range table")
+    feats = [r["feature"] for r in rows]
     pairs = df.select(*by, F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in feats
     ])).alias("_p")).select(*by, "_p.*")
-    joined = pairs.join(F.broadcast(ranges.select("feature", "lo", "hi")), ["feature"], "left")
+    local = df.sparkSession.createDataFrame(rows, small.schema)
+    joined = pairs.join(F.broadcast(local), ["feature"], "left")
     return joined.groupBy(*by, "feature").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("nulls"),

@@ -36,6 +36,9 @@ _H = "_q_hash"
 _B = "_q_bucket"
 Quotas = DataFrame | Callable[[DataFrame], DataFrame]
 
+# Most groups a quota may be taken over: the per-group table is broadcast.
+MAX_GROUPS = 10_000
+
 # Copies of one row generated by a single task before the work is split.
 REPLICATE_CHUNK = 4096
 
@@ -61,11 +64,24 @@ def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> Da
     )
 
 
+def _checked_local(groups: DataFrame, max_groups: int) -> DataFrame:
+    """Collect a per-group table under a size check and return it as a local table.
+
+    This is the proof of size behind every broadcast in this module: more
+    than ``max_groups`` rows raises instead of broadcasting.
+    """
+    rows = groups.limit(max_groups + 1).collect()
+    if len(rows) > max_groups:
+        raise ValueError(f"more than {max_groups} groups; take quotas over low-cardinality groups")
+    return groups.sparkSession.createDataFrame(rows, groups.schema)
+
+
 def _join_groups(df: DataFrame, groups: DataFrame, by: Sequence[str], extra: Sequence[str]) -> DataFrame:
     """Left-join a small per-group table (broadcast) on ``by``, null keys matching null keys.
 
     The group table's key columns are renamed first, so a table derived from
-    ``df`` itself joins back without ambiguity.
+    ``df`` itself joins back without ambiguity. Callers pass tables that went
+    through :func:`_checked_local`.
     """
     renamed = groups.select(*[F.col(c).alias(f"_grp_{i}") for i, c in enumerate(by)], *extra)
     cond = F.lit(True)
@@ -82,6 +98,7 @@ def flag_quota(
     seed: int,
     flag: str = "_selected",
     hex_digits: int = 4,
+    max_groups: int = MAX_GROUPS,
 ) -> DataFrame:
     """Add boolean ``flag``: true on exactly ``quota`` rows of each group.
 
@@ -92,8 +109,10 @@ def flag_quota(
     ``md5(seed|hash_cols)``, ties broken by every column of ``df``; identical
     rows are interchangeable, so the flagged multiset is well defined.
 
-    The quota table is one row per group and is broadcast; ``by`` must be a
-    low-cardinality grouping such as month and class.
+    The per-group quota and boundary tables (one row per group) are
+    collected under a size check and broadcast; ``by`` must be a
+    low-cardinality grouping such as month and class, and more than
+    ``max_groups`` groups is refused. Computing them runs small jobs.
     """
     by = list(by)
     data_cols = list(df.columns)
@@ -103,7 +122,7 @@ def flag_quota(
     if callable(quotas):
         totals = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
         quotas = quotas(totals)
-    q = quotas.select(*by, F.col("quota").cast("long").alias("_q"))
+    q = _checked_local(quotas.select(*by, F.col("quota").cast("long").alias("_q")), max_groups)
     run = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = _join_groups(counts.select("*", F.sum("_n").over(run).alias("_cum")), q, by, ["_q"])
     cum = cum.select(*by, _B, "_n", "_cum", F.coalesce(F.col("_q"), F.lit(0)).alias("_q"))
@@ -114,6 +133,9 @@ def flag_quota(
         F.min(F.when(at_edge, F.col(_B))).alias("_bb"),
         F.min(F.when(at_edge, F.col("_q") - (F.col("_cum") - F.col("_n")))).alias("_need"),
     )
+    # One row per group, collected under its size check, so the keep and
+    # boundary passes below share it instead of each re-deriving it.
+    bounds = _checked_local(bounds, max_groups)
     j = _join_groups(d, bounds, by, ["_total", "_qq", "_bb", "_need"])
     decided = (
         F.when(F.col("_qq").isNull() | (F.col("_qq") <= 0), F.lit(False))
@@ -244,7 +266,7 @@ def oversample(
     pos = df.where(F.col(label) == 1)
     others = df.where(~(F.col(label) == 1) | F.col(label).isNull())
     flagged = flag_quota(pos, by, per_group.select(*by, "quota"), hash_cols, seed, "_one_more")
-    base = per_group.select(*by, "_base")
+    base = _checked_local(per_group.select(*by, "_base"), MAX_GROUPS)
     with_base = _join_groups(flagged, base, by, ["_base"])
     copies = with_base.withColumn(
         "_copies", F.lit(1) + F.coalesce(F.col("_base"), F.lit(0)) + F.col("_one_more").cast("long")
