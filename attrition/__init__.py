@@ -16,4 +16,4 @@ Subpackages:
 * ``streaming`` -- incremental scoring of KPI rows as they land.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
