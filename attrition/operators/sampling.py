@@ -118,25 +118,16 @@ def flag_quota(
     data_cols = list(df.columns)
     h = row_hash(hash_cols, seed)
     d = df.select("*", h.alias(_H), F.conv(F.substring(h, 1, hex_digits), 16, 10).cast("int").alias(_B))
-    counts = d.groupBy(*by, _B).agg(F.count(F.lit(1)).alias("_n"))
-    if callable(quotas):
-        totals = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
-        quotas = quotas(totals)
-    q = _checked_local(quotas.select(*by, F.col("quota").cast("long").alias("_q")), max_groups)
-    run = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = _join_groups(counts.select("*", F.sum("_n").over(run).alias("_cum")), q, by, ["_q"])
-    cum = cum.select(*by, _B, "_n", "_cum", F.coalesce(F.col("_q"), F.lit(0)).alias("_q"))
-    at_edge = ((F.col("_cum") - F.col("_n")) < F.col("_q")) & (F.col("_cum") >= F.col("_q"))
-    bounds = cum.groupBy(*by).agg(
-        F.sum("_n").alias("_total"),
-        F.max("_q").alias("_qq"),
-        F.min(F.when(at_edge, F.col(_B))).alias("_bb"),
-        F.min(F.when(at_edge, F.col("_q") - (F.col("_cum") - F.col("_n")))).alias("_need"),
-    )
-    # One row per group, collected under its size check, so the keep and
-    # boundary passes below share it instead of each re-deriving it.
-    bounds = _checked_local(bounds, max_groups)
+    # The bucket counts are small (groups x buckets rows) and read twice
+    # below; they are kept in memory only until the per-group tables are
+    # collected, after which nothing refers to them.
+    counts = d.groupBy(*by, _B).agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        bounds = _group_bounds(counts, by, quotas, max_groups)
+    finally:
+        counts.unpersist()
     j = _join_groups(d, bounds, by, ["_total", "_qq", "_bb", "_need"])
+
     decided = (
         F.when(F.col("_qq").isNull() | (F.col("_qq") <= 0), F.lit(False))
         .when(F.col("_qq") >= F.col("_total"), F.lit(True))
@@ -162,6 +153,30 @@ def flag_quota(
     return clear.unionByName(replicate(edge_rows, "_k"))
 
 
+def _group_bounds(counts: DataFrame, by: Sequence[str], quotas: Quotas, max_groups: int) -> DataFrame:
+    """Per group: total rows, quota, the bucket where the quota runs out and how many rows it still needs.
+
+    Running totals over the bucket counts (a window per group over at most
+    2^(4 x hex_digits) small rows) locate the boundary. The result is one row
+    per group, collected under the size check and returned as a local table.
+    """
+    if callable(quotas):
+        totals = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
+        quotas = quotas(totals)
+    q = _checked_local(quotas.select(*by, F.col("quota").cast("long").alias("_q")), max_groups)
+    run = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = _join_groups(counts.select("*", F.sum("_n").over(run).alias("_cum")), q, by, ["_q"])
+    cum = cum.select(*by, _B, "_n", "_cum", F.coalesce(F.col("_q"), F.lit(0)).alias("_q"))
+    at_edge = ((F.col("_cum") - F.col("_n")) < F.col("_q")) & (F.col("_cum") >= F.col("_q"))
+    bounds = cum.groupBy(*by).agg(
+        F.sum("_n").alias("_total"),
+        F.max("_q").alias("_qq"),
+        F.min(F.when(at_edge, F.col(_B))).alias("_bb"),
+        F.min(F.when(at_edge, F.col("_q") - (F.col("_cum") - F.col("_n")))).alias("_need"),
+    )
+    return _checked_local(bounds, max_groups)
+
+
 def take_quota(
     df: DataFrame,
     by: Sequence[str],
