@@ -213,7 +213,7 @@ def range_drift(df: DataFrame, ranges: DataFrame, by: Sequence[str] = ("MO_KEY",
     small = ranges.select("feature", F.col("lo").cast("double"), F.col("hi").cast("double"))
     rows = small.limit(MAX_FEATURES + 1).collect()
     if len(rows) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} features in the range table")
+        raise ValueError(f"more than {MAX_FEATURES} features in the range table; one column each is exploded")
     feats = [r["feature"] for r in rows]
     pairs = df.select(*by, F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in feats

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.columns import row_hash
+from attrition.sources.work import stage
 
 _H = "_q_hash"
 _B = "_q_bucket"
@@ -64,30 +65,35 @@ def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> Da
     )
 
 
-def _checked_local(groups: DataFrame, max_groups: int) -> DataFrame:
-    """Collect a per-group table under a size check and return it as a local table.
+def _checked_local(groups: DataFrame, max_groups: int) -> tuple[DataFrame, bool]:
+    """A per-group table and whether it may be broadcast.
 
-    This is the proof of size behind every broadcast in this module: more
-    than ``max_groups`` rows raises instead of broadcasting.
+    This is the size check behind every broadcast in this module: the table
+    is collected under ``limit(max_groups + 1)``; within the bound it comes
+    back as a local table to broadcast, beyond it the table is returned as
+    is and joined with a shuffle instead.
     """
     rows = groups.limit(max_groups + 1).collect()
     if len(rows) > max_groups:
-        raise ValueError(f"more than {max_groups} groups; take quotas over low-cardinality groups")
-    return groups.sparkSession.createDataFrame(rows, groups.schema)
+        return groups, False
+    return groups.sparkSession.createDataFrame(rows, groups.schema), True
 
 
-def _join_groups(df: DataFrame, groups: DataFrame, by: Sequence[str], extra: Sequence[str]) -> DataFrame:
+def _join_groups(
+    df: DataFrame, groups: DataFrame, by: Sequence[str], extra: Sequence[str], broadcast: bool = True
+) -> DataFrame:
     """Left-join a small per-group table (broadcast) on ``by``, null keys matching null keys.
 
     The group table's key columns are renamed first, so a table derived from
-    ``df`` itself joins back without ambiguity. Callers pass tables that went
-    through :func:`_checked_local`.
+    ``df`` itself joins back without ambiguity. ``broadcast`` comes from
+    :func:`_checked_local`; a table over the bound is joined with a shuffle.
     """
     renamed = groups.select(*[F.col(c).alias(f"_grp_{i}") for i, c in enumerate(by)], *extra)
     cond = F.lit(True)
     for i, c in enumerate(by):
         cond = cond & F.col(c).eqNullSafe(F.col(f"_grp_{i}"))
-    return df.join(F.broadcast(renamed), cond, "left").drop(*[f"_grp_{i}" for i in range(len(by))])
+    right = F.broadcast(renamed) if broadcast else renamed
+    return df.join(right, cond, "left").drop(*[f"_grp_{i}" for i in range(len(by))])
 
 
 def flag_quota(
@@ -110,9 +116,9 @@ def flag_quota(
     rows are interchangeable, so the flagged multiset is well defined.
 
     The per-group quota and boundary tables (one row per group) are
-    collected under a size check and broadcast; ``by`` must be a
-    low-cardinality grouping such as month and class, and more than
-    ``max_groups`` groups is refused. Computing them runs small jobs.
+    collected under a size check and broadcast when they hold at most
+    ``max_groups`` rows; beyond that they are joined with a shuffle on the
+    group columns instead. Computing them runs small jobs.
     """
     by = list(by)
     data_cols = list(df.columns)
@@ -123,10 +129,14 @@ def flag_quota(
     # collected, after which nothing refers to them.
     counts = d.groupBy(*by, _B).agg(F.count(F.lit(1)).alias("_n")).persist()
     try:
-        bounds = _group_bounds(counts, by, quotas, max_groups)
+        bounds, small = _group_bounds(counts, by, quotas, max_groups)
+        if not small:
+            # Too many groups to broadcast: keep the boundary table on disk
+            # and join it with a shuffle on the group columns.
+            bounds = stage(bounds)
     finally:
         counts.unpersist()
-    j = _join_groups(d, bounds, by, ["_total", "_qq", "_bb", "_need"])
+    j = _join_groups(d, bounds, by, ["_total", "_qq", "_bb", "_need"], small)
 
     decided = (
         F.when(F.col("_qq").isNull() | (F.col("_qq") <= 0), F.lit(False))
@@ -153,19 +163,19 @@ def flag_quota(
     return clear.unionByName(replicate(edge_rows, "_k"))
 
 
-def _group_bounds(counts: DataFrame, by: Sequence[str], quotas: Quotas, max_groups: int) -> DataFrame:
+def _group_bounds(counts: DataFrame, by: Sequence[str], quotas: Quotas, max_groups: int) -> tuple[DataFrame, bool]:
     """Per group: total rows, quota, the bucket where the quota runs out and how many rows it still needs.
 
     Running totals over the bucket counts (a window per group over at most
     2^(4 x hex_digits) small rows) locate the boundary. The result is one row
-    per group, collected under the size check and returned as a local table.
+    per group, with whether it passed the size check for a broadcast.
     """
     if callable(quotas):
         totals = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
         quotas = quotas(totals)
-    q = _checked_local(quotas.select(*by, F.col("quota").cast("long").alias("_q")), max_groups)
+    q, q_small = _checked_local(quotas.select(*by, F.col("quota").cast("long").alias("_q")), max_groups)
     run = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = _join_groups(counts.select("*", F.sum("_n").over(run).alias("_cum")), q, by, ["_q"])
+    cum = _join_groups(counts.select("*", F.sum("_n").over(run).alias("_cum")), q, by, ["_q"], q_small)
     cum = cum.select(*by, _B, "_n", "_cum", F.coalesce(F.col("_q"), F.lit(0)).alias("_q"))
     at_edge = ((F.col("_cum") - F.col("_n")) < F.col("_q")) & (F.col("_cum") >= F.col("_q"))
     bounds = cum.groupBy(*by).agg(
@@ -281,8 +291,8 @@ def oversample(
     pos = df.where(F.col(label) == 1)
     others = df.where(~(F.col(label) == 1) | F.col(label).isNull())
     flagged = flag_quota(pos, by, per_group.select(*by, "quota"), hash_cols, seed, "_one_more")
-    base = _checked_local(per_group.select(*by, "_base"), MAX_GROUPS)
-    with_base = _join_groups(flagged, base, by, ["_base"])
+    base, small = _checked_local(per_group.select(*by, "_base"), MAX_GROUPS)
+    with_base = _join_groups(flagged, base, by, ["_base"], small)
     copies = with_base.withColumn(
         "_copies", F.lit(1) + F.coalesce(F.col("_base"), F.lit(0)) + F.col("_one_more").cast("long")
     ).drop("_base", "_one_more")

@@ -132,3 +132,13 @@ def test_over_and_under_sampling_properties(spark, n1, n0, dup, parts):
         assert both.get(0, 0) == m0
     else:
         assert both.get(1, 0) == expected1 and both.get(0, 0) == min(m0, math.floor(expected1 / 0.5))
+
+
+def test_many_groups_take_the_shuffle_join(spark):
+    """Past the broadcast bound the per-group tables are joined with a shuffle; counts stay exact."""
+    data = [(f"g{g}", g * 100 + i, 0, f"v{i}") for g in range(30) for i in range(10)]
+    df = spark.createDataFrame(data, SCHEMA)
+    quotas = spark.createDataFrame([(f"g{g}", 0, g % 7) for g in range(30)], "m string, label int, quota long")
+    out = S.flag_quota(df, ["m", "label"], quotas, HASH, 1, "sel", max_groups=5)
+    got = Counter(r.m for r in out.where(F.col("sel")).collect())
+    assert {g: got.get(f"g{g}", 0) for g in range(30)} == {g: g % 7 for g in range(30)}
