@@ -315,15 +315,26 @@ def undersample(
     non-churner.
     """
     by = list(by)
-    counts = _class_counts(df, by, label)
-    t = F.floor(F.col("_n1") / _dec(ratio)).cast("long")
-    quota = F.least(F.col("_n0"), t)
-    if keep_when_no_minority:
-        quota = F.when(F.col("_n1") == 0, F.col("_n0")).otherwise(quota)
-    quotas = counts.select(*by, quota.alias("quota"))
-    neg = df.where(F.col(label) == 0)
-    rest = df.where(~(F.col(label) == 0) | F.col(label).isNull())
-    return rest.unionByName(take_quota(neg, by, quotas, hash_cols, seed))
+
+    def quotas(totals: DataFrame) -> DataFrame:
+        per = totals.groupBy(*by).agg(
+            F.sum(F.when(F.col(label) == 1, F.col("_total")).otherwise(0)).alias("_n1"),
+            F.sum(F.when(F.col(label) == 0, F.col("_total")).otherwise(0)).alias("_n0"),
+        )
+        neg = F.least(F.col("_n0"), F.floor(F.col("_n1") / _dec(ratio)).cast("long"))
+        if keep_when_no_minority:
+            neg = F.when(F.col("_n1") == 0, F.col("_n0")).otherwise(neg)
+        return per.select(*by, F.explode(F.array(
+            F.struct(F.lit(1).alias(label), F.col("_n1").alias("quota")),
+            F.struct(F.lit(0).alias(label), neg.alias("quota")),
+        )).alias("_g")).select(*by, F.col(f"_g.{label}").cast(df.schema[label].dataType).alias(label), "_g.quota")
+
+    # Both classes go through one sampler over (group, class): churners keep
+    # their whole count, so the class counts come from the sampler's own
+    # bucket totals instead of a separate pass.
+    labelled = df.where(F.col(label).isin(0, 1))
+    rest = df.where(~F.col(label).isin(0, 1) | F.col(label).isNull())
+    return rest.unionByName(take_quota(labelled, [*by, label], quotas, hash_cols, seed))
 
 
 def rebalance(
