@@ -52,17 +52,20 @@ def read_scores(spark: SparkSession, root: str, months: Sequence[str] | None = N
 
 def score_months(
     spark: SparkSession,
-    tables: Tables,
+    tables: Tables | None,
     model: PipelineModel,
     months: Sequence[str],
     root: str,
     fmt: str = "csv",
     resume: bool = True,
+    cohort: DataFrame | None = None,
 ) -> list[str]:
     """Score every month of ``months`` not already done under ``root``; return the months scored.
 
     Pending months are scored in one pass and written as one partition each;
-    a month is marked done only after the write has finished.
+    a month is marked done only after the write has finished. The cohort is
+    built from ``tables``, or taken from ``cohort`` when one is given (for
+    example a scoring extract read back from CSV).
     """
     months = validate_months(months)
     finished = done_months(spark, root)
@@ -73,7 +76,13 @@ def score_months(
     if redo:
         # A month being rescored must not read as complete while its partition is replaced.
         set_state(spark, root, redo, "running")
-    scores = score(model, scoring_cohort(tables.kpi, tables.snapshot, todo))
+    if cohort is not None:
+        rows = cohort.where(F.col(MONTH).isin(todo))
+    elif tables is not None:
+        rows = scoring_cohort(tables.kpi, tables.snapshot, todo)
+    else:
+        raise ValueError("scoring needs the tables or a cohort")
+    scores = score(model, rows)
     write_month_partitions(scores, root, fmt, MONTH)
     set_state(spark, root, todo, "done")
     return todo

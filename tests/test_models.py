@@ -122,3 +122,23 @@ def test_training_from_a_read_back_extract_matches(spark, sf001, trained, tmp_pa
     a = sorted((r.metric, r["class"], r.value) for r in tr.metrics([MONTH_]).collect())
     b = sorted((r.metric, r["class"], r.value) for r in other.metrics([MONTH_]).collect())
     assert a == b
+
+
+def test_scoring_a_read_back_extract_matches(spark, trained, tmp_path):
+    from collections import Counter
+
+    from attrition.plans.scoring import read_scores, score_months
+    from attrition.sources.files import load_model, read_cohort, write_cohort
+
+    tr, tables, root = trained
+    model = load_model(f"{root}/models", MONTH_)
+    cohort = C.scoring_cohort(tables.kpi, tables.snapshot, ["202211"])
+    ext = str(tmp_path / "scoring-extract")
+    write_cohort(cohort, ext, files=1, months=["202211"])
+    back = read_cohort(spark, ext, cohort.schema)
+    a_root, b_root = str(tmp_path / "a"), str(tmp_path / "b")
+    score_months(spark, tables, model, ["202211"], a_root)
+    score_months(spark, None, model, ["202211"], b_root, cohort=back)
+    a = Counter(map(tuple, read_scores(spark, a_root).collect()))
+    b = Counter(map(tuple, read_scores(spark, b_root).collect()))
+    assert a == b and sum(a.values()) == cohort.count()
