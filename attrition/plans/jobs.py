@@ -749,3 +749,26 @@ def model_comparison(spark: SparkSession, source: str, month: str = FEATURE_MONT
         m = trainers[kind].metrics([month]).withColumn("model", F.lit(kind))
         long = m if long is None else long.unionByName(m)
     return long.groupBy(MONTH, "metric", "class").pivot("model", list(kinds)).agg(F.first("value"))
+
+
+def score_transitions(
+    spark: SparkSession, source: str, months: Sequence[str] = BACKFILL_MONTHS, model_month: str = DEFAULT_MODEL_MONTH
+) -> DataFrame:
+    """Lines by predicted class in the previous and the current scored month, per month.
+
+    A line-month counts as a predicted churner if any of its score rows is
+    class 1 (rows are first collapsed per line and month, combined map-side).
+    ``from_class`` is null for a line not scored the month before, and
+    ``to_class`` null for a line no longer scored; the first month has no row.
+    """
+    months = sorted(set(months))
+    scores = score_months_backfill(spark, source, months, model_month)
+    line = ["SERVICE_NBR", "ACCT_SRVC_INSTANCE_KEY"]
+    per_line = scores.where(F.col("CHURN_INDEX").isNotNull()).groupBy(MONTH, *line).agg(
+        F.max("CHURN_INDEX").alias("cls")
+    )
+    next_month = F.date_format(F.add_months(F.to_date(F.col(MONTH), "yyyyMM"), 1), "yyyyMM")
+    prev = per_line.select(next_month.alias(MONTH), *line, F.col("cls").alias("from_class"))
+    cur = per_line.select(MONTH, *line, F.col("cls").alias("to_class"))
+    joined = prev.join(cur, [MONTH, *line], "full_outer").where(F.col(MONTH).isin(months[1:]))
+    return joined.groupBy(MONTH, "from_class", "to_class").agg(F.count(F.lit(1)).alias("lines"))

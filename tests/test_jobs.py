@@ -198,3 +198,24 @@ def test_score_month_csv_and_parquet_agree(spark, src):
     a = jobs.score_month(spark, src).collect()
     b = jobs.score_month(spark, src, fmt="parquet").collect()
     assert Counter(map(tuple, a)) == Counter(map(tuple, b)) and len(a) > 0
+
+
+def test_score_transitions_match_brute_force(spark, src):
+    from collections import Counter
+
+    months = ["202209", "202210", "202211"]
+    scores = jobs.score_months_backfill(spark, src, months).collect()
+    cls = {}
+    for r in scores:
+        if r.CHURN_INDEX is None:
+            continue
+        k = (r.MO_KEY, r.SERVICE_NBR, r.ACCT_SRVC_INSTANCE_KEY)
+        cls[k] = max(cls.get(k, 0), r.CHURN_INDEX)
+    want = Counter()
+    for prev, cur in (("202209", "202210"), ("202210", "202211")):
+        a = {(s, i): c for (m, s, i), c in cls.items() if m == prev}
+        b = {(s, i): c for (m, s, i), c in cls.items() if m == cur}
+        for line in set(a) | set(b):
+            want[(cur, a.get(line), b.get(line))] += 1
+    got = Counter({(r.MO_KEY, r.from_class, r.to_class): r.lines for r in jobs.score_transitions(spark, src, months).collect()})
+    assert got == want
