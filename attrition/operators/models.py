@@ -123,15 +123,20 @@ def fit_model(
     spec: ModelSpec,
     keys: Sequence[str],
     partitions: int | None = None,
+    known: tuple[int, int] | None = None,
 ) -> PipelineModel:
     """Fit ``spec`` on ``train`` (rows with every numeric feature present) behind ``preparation``.
 
     The rows are hash-partitioned on ``keys`` into ``partitions`` parts (by
     default one per 100k rows, a number fixed by the data) and sorted, so the
     same data and seed grow the same model on any cluster. Raises if the rows
-    hold fewer than two classes.
+    hold fewer than two classes. ``known`` passes (rows, classes) already
+    counted by the caller, saving a pass over the rows.
     """
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.col(label)).alias("k")).collect()[0]
+    if known is not None:
+        stats = {"n": known[0], "k": known[1]}
+    else:
+        stats = train.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.col(label)).alias("k")).collect()[0]
     if stats["k"] < 2:
         raise ValueError(f"training rows hold {stats['k']} class(es); two are needed")
     if partitions is None:

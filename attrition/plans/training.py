@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from attrition.config import GEOGRAPHY, LABEL, MONTH, TrainingSettings
 from attrition.functions.columns import validate_months
 from attrition.operators import aggregates as A
-from attrition.operators.features import all_present, fit_preparation
+from attrition.operators.features import Preparation, all_present, fit_preparation, learn_levels
 from attrition.operators.models import ModelSpec, fit_model, forest_spec, importance_table
 from attrition.operators.roles import Roles, report_missing
 from attrition.operators.sampling import holdout_split, rebalance
@@ -248,17 +248,37 @@ class Trainer:
                 train, LABEL, [MONTH], SPLIT_HASH_COLUMNS, self.settings.over, self.settings.under,
                 self.settings.rebalance_seed, stage=stage,
             )
-        split_counts = sets.where(F.col(USABLE)).groupBy(IS_TEST, LABEL).count().collect()
-        for part, flag in (("training", False), ("holdout", True)):
-            log.info("month %s class counts, %s split: %s", month, part,
-                     {r[LABEL]: r["count"] for r in split_counts if r[IS_TEST] == flag})
-        classes = {r[LABEL] for r in split_counts if r[IS_TEST] is False and r["count"] > 0}
+        # One pass over the month's sets gives the class counts of both
+        # splits and, unless the training rows are rebalanced afterwards, the
+        # scaling ranges of the training rows.
+        train_row = F.col(USABLE) & ~F.col(IS_TEST)
+        aggs = [
+            F.count_if(F.col(USABLE) & (F.col(IS_TEST) == F.lit(t)) & (F.col(LABEL) == c)).alias(f"n{int(t)}{c}")
+            for t in (False, True) for c in (0, 1)
+        ]
+        if not self.settings.rebalance:
+            for i, c in enumerate(numeric):
+                x = F.when(train_row, F.col(c).cast("double"))
+                aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        summary = sets.agg(*aggs).collect()[0]
+        for part, t in (("training", 0), ("holdout", 1)):
+            log.info("month %s class counts, %s split: %s", month, part, {c: summary[f"n{t}{c}"] for c in (0, 1)})
+        classes = {c for c in (0, 1) if summary[f"n0{c}"] > 0}
         if len(classes) < 2:
             log.warning("month %s: training rows hold classes %s; no model is fitted", month, sorted(classes))
             write_month_partitions(metric_rows(sets, None), self._path("metrics"), "parquet", tiny=True)
             return
-        prep = fit_preparation(train, numeric, categorical)
-        model = fit_model(train, prep, LABEL, self.spec, FIT_KEYS, self.settings.fit_partitions)
+        if self.settings.rebalance:
+            prep = fit_preparation(train, numeric, categorical)
+            known = None
+        else:
+            prep = Preparation(
+                numeric=tuple(numeric),
+                ranges={c: (summary[f"lo{i}"], summary[f"hi{i}"]) for i, c in enumerate(numeric)},
+                levels=learn_levels(train, categorical) if categorical else {},
+            )
+            known = (summary["n00"] + summary["n01"], len(classes))
+        model = fit_model(train, prep, LABEL, self.spec, FIT_KEYS, self.settings.fit_partitions, known)
         save_model(model, self._path("models"), month)
         preds = predict(model, test.drop(USABLE, IS_TEST))
         outputs = [

@@ -142,3 +142,15 @@ def test_scoring_a_read_back_extract_matches(spark, trained, tmp_path):
     a = Counter(map(tuple, read_scores(spark, a_root).collect()))
     b = Counter(map(tuple, read_scores(spark, b_root).collect()))
     assert a == b and sum(a.values()) == cohort.count()
+
+
+def test_training_with_rebalanced_split(spark, sf001, tmp_path):
+    from attrition.config import TrainingSettings
+
+    tables = load_tables(spark, sf001)
+    roles = load_roles(tables.roles, "standard")
+    tr = Trainer(spark, tables, roles, str(tmp_path / "rebalanced"), settings=TrainingSettings(rebalance=True))
+    tr.train([MONTH_])
+    rows = tr.metrics([MONTH_]).collect()
+    assert metric(rows, "support", "0") + metric(rows, "support", "1") == metric(rows, "test_rows")
+    assert 0.0 <= metric(rows, "accuracy") <= 100.0
