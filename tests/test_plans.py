@@ -83,3 +83,17 @@ def test_hot_line_key_is_split_by_adaptive_skew_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_scoring_plan_has_no_python_and_no_shuffle(spark, sf001, tmp_path):
+    from attrition.operators.roles import load_roles
+    from attrition.operators.scoring import score
+    from attrition.plans.training import Trainer
+
+    t = load_tables(spark, sf001)
+    model = Trainer(spark, t, load_roles(t.roles, "standard"), str(tmp_path / "rf")).model("202210")
+    cohort = C.scoring_cohort(t.kpi, t.snapshot, ["202211"])
+    base = plan(cohort).count("Exchange")
+    text = plan(score(model, cohort))
+    assert "EvalPython" not in text and "PythonUDF" not in text
+    assert text.count("Exchange") == base
