@@ -259,3 +259,14 @@ def test_read_cohort_checks_headers(spark, scratch):
     files.write_cohort(swapped, root, files=1, months=["202211"])
     with pytest.raises(Exception):
         files.read_cohort(spark, root, a.schema).collect()
+
+
+def test_empty_month_replaces_or_skips(spark, scratch):
+    root = os.path.join(scratch, "extract")
+    full = spark.createDataFrame([("1", "202210"), ("2", "202210")], "A string, MO_KEY string")
+    files.write_cohort(full, root, files=1, months=["202210"])
+    empty = spark.createDataFrame([], full.schema)
+    files.write_cohort(empty, root, files=1, months=["202210"], skip_empty=True)
+    assert files.read_cohort(spark, root, full.schema).count() == 2
+    files.write_cohort(empty, root, files=1, months=["202210"])
+    assert files.read_cohort(spark, root, full.schema).count() == 0
