@@ -219,3 +219,13 @@ def test_score_transitions_match_brute_force(spark, src):
             want[(cur, a.get(line), b.get(line))] += 1
     got = Counter({(r.MO_KEY, r.from_class, r.to_class): r.lines for r in jobs.score_transitions(spark, src, months).collect()})
     assert got == want
+
+
+def test_malformed_month_in_the_data_fails_month_end_job(spark, src, scratch):
+    # Made-up input for the test: a copy of a few KPI rows with an impossible month.
+    t = jobs._tables(spark, src)
+    t.kpi.limit(5).withColumn("mo_key", F.lit("202213")).write.parquet(os.path.join(scratch, "kpi_monthly.parquet"))
+    t.snapshot.limit(5).write.parquet(os.path.join(scratch, "account_service.parquet"))
+    t.roles.write.parquet(os.path.join(scratch, "column_roles.parquet"))
+    with pytest.raises(Exception):
+        jobs.month_end_day_key(spark, scratch).collect()
