@@ -14,6 +14,9 @@ Subpackages:
 * ``plans``     -- end-to-end flows (cohorts, training, scoring, backfills)
   and the parameterised jobs that run them over a folder of tables.
 * ``streaming`` -- incremental scoring of KPI rows as they land.
+
+Every job of :mod:`attrition.plans.jobs` also runs from a shell:
+``python -m attrition <job> <folder of tables> [--month M] [--months ...]``.
 """
 
 __version__ = "0.3.0"
