@@ -3,34 +3,47 @@
 Everything a job writes (extracts, models, metrics, scores, staged tables)
 goes under one work root on shared storage: the session's
 ``spark.checkpoint.dir``, which on a cluster names a folder every executor can
-reach. Nothing is written to a machine-local temporary folder unless the
-session names none, in which case a local folder is created and registered as
-the checkpoint directory (the single-machine case, as in tests).
+reach. Only a session that runs on one machine (a ``local`` master) may leave it
+unset; it then gets a local temporary folder. On a cluster that is an error,
+because executors would write to different disks.
 """
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_staged: dict[str, SparkSession] = {}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (set here only if unset)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (set here only if unset, and only on one machine)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = tempfile.mkdtemp(prefix="attrition-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def source_tag(source: str) -> str:
+    """Short name of a source of tables: URIs count as given, local paths by their absolute form."""
+    is_uri = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source)
+    whole = source.rstrip("/") if is_uri else os.path.abspath(source)
+    return hashlib.sha1(whole.encode()).hexdigest()[:12]
+
+
 def work_root(spark: SparkSession, source: str) -> str:
     """Work folder for one source of tables: ``<checkpoint root>/attrition/<version>/<tag>``.
 
@@ -40,8 +53,7 @@ def work_root(spark: SparkSession, source: str) -> str:
     """
     from attrition import __version__
 
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/attrition/{__version__}/{tag}"
+    return f"{checkpoint_root(spark)}/attrition/{__version__}/{source_tag(source)}"
 
 
 def stage(df: DataFrame, spark: SparkSession | None = None, name: str = "stage") -> DataFrame:
@@ -50,9 +62,35 @@ def stage(df: DataFrame, spark: SparkSession | None = None, name: str = "stage")
     Used where a plan reads the same intermediate result several times (the
     quota sampler, model fitting): the result is computed once, survives the
     loss of an executor, and later stages scan compact Parquet instead of
-    re-running joins.
+    re-running joins. The table lives until :func:`drop_staged` or the end of
+    the process.
     """
     spark = spark or df.sparkSession
     path = f"{checkpoint_root(spark)}/attrition-stage/{name}-{uuid.uuid4().hex}"
+    _staged[path] = spark
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def staged_paths() -> set[str]:
+    """Folders of the tables that this process has staged and not yet deleted."""
+    return set(_staged)
+
+
+def drop_staged(keep: set[str] = frozenset()) -> int:
+    """Delete the tables this process staged, except ``keep``; return how many.
+
+    Call it when the results of the jobs run so far have been read or written:
+    a DataFrame that still reads a staged table fails afterwards.
+    """
+    dropped = 0
+    for path in [p for p in _staged if p not in keep]:
+        sc = _staged.pop(path).sparkContext
+        if sc._jsc is None:
+            continue
+        target = sc._jvm.org.apache.hadoop.fs.Path(path)
+        dropped += bool(target.getFileSystem(sc._jsc.hadoopConfiguration()).delete(target, True))
+    return dropped
+
+
+atexit.register(drop_staged)
