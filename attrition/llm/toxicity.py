@@ -29,9 +29,9 @@ REJECT_FROM = 0.3
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How the classifier is fitted; ``documents`` bounds the sample that reaches the driver."""
+    """How the classifier is fitted; ``documents`` bounds the sample, which one task holds."""
 
-    documents: int = 6000
+    documents: int = 5000
     dimensions: int = 4
     steps: int = 600
     whole_steps: int = 150
@@ -162,9 +162,17 @@ def train(docs: DataFrame, labels: DataFrame, settings: TrainingSettings = Train
     """Fit on labelled documents that are not held out, ``settings.documents`` at most, chosen by a hash of their ids."""
     known = labels.where(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", "toxic")
     chosen = known.orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id").limit(settings.documents)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()  # as many rows as the settings allow
-    rows.sort(key=lambda r: r.doc_id)
-    return fit([r.text or "" for r in rows], [int(r.toxic) for r in rows], settings)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # as many rows as the settings allow
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        rows.sort(key=lambda row: row[0])
+        model = fit([text or "" for _, text, _ in rows], [int(label) for *_, label in rows], settings)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([model.slots.astype("<f4").tobytes()], pa.binary()), pa.array([model.bias])], names=["slots", "bias"])
+
+    slots, bias = sample.select("doc_id", "text", "toxic").repartition(1).mapInArrow(fitted, "slots binary, bias double").first()
+    return ToxicityModel(np.frombuffer(slots, "<f4"), bias)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
