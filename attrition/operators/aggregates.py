@@ -199,30 +199,19 @@ def latest_version(df: DataFrame, keys: Sequence[str], version_col: str) -> Data
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-# Most features a range table may hold (it is collected and broadcast).
-MAX_FEATURES = 10_000
-
-
 def range_drift(df: DataFrame, ranges: DataFrame, by: Sequence[str] = ("MO_KEY",)) -> DataFrame:
     """Per group and feature: rows, nulls, and rows below / above a fitted [lo, hi] range.
 
-    ``ranges`` has one row per feature (``feature``, ``lo``, ``hi``) and is
-    small (one row per model feature); ``df`` is exploded into (feature,
-    value) pairs and counted with a map-side combine.
+    ``ranges`` has one row per model feature (``feature``, ``lo``, ``hi``); they
+    become literals of a single aggregation over ``df``.
     """
-    small = ranges.select("feature", F.col("lo").cast("double"), F.col("hi").cast("double"))
-    rows = small.limit(MAX_FEATURES + 1).collect()
-    if len(rows) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} features in the range table; one column each is exploded")
-    feats = [r["feature"] for r in rows]
-    pairs = df.select(*by, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in feats
-    ])).alias("_p")).select(*by, "_p.*")
-    local = df.sparkSession.createDataFrame(rows, small.schema)
-    joined = pairs.join(F.broadcast(local), ["feature"], "left")
-    return joined.groupBy(*by, "feature").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.count_if(F.col("value") < F.col("lo")).alias("below"),
-        F.count_if(F.col("value") > F.col("hi")).alias("above"),
-    ).withColumn("outside_pct", percent(F.col("below") + F.col("above"), F.col("rows") - F.col("nulls")))
+    counts = [
+        F.struct(
+            F.lit(r["feature"]).alias("feature"), F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(r["feature"]).isNull()).alias("nulls"),
+            F.count_if(F.col(r["feature"]).cast("double") < F.lit(r["lo"])).alias("below"),
+            F.count_if(F.col(r["feature"]).cast("double") > F.lit(r["hi"])).alias("above"),
+        )
+        for r in ranges.select("feature", F.col("lo").cast("double"), F.col("hi").cast("double")).collect()
+    ]
+    return df.groupBy(*by).agg(F.array(*counts).alias("_c")).select(*by, F.inline("_c")).withColumn("outside_pct", percent(F.col("below") + F.col("above"), F.col("rows") - F.col("nulls")))

@@ -19,10 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Highest number of distinct levels a categorical column may have before the
-# job refuses to expand it into indicators.
-MAX_LEVELS = 1000
-
 COMPLETE = "_features_complete"
 FEATURES = "features"
 
@@ -84,24 +80,18 @@ def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pairs.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def learn_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
+def learn_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """Sorted distinct non-null values per column (numbers numerically, text by code point).
 
-    Raises if a column has more than ``max_levels`` values, which bounds what
-    reaches the driver.
+    Each level becomes an indicator column of the model, so all of them reach the driver.
     """
     columns = list(columns)
     if not columns:
         return {}
-    # One pass for all columns: (column index, value as text) pairs, distinct,
-    # bounded before anything is collected.
+    # One pass for all columns: distinct (column index, value as text) pairs.
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("v")) for i, c in enumerate(columns)
     ])).alias("_p")).select("_p.*").where(F.col("v").isNotNull()).distinct()
-    counts = {r["i"]: r["n"] for r in pairs.groupBy("i").count().withColumnRenamed("count", "n").collect()}
-    too_many = [columns[i] for i, n in counts.items() if n > max_levels]
-    if too_many:
-        raise ValueError(f"columns {too_many} have more than {max_levels} levels; refusing to expand them")
     types = {f.name: f.dataType for f in df.schema.fields}
     out: dict[str, list] = {c: [] for c in columns}
     for r in pairs.collect():
@@ -203,13 +193,13 @@ class Preparation:
 
 
 def fit_preparation(
-    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), max_levels: int = MAX_LEVELS
+    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()
 ) -> Preparation:
     """Learn scaling ranges of ``numeric`` and levels of ``categorical`` from ``df``."""
     return Preparation(
         numeric=tuple(numeric),
         ranges=collect_ranges(df, numeric) if numeric else {},
-        levels=learn_levels(df, categorical, max_levels) if categorical else {},
+        levels=learn_levels(df, categorical) if categorical else {},
     )
 
 
@@ -228,10 +218,10 @@ def encode_binary(col: str, levels: Sequence) -> Column:
 
 
 def binary_levels(df: DataFrame, col: str) -> list:
-    """Sorted distinct values of a two-valued column, null first if present (bounded collect)."""
-    vals = [r[0] for r in df.select(col).distinct().limit(MAX_LEVELS + 1).collect()]
-    if len(vals) > MAX_LEVELS:
-        raise ValueError(f"column {col} has too many levels")
+    """Sorted distinct values of a two-valued column, null first if present; more than two values are an error."""
+    vals = [r[0] for r in df.select(col).distinct().limit(4).collect()]
+    if sum(v is not None for v in vals) > 2:
+        raise ValueError(f"column {col} has more than two values")
     has_null = any(v is None for v in vals)
     return ([None] if has_null else []) + sorted(v for v in vals if v is not None)
 

@@ -140,7 +140,7 @@ def fit_model(
     if stats["k"] < 2:
         raise ValueError(f"training rows hold {stats['k']} class(es); two are needed")
     if partitions is None:
-        partitions = max(1, min(4096, math.ceil(stats["n"] / ROWS_PER_FIT_PARTITION)))
+        partitions = max(1, math.ceil(stats["n"] / ROWS_PER_FIT_PARTITION))
     prep = PipelineModel(stages=preparation.stages())
     rows = prep.transform(train.withColumn(LABEL_COL, F.col(label).cast("double")))
     rows = _for_fit(rows.select(*keys, FEATURES, LABEL_COL), partitions, keys).persist()

@@ -21,7 +21,6 @@ from attrition.config import (
     GEOGRAPHY,
     LABEL,
     MONTH,
-    YEAR_MONTHS,
     ActiveService,
     Eligibility,
     TrainingSettings,
@@ -153,7 +152,7 @@ def backtest_cohort_extract(
     t = _tables(spark, source)
     cohort = C.backtest_cohort(t.kpi, t.snapshot, feature_month, label_month, day)
     root = f"{_work(spark, source)}/extracts/backtest-{label_month}"
-    log.info("backtest extract rows: %s", write_cohort(cohort, root, files=1, months=[feature_month]))
+    log.info("backtest extract rows: %s", write_cohort(cohort, root, months=[feature_month]))
     return read_cohort(spark, root, cohort.schema).where(F.col(MONTH) == feature_month).select(*cohort_columns(), MONTH)
 
 
@@ -285,22 +284,28 @@ def month_end_day_key(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- counts and data checks
 
 
-def cohort_class_counts(spark: SparkSession, source: str, months: Sequence[str] = YEAR_MONTHS) -> DataFrame:
+def loaded_months(kpi: DataFrame) -> list[str]:
+    """All months that the KPI table holds, in order."""
+    return sorted(r.mo_key for r in kpi.select("mo_key").distinct().collect())
+
+
+def cohort_class_counts(spark: SparkSession, source: str, months: Sequence[str] | None = None) -> DataFrame:
     """Churners, non-churners, all joined rows and the capped size, per month, before any cap."""
     t = _tables(spark, source)
-    joined = C.eligible_with_geography(t.kpi, t.snapshot, months, Eligibility(labels=None))
+    joined = C.eligible_with_geography(t.kpi, t.snapshot, months or loaded_months(t.kpi), Eligibility(labels=None))
     return A.cohort_counts(joined, LABEL, [MONTH]).select(
         F.col(MONTH).alias("mo_key"), "churners", "non_churners", "total", "capped_total"
     )
 
 
-def cohort_unmatched_geography(spark: SparkSession, source: str, months: Sequence[str] = YEAR_MONTHS) -> DataFrame:
+def cohort_unmatched_geography(spark: SparkSession, source: str, months: Sequence[str] | None = None) -> DataFrame:
     """Per month: joined rows, eligible rows without a month-end match, and rows with several matches.
 
     The snapshot side is first reduced to a match count per key, so the check
     never materialises the multiplied join.
     """
     t = _tables(spark, source)
+    months = months or loaded_months(t.kpi)
     keys = ["SERVICE_NBR", "ACCT_SRVC_INSTANCE_KEY", "ACCT_KEY", "PROD_LINE_KEY"]
     kpi = P.eligible(P.for_months(t.kpi, months)).select(
         F.col("mo_key").alias(MONTH), *[F.col(k.lower()).alias(k) for k in keys]
@@ -582,11 +587,12 @@ def score_month(
 
     Other months' scores in the folder are left as they are; the month's
     summary (total, predicted churners and stayers, churn percentage) is logged.
+    Fails if the model month has no saved model or the month has no lines to score.
     """
-    tr = _trainer(spark, source, "RF")
-    model = tr.model(model_month)
+    model = _trainer(spark, source, "RF").saved_model(model_month)
     root = _score_root(spark, source, model_month) + ("" if fmt == "csv" else f"-{fmt}")
-    score_months(spark, _tables(spark, source), model, [month], root, fmt=fmt, resume=False)
+    if not score_months(spark, _tables(spark, source), model, [month], root, fmt=fmt, resume=False):
+        raise ValueError(f"month {month} has no lines to score")
     scores = read_scores(spark, root, [month], fmt)
     for r in summarize(scores).collect():
         log.info("scores %s: %s", month, r.asDict())

@@ -21,7 +21,7 @@ from attrition.functions.columns import validate_months
 from attrition.operators.aggregates import score_summary
 from attrition.operators.scoring import score
 from attrition.plans.cohorts import scoring_cohort
-from attrition.sources.files import done_months, read_month_partitions, set_state, write_month_partitions
+from attrition.sources.files import clear_months, done_months, read_month_partitions, set_state, write_month_partitions
 from attrition.sources.tables import Tables
 
 
@@ -63,7 +63,9 @@ def score_months(
     """Score every month of ``months`` not already done under ``root``; return the months scored.
 
     Pending months are scored in one pass and written as one partition each;
-    a month is marked done only after the write has finished. The cohort is
+    a month is marked done only after the write has finished. A month without
+    rows is not marked, so it is scored once its data lands, and scores that it
+    had before are cleared. The cohort is
     built from ``tables``, or taken from ``cohort`` when one is given (for
     example a scoring extract read back from CSV).
     """
@@ -82,10 +84,14 @@ def score_months(
         rows = scoring_cohort(tables.kpi, tables.snapshot, todo)
     else:
         raise ValueError("scoring needs the tables or a cohort")
+    filled = {r[MONTH] for r in rows.select(MONTH).distinct().collect()}
     scores = score(model, rows)
     write_month_partitions(scores, root, fmt, MONTH)
-    set_state(spark, root, todo, "done")
-    return todo
+    clear_months(scores, root, [m for m in todo if m not in filled], fmt)
+    scored = [m for m in todo if m in filled]
+    if scored:
+        set_state(spark, root, scored, "done")
+    return scored
 
 
 def summarize(scores: DataFrame) -> DataFrame:

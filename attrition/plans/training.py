@@ -316,6 +316,12 @@ class Trainer:
                 f"month {month} has no model: its training rows did not hold both classes ({e})"
             ) from None
 
+    def saved_model(self, month: str) -> PipelineModel:
+        """The model of ``month`` as saved; an error if there is none."""
+        if month not in self.done():
+            raise FileNotFoundError(f"month {month} has no saved model: train it first")
+        return self.model(month)
+
     def holdout(self, month: str) -> DataFrame:
         """The staged holdout rows of ``month`` (cohort columns)."""
         sets = self.sets.ensure([month])

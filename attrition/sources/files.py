@@ -84,6 +84,14 @@ def write_month_partitions(
         raise ValueError(f"unsupported format {fmt!r}")
 
 
+def clear_months(df: DataFrame, root: str, months: Sequence[str], fmt: str = "csv") -> None:
+    """Replace the partitions of ``months`` with empty ones that have the columns of ``df``."""
+    empty = df.sparkSession.createDataFrame([], df.drop(MONTH).schema)
+    for m in months:
+        writer = empty.write.mode("overwrite").options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {}))
+        writer.format(fmt).save(f"{root}/{MONTH}={m}")
+
+
 def write_cohort(
     df: DataFrame,
     root: str,
@@ -104,10 +112,7 @@ def write_cohort(
         counts = {r[MONTH]: r["n"] for r in cached.groupBy(MONTH).agg(F.count(F.lit(1)).alias("n")).collect()}
         write_month_partitions(cached, root, "csv", MONTH, files)
         if not skip_empty:
-            for m in months or ():
-                if counts.get(m, 0) == 0:
-                    empty = cached.sparkSession.createDataFrame([], cached.drop(MONTH).schema)
-                    empty.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{root}/{MONTH}={m}")
+            clear_months(cached, root, [m for m in months or () if counts.get(m, 0) == 0])
     finally:
         cached.unpersist()
     return counts

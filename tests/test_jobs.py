@@ -195,6 +195,7 @@ def test_feature_drift_matches_brute_force(spark, src):
 def test_score_month_csv_and_parquet_agree(spark, src):
     from collections import Counter
 
+    jobs.train_month_model(spark, src)
     a = jobs.score_month(spark, src).collect()
     b = jobs.score_month(spark, src, fmt="parquet").collect()
     assert Counter(map(tuple, a)) == Counter(map(tuple, b)) and len(a) > 0
@@ -229,3 +230,34 @@ def test_malformed_month_in_the_data_fails_month_end_job(spark, src, scratch):
     t.roles.write.parquet(os.path.join(scratch, "column_roles.parquet"))
     with pytest.raises(Exception):
         jobs.month_end_day_key(spark, scratch).collect()
+
+
+def test_scoring_fails_without_model_or_lines(spark, sf001):
+    with pytest.raises(FileNotFoundError):
+        jobs.score_month(spark, sf001, model_month="203001")
+    jobs.train_month_model(spark, sf001)
+    with pytest.raises(ValueError):
+        jobs.score_month(spark, sf001, month="203001")
+
+
+def test_a_month_is_scored_when_its_rows_land_and_cleared_when_they_go(spark, sf001, scratch):
+    from attrition.config import MONTH
+    from attrition.plans import cohorts as C
+    from attrition.plans.scoring import read_scores, score_months
+    from attrition.sources.tables import load_tables
+
+    t = load_tables(spark, sf001)
+    jobs.train_month_model(spark, sf001)
+    model = jobs._trainer(spark, sf001, "RF").saved_model("202210")
+    cohort = C.scoring_cohort(t.kpi, t.snapshot, ["202211"])
+    assert score_months(spark, None, model, ["202211"], scratch, cohort=cohort.limit(0)) == []
+    assert score_months(spark, None, model, ["202211"], scratch, cohort=cohort) == ["202211"]
+    assert read_scores(spark, scratch, ["202211"]).count() == cohort.where(F.col(MONTH) == "202211").count() > 0
+    assert score_months(spark, None, model, ["202211"], scratch, cohort=cohort.limit(0), resume=False) == []
+    assert read_scores(spark, scratch, ["202211"]).count() == 0
+
+
+def test_many_levels_are_learned(spark):
+    from attrition.operators.features import learn_levels
+
+    assert len(learn_levels(spark.range(1500).selectExpr("cast(id as string) as c"), ["c"])["c"]) == 1500
