@@ -19,7 +19,7 @@ from attrition.llm.mixing import WORD
 from attrition.sources.work import stage
 
 #: A line ends after a line break, or after punctuation and white space.
-LINE_END = r"(?<=[.,;:!?]\s|\n)(?=\S)"
+LINE_END = r"(?<=\s)(?=\S)(?<=[.,;:!?]\s|\n)"
 #: Pairs of lines of which one is kept; a match is extended by as many lines each way.
 WINDOW = 3
 MIN_WORDS = 30
@@ -71,8 +71,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     hashes = r"transform(lines, x -> xxhash64(trim(BOTH ' \n\r\t' FROM x)))"
     # Arrays are handed on as lambda variables, so each is computed once per text.
     found = f"flatten(transform(array({hashes}), h -> flatten(transform(array({pairs}), g -> {kept}))))"
-    lines = docs.select("doc_id", F.split("text", LINE_END).alias("lines")).where("size(lines) > 1")
-    return lines.select("doc_id", F.expr(f"inline({found})"))
+    several = f"filter(array(split(text, r'{LINE_END}')), lines -> size(lines) > 1)"
+    return docs.select("doc_id", F.expr(f"inline(flatten(transform({several}, lines -> {found})))"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
