@@ -99,7 +99,7 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     stays null. An ``n_chars`` column is brought up to date.
     """
     runs = stage(repeated_runs(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_runs")), name="runs")
-    joined = docs.join(runs, "doc_id", "left")
+    joined = docs.join(runs.hint("shuffle_hash"), "doc_id", "left")  # spares sorting whole texts
 
     def long_runs(lines: Column) -> Column:
         return F.filter("_runs", lambda r: F.aggregate(
