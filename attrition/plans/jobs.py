@@ -67,16 +67,8 @@ def _work(spark: SparkSession, source: str) -> str:
     return work_root(spark, source)
 
 
-# Role sets resolved in this process, by role-table files and set name. The
-# role table is small and does not change during a run.
-_ROLES: dict[tuple, object] = {}
-
-
 def _roles(tables: Tables, role_set: str):
-    key = (tuple(sorted(tables.roles.inputFiles())), role_set)
-    if key not in _ROLES:
-        _ROLES[key] = load_roles(tables.roles, role_set, strict=False)
-    return _ROLES[key]
+    return load_roles(tables.roles, role_set, strict=False)
 
 
 def _trainer(spark: SparkSession, source: str, kind: str = "RF", role_set: str = "standard") -> Trainer:
@@ -704,7 +696,7 @@ def early_warning_by_lead_time(
 def restated_kpi_latest(spark: SparkSession, source: str) -> DataFrame:
     """One KPI row per line-month: the latest load, so restatements and repeats count once."""
     kpi = _tables(spark, source).kpi
-    return P.kpi_rows(A.latest_version(kpi, ["mo_key", "acct_srvc_instance_key"], "load_ts"))
+    return A.latest_version(P.kpi_rows(kpi), ["mo_key", "acct_srvc_instance_key"], "load_ts")
 
 
 def feature_drift_report(

@@ -20,7 +20,7 @@ from attrition.config import GEOGRAPHY, IDENTIFIERS, MONTH
 from attrition.functions.columns import validate_months
 from attrition.operators.aggregates import score_summary
 from attrition.operators.scoring import score
-from attrition.plans.cohorts import scoring_cohort
+from attrition.plans.cohorts import month_inputs, scoring_cohort
 from attrition.sources.files import clear_months, done_months, read_month_partitions, set_state, write_month_partitions
 from attrition.sources.tables import Tables
 
@@ -63,18 +63,21 @@ def score_months(
     """Score every month of ``months`` not already done under ``root``; return the months scored.
 
     Pending months are scored in one pass and written as one partition each;
-    a month is marked done only after the write has finished. A month without
+    a month is marked done only after the write has finished, and scored again
+    when its rows or the model have changed since. A month without
     rows is not marked, so it is scored once its data lands, and scores that it
     had before are cleared. The cohort is
     built from ``tables``, or taken from ``cohort`` when one is given (for
     example a scoring extract read back from CSV).
     """
     months = validate_months(months)
-    finished = done_months(spark, root)
-    todo = [m for m in months if not (resume and m in finished)]
+    seen = month_inputs(tables.kpi, tables.snapshot, months) if cohort is None and tables is not None else {}
+    built_from = {m: f"{seen.get(m)} {model.uid}" for m in months}
+    finished = done_months(spark, root, built_from) if resume else set()
+    todo = [m for m in months if m not in finished]
     if not todo:
         return []
-    redo = [m for m in todo if m in finished]
+    redo = [m for m in todo if m in done_months(spark, root)]
     if redo:
         # A month being rescored must not read as complete while its partition is replaced.
         set_state(spark, root, redo, "running")
@@ -90,7 +93,7 @@ def score_months(
     clear_months(scores, root, [m for m in todo if m not in filled], fmt)
     scored = [m for m in todo if m in filled]
     if scored:
-        set_state(spark, root, scored, "done")
+        set_state(spark, root, scored, "done", built_from)
     return scored
 
 

@@ -10,6 +10,7 @@ months marked done and replaces anything a stopped run left half-written.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
@@ -28,8 +29,9 @@ from attrition.operators.models import ModelSpec, fit_model, forest_spec, import
 from attrition.operators.roles import Roles, report_missing
 from attrition.operators.sampling import holdout_split, rebalance
 from attrition.operators.scoring import predict
-from attrition.plans.cohorts import training_cohort
+from attrition.plans.cohorts import month_inputs, training_cohort
 from attrition.sources.files import (
+    clear_months,
     done_months,
     load_model,
     read_parquet_months,
@@ -92,13 +94,15 @@ def split_sets(cohort: DataFrame, roles: Roles, settings: TrainingSettings = Tra
     return usable.unionByName(unusable)
 
 
-def metric_rows(sets: DataFrame, predictions: DataFrame | None) -> DataFrame:
+def metric_rows(sets: DataFrame, predictions: DataFrame | None, month: str) -> DataFrame:
     """Metric rows (metric, class, value, MO_KEY): row counts, accuracy and per-class scores.
 
     ``sets`` is one month's flagged training set; ``predictions`` holds its
     holdout rows with a ``prediction`` column (or None when no model was fit).
+    A month without rows has counts of zero.
     """
-    counts = sets.groupBy(MONTH).agg(
+    counts = sets.agg(
+        F.lit(month).alias(MONTH),
         F.count_if(F.col(USABLE) & ~F.col(IS_TEST)).cast("double").alias("train_rows"),
         F.count_if(F.col(USABLE) & F.col(IS_TEST)).cast("double").alias("test_rows"),
         F.count_if(~F.col(USABLE)).cast("double").alias("skipped_rows"),
@@ -160,19 +164,37 @@ class TrainingSets:
         self.root = root.rstrip("/")
         self.settings = settings
         self.cohort = cohort
-
-    def ensure(self, months: Sequence[str]) -> DataFrame:
-        """Build the sets of months not yet built; return the sets of ``months``."""
+        self._built_from: dict[str, str] = {}
+
+    def built_from(self, months: Sequence[str]) -> dict[str, str]:
+        """The state of the inputs of ``months`` as this object first saw it: their rows and the roles."""
+        new = [m for m in months if m not in self._built_from]
+        if new and self.cohort is not None:
+            rows = self.cohort.where(F.col(MONTH).isin(new)).groupBy(MONTH).agg(
+                F.count(F.lit(1)), F.sum(F.xxhash64(*self.cohort.columns).cast("decimal(38,0)"))).collect()
+            seen = {r[0]: f"{r[1]}/{r[2]}" for r in rows}
+        elif new:
+            seen = month_inputs(self.tables.kpi, self.tables.snapshot, new)
+        roles = hashlib.sha1(repr(self.roles).encode()).hexdigest()
+        self._built_from |= {m: f"{seen.get(m)} {roles}" for m in new}
+        return {m: self._built_from[m] for m in months}
+
+    def ensure(self, months: Sequence[str], rebuild: bool = False) -> DataFrame:
+        """Build the sets of months not yet built from the present inputs (all with ``rebuild``); return those of ``months``."""
         months = validate_months(months)
-        missing = [m for m in months if m not in done_months(self.spark, self.root)]
+        built_from = self.built_from(months)
+        done = set() if rebuild else done_months(self.spark, self.root, built_from)
+        missing = [m for m in months if m not in done]
         if missing:
             if self.cohort is not None:
                 given = stage(self.cohort.where(F.col(MONTH).isin(missing)))
                 sets = split_sets(given, self.roles, self.settings)
             else:
                 sets = training_sets(self.tables, missing, self.roles, self.settings)
+            set_state(self.spark, self.root, missing, "running")
+            clear_months(sets, self.root, missing, "parquet")
             write_month_partitions(sets, self.root, "parquet", MONTH)
-            set_state(self.spark, self.root, missing, "done")
+            set_state(self.spark, self.root, missing, "done", built_from)
         return read_parquet_months(self.spark, self.root).where(F.col(MONTH).isin(months))
 
 
@@ -209,25 +231,26 @@ class Trainer:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def done(self) -> set[str]:
-        return done_months(self.spark, self.root)
+    def done(self, months: Sequence[str] | None = None) -> set[str]:
+        """Those of ``months`` that are trained on the present inputs; without ``months``, all that were ever trained."""
+        return done_months(self.spark, self.root, self.sets.built_from(months) if months else None)
 
     def train(self, months: Sequence[str], resume: bool = True) -> list[str]:
         """Train every month not already done (all of them with ``resume=False``); return those trained."""
         months = validate_months(months)
-        finished = self.done()
-        todo = [m for m in months if not (resume and m in finished)]
+        finished = self.done(months) if resume else set()
+        todo = [m for m in months if m not in finished]
         if not todo:
             return []
-        redo = [m for m in todo if m in finished]
+        redo = [m for m in todo if m in done_months(self.spark, self.root)]
         if redo:
             # A month being redone must not read as complete while its outputs are replaced.
             set_state(self.spark, self.root, redo, "running")
-        sets = self.sets.ensure(todo)
+        sets = self.sets.ensure(todo, rebuild=not resume)
 
         def one(m: str) -> str:
             self._train_month(sets.where(F.col(MONTH) == m), m)
-            set_state(self.spark, self.root, m, "done")
+            set_state(self.spark, self.root, m, "done", self.sets.built_from([m]))
             return m
 
         # Months are independent: their fits run as concurrent Spark jobs, which
@@ -266,7 +289,7 @@ class Trainer:
         classes = {c for c in (0, 1) if summary[f"n0{c}"] > 0}
         if len(classes) < 2:
             log.warning("month %s: training rows hold classes %s; no model is fitted", month, sorted(classes))
-            write_month_partitions(metric_rows(sets, None), self._path("metrics"), "parquet", tiny=True)
+            write_month_partitions(metric_rows(sets, None, month), self._path("metrics"), "parquet", tiny=True)
             return
         if self.settings.rebalance:
             prep = fit_preparation(train, numeric, categorical)
@@ -282,7 +305,7 @@ class Trainer:
         save_model(model, self._path("models"), month)
         preds = predict(model, test.drop(USABLE, IS_TEST))
         outputs = [
-            (metric_rows(sets, preds), "metrics"),
+            (metric_rows(sets, preds, month), "metrics"),
             (prep.card(self.spark).withColumn(MONTH, F.lit(month)), "preparation"),
         ]
         if self.spec.kind in ("RF", "DT", "GBT"):
@@ -306,9 +329,8 @@ class Trainer:
         return df.where(F.col(MONTH).isin(list(months))).select(MONTH, "feature", "importance", "spread", "rank")
 
     def model(self, month: str) -> PipelineModel:
-        """The model of ``month``, training it first if it is not done yet."""
-        if month not in self.done():
-            self.train([month])
+        """The model of ``month``, trained first unless that is done on the present inputs."""
+        self.train([month])
         try:
             return load_model(self._path("models"), month)
         except FileNotFoundError as e:
@@ -318,9 +340,9 @@ class Trainer:
 
     def saved_model(self, month: str) -> PipelineModel:
         """The model of ``month`` as saved; an error if there is none."""
-        if month not in self.done():
+        if month not in done_months(self.spark, self.root):
             raise FileNotFoundError(f"month {month} has no saved model: train it first")
-        return self.model(month)
+        return load_model(self._path("models"), month)
 
     def holdout(self, month: str) -> DataFrame:
         """The staged holdout rows of ``month`` (cohort columns)."""

@@ -8,7 +8,7 @@ backfill that stops half-way knows which months to redo.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -161,53 +161,64 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-# Pipelines loaded or saved by this process, by path. A save through
-# save_model replaces the entry, so a process always sees its own latest model.
-_MODELS: dict[str, PipelineModel] = {}
+_STATE = f"state string, built_from string, {MONTH} string"
+
+# Pipelines loaded by this process, by path, with the time they were saved: a
+# model that any process saves anew is loaded anew.
+_MODELS: dict[str, tuple[int, PipelineModel]] = {}
+
+
+def _saved_at(path: str) -> int:
+    """When the model at ``path`` was saved; raises ``FileNotFoundError`` if there is none."""
+    spark = SparkSession.getActiveSession()
+    metadata = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
+    files = metadata.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(metadata):
+        raise FileNotFoundError(f"no model saved at {path}")
+    return files.getFileStatus(metadata).getModificationTime()
 
 
 def save_model(model: PipelineModel, root: str, month: str) -> str:
     """Save a fitted pipeline under ``root/<month>``, replacing an earlier one."""
     path = f"{root}/{month}"
     model.write().overwrite().save(path)
-    _MODELS[path] = model
     return path
 
 
 def load_model(root: str, month: str) -> PipelineModel:
     """Load the pipeline saved for ``month``; raises ``FileNotFoundError`` if there is none."""
     path = f"{root}/{month}"
-    if path in _MODELS:
-        return _MODELS[path]
-    try:
-        model = PipelineModel.load(path)
-    except Exception as e:  # MLlib raises a JVM error for a missing path
-        raise FileNotFoundError(f"no model saved at {path}") from e
-    _MODELS[path] = model
-    return model
+    saved = _saved_at(path)
+    if path not in _MODELS or _MODELS[path][0] != saved:
+        _MODELS[path] = saved, PipelineModel.load(path)
+    return _MODELS[path][1]
 
 
-def set_state(spark: SparkSession, root: str, months: str | Sequence[str], state: str) -> None:
+def set_state(
+    spark: SparkSession, root: str, months: str | Sequence[str], state: str, built_from: Mapping[str, str] | None = None
+) -> None:
     """Record the state of one or more months (``running`` before outputs are written, ``done`` after).
 
     One row per month in ``root/_state/MO_KEY=<month>``, replaced on every
     call (one small write for all the months given), so a month that stopped
-    half-way reads as ``running`` and is redone.
+    half-way reads as ``running`` and is redone. ``built_from`` describes each
+    month's inputs, so that a later run can tell whether they have changed.
     """
     months = [months] if isinstance(months, str) else list(months)
-    spark.createDataFrame([(state, m) for m in months], f"state string, {MONTH} string").coalesce(1).write.mode(
+    rows = [(state, (built_from or {}).get(m), m) for m in months]
+    spark.createDataFrame(rows, _STATE).coalesce(1).write.mode(
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(f"{root}/_state")
 
 
-def done_months(spark: SparkSession, root: str) -> set[str]:
-    """Months whose outputs under ``root`` are complete (empty if none is)."""
+def done_months(spark: SparkSession, root: str, built_from: Mapping[str, str] | None = None) -> set[str]:
+    """Months whose outputs under ``root`` are complete; with ``built_from``, only those built from just these inputs."""
     try:
-        df = spark.read.schema(f"state string, {MONTH} string").parquet(f"{root}/_state")
-        rows = df.where(F.col("state") == "done").select(MONTH).distinct().collect()
+        df = spark.read.schema(_STATE).parquet(f"{root}/_state")
+        rows = df.where(F.col("state") == "done").select(MONTH, "built_from").distinct().collect()
     except AnalysisException:
         return set()
-    return {r[0] for r in rows}
+    return {r[0] for r in rows if built_from is None or built_from.get(r[0]) == r[1]}
 
 
 def read_parquet_months(spark: SparkSession, root: str) -> DataFrame:
