@@ -2,6 +2,8 @@
 
     python -m attrition <job> <source folder> [--month M] [--months M1,M2] [--model-month P] [--show N] [--out PATH]
 
+``--help`` lists all options; one that the job does not take is an error.
+
 ``<job>`` is any function of :mod:`attrition.plans.jobs`; ``--list`` prints
 them. The result is shown (``--show``) or written as Parquet (``--out``).
 The Spark session comes from the environment (``spark-submit`` settings or a
@@ -33,6 +35,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--month")
     parser.add_argument("--months", help="comma-separated yyyyMM months")
     parser.add_argument("--model-month")
+    parser.add_argument("--feature-month")
+    parser.add_argument("--label-month")
+    parser.add_argument("--day", help="snapshot day, yyyyMMdd")
+    parser.add_argument("--role-set")
+    parser.add_argument("--format", choices=["csv", "parquet"], help="format of score tables")
+    parser.add_argument("--skip-empty", action="store_true", help="leave a month's extract as it was if the new one is empty")
     parser.add_argument("--show", type=int, default=20, help="rows to show (0 for none)")
     parser.add_argument("--out", help="write the result as Parquet to this new folder (an existing one is refused)")
     args = parser.parse_args(argv)
@@ -45,13 +53,15 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing source folder; see --list")
     fn = found[args.job]
     params = inspect.signature(fn).parameters
-    kwargs = {}
-    if args.month and "month" in params:
-        kwargs["month"] = args.month
-    if args.months and "months" in params:
-        kwargs["months"] = [m.strip() for m in args.months.split(",") if m.strip()]
-    if args.model_month and "model_month" in params:
-        kwargs["model_month"] = args.model_month
+    months = args.months and [m.strip() for m in args.months.split(",") if m.strip()]
+    given = {
+        "month": args.month, "months": months, "model_month": args.model_month, "feature_month": args.feature_month,
+        "label_month": args.label_month, "day": args.day, "role_set": args.role_set, "fmt": args.format,
+        "skip_empty": args.skip_empty or None,
+    }
+    kwargs = {name: value for name, value in given.items() if value is not None}
+    if unknown := sorted(set(kwargs) - set(params)):
+        parser.error(f"job {args.job!r} does not take {', '.join(unknown)}; it takes {', '.join(list(params)[2:]) or 'no options'}")
 
     from pyspark.sql import SparkSession
 

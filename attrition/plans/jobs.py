@@ -67,13 +67,13 @@ def _work(spark: SparkSession, source: str) -> str:
     return work_root(spark, source)
 
 
-def _roles(tables: Tables, role_set: str):
-    return load_roles(tables.roles, role_set, strict=False)
+def _roles(tables: Tables, role_set: str, strict: bool = False):
+    return load_roles(tables.roles, role_set, strict)
 
 
 def _trainer(spark: SparkSession, source: str, kind: str = "RF", role_set: str = "standard") -> Trainer:
     tables = _tables(spark, source)
-    roles = _roles(tables, role_set)
+    roles = _roles(tables, role_set, strict=True)  # a model must not rest on a faulty role table
     settings = TrainingSettings()
     work = _work(spark, source)
     return Trainer(

@@ -261,3 +261,10 @@ def test_many_levels_are_learned(spark):
     from attrition.operators.features import learn_levels
 
     assert len(learn_levels(spark.range(1500).selectExpr("cast(id as string) as c"), ["c"])["c"]) == 1500
+
+
+def test_command_line_refuses_options_that_a_job_does_not_take(sf001):
+    from attrition.__main__ import main
+
+    with pytest.raises(SystemExit):
+        main(["backtest_cohort_extract", sf001, "--month", "202209"])
