@@ -1,119 +1,101 @@
 """Deleting passages that already occurred earlier in the corpus.
 
-Texts are cut into lines: at line breaks and, because passages are also pasted
-into the middle of a paragraph, after punctuation. Pairs of neighbouring lines are
-hashed and thinned out by winnowing: of every few pairs in a row the smallest hash
-is kept, so any two equal runs of lines keep at least one pair in common. Where a
-kept pair occurred before, the match is extended line by line in both directions.
-Runs of enough words that occurred before are deleted; the first occurrence stays.
+Texts are compared in stretches of a fixed number of words, each named by its hash.
+A stretch begins or ends where a sentence, a line or the text does, so equal
+passages are compared at the same places wherever they stand. For every stretch the
+first place in the corpus is looked up, and all later ones are deleted. As each
+stretch is matched on its own, a passage is found whatever surrounds it, and nothing
+shorter than a stretch is ever deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm.mixing import WORD
 from attrition.sources.work import stage
 
-#: A line ends after a line break, or after punctuation and white space.
-LINE_END = r"(?<=\s)(?=\S)(?<=[.,;:!?]\s|\n)"
-#: Pairs of lines of which one is kept; a match is extended by as many lines each way.
-WINDOW = 3
+#: Between two words; white space stays with the word before it.
+WORD_START = r"(?<=\s)(?=\S)"
+_WHITE = " \t\n\v\f\r"
 MIN_WORDS = 30
-#: Bits per line of the hashes by which matches are extended.
-_BITS = 63 // WINDOW
+#: More words than any text has.
+_ALL = 1 << 30
 
 
-def _is_fingerprint() -> str:
-    """SQL for: pair ``i`` of the hashes ``g`` is the smallest (the last one of equals) of a whole window around it."""
-    windows = []
-    for before in range(WINDOW):
-        after = WINDOW - 1 - before
-        tests = [f"i >= {before}", f"i + {after} < size(g)"]
-        tests += [f"get(g, i) <= get(g, i - {k})" for k in range(1, before + 1)] + [f"get(g, i) < get(g, i + {k})" for k in range(1, after + 1)]
-        windows.append("(" + " and ".join(tests) + ")")
-    short = f"(size(g) < {WINDOW} and i = array_position(g, array_min(g)) - 1)"
-    return " or ".join([*windows, short])
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _beside(step: int) -> str:
-    """SQL for: short hashes of the lines before (-1) or after (1) pair ``i``, nearest first, in one number; 0 for none."""
-    parts = []
-    for k in range(WINDOW):
-        at = f"i - {k + 1}" if step < 0 else f"i + {k + 2}"
-        parts.append(f"if({at} >= 0 and {at} < size(h), shiftleft((get(h, {at}) & {(1 << _BITS) - 2}L) | 1L, {k * _BITS}), 0L)")
-    return " | ".join(parts)
+def _ends_sentence(word: Column) -> Column:
+    ends = F.contains(word, F.lit("\n"))
+    for mark in ".!?":
+        ends |= F.contains(word, F.lit(f"{mark} "))
+    return ends
 
 
-def _equal_lines(mine: str, theirs: str) -> Column:
-    """How many lines in a row are equal, from the numbers that :func:`_beside` gives."""
-    count = F.lit(0)
-    for k in reversed(range(WINDOW)):
-        a, b = (F.shiftright(F.col(c), k * _BITS).bitwiseAND(F.lit((1 << _BITS) - 1)) for c in (mine, theirs))
-        count = F.when((a == b) & (a != 0), count + 1).otherwise(0)
-    return count
+def _cuts(words: Column) -> Column:
+    """Numbers of the words before which a sentence, a line or the text begins, and the number of words."""
+    inside = F.array_compact(F.transform(words, lambda word, i: F.when(_ends_sentence(word), i + 1)))
+    return F.array_distinct(F.concat(F.array(F.lit(0)), inside, F.array(F.size(words))))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once per row, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def stretches(docs: DataFrame, n_words: int = MIN_WORDS) -> DataFrame:
+    """Stretches of ``n_words`` words that begin or end at a cut: ``stretch`` (hash), ``doc_id`` and ``start`` (number of the first word)."""
+    def hashed(words: Column) -> Column:
+        return F.transform(words, lambda word: F.xxhash64(F.trim(word, F.lit(_WHITE))))
 
+    def starts(cuts: Column, size: Column) -> Column:
+        both = F.concat(cuts, F.transform(cuts, lambda cut: cut - n_words))
+        return F.array_distinct(F.filter(both, lambda start: (start >= 0) & (start + n_words <= size)))
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """Kept pairs of lines: ``pair`` (hash), ``doc_id``, ``line`` (number of the first), ``before`` and ``after``."""
-    kept = f"""
-        transform(filter(sequence(0, size(g) - 1), i -> {_is_fingerprint()}),
-                  i -> struct(get(g, i) as pair, i as line, {_beside(-1)} as before, {_beside(1)} as after))"""
-    pairs = "transform(sequence(0, size(h) - 2), i -> xxhash64(get(h, i), get(h, i + 1)))"
-    hashes = r"transform(lines, x -> xxhash64(trim(BOTH ' \n\r\t' FROM x)))"
-    # Arrays are handed on as lambda variables, so each is computed once per text.
-    found = f"flatten(transform(array({hashes}), h -> flatten(transform(array({pairs}), g -> {kept}))))"
-    several = f"filter(array(split(text, r'{LINE_END}')), lines -> size(lines) > 1)"
-    return docs.select("doc_id", F.expr(f"inline(flatten(transform({several}, lines -> {found})))"))
-
-
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs of lines that occurred before: ``doc_id`` and the numbers ``first`` and ``last`` of its lines."""
-    prints = fingerprints(docs)
-    origin = prints.groupBy("pair").agg(
-        F.min(F.struct("doc_id", "line", "before", "after")).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = prints.join(origin, "pair").where("struct(doc_id, line) > struct(origin.doc_id, origin.line)")
-    spans = later.select(
-        "doc_id", (F.col("line") - _equal_lines("before", "origin.before")).alias("first"),
-        (F.col("line") + 1 + _equal_lines("after", "origin.after")).alias("last"))
-    in_doc = Window.partitionBy("doc_id").orderBy("first", "last")
-    reached = F.max("last").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
-    starts = spans.withColumn("new", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
-    return starts.withColumn("run", F.sum("new").over(in_doc)).groupBy("doc_id", "run").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+    def found(words: Column) -> Column:
+        return _once(hashed(words), lambda hashes: F.transform(starts(_cuts(words), F.size(words)), lambda start: F.struct(
+            F.xxhash64(F.slice(hashes, start + 1, F.lit(n_words))).alias("stretch"), start.alias("start"))))
+
+    long_enough = F.filter(F.array(F.split("text", WORD_START)), lambda words: F.size(words) >= n_words)
+    return docs.select("doc_id", F.inline(F.flatten(F.transform(long_enough, found))))
+
+
+def repeated_stretches(docs: DataFrame, n_words: int = MIN_WORDS) -> DataFrame:
+    """Stretches that occurred before, without overlap: ``doc_id`` and ``start``."""
+    every = stretches(docs, n_words)
+    origin = every.groupBy("stretch").agg(F.min(F.struct("doc_id", "start")).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = (F.col("doc_id") != F.col("origin.doc_id")) | (F.col("start") >= F.col("origin.start") + n_words)
+    return every.join(origin, "stretch").where(later).select("doc_id", "start")
+
+
+def _kept(starts: Column, n_words: int) -> Column:
+    """What lies between the stretches that begin at ``starts`` (ascending): numbers of the first word and of the one after the last."""
+    begins = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(starts, i - 1) + n_words))
+    ends = F.filter(starts, lambda start, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > start + n_words))
+    return F.arrays_zip(
+        F.concat(F.array(F.lit(0)), F.transform(ends, lambda start: start + n_words)).alias("first"),
+        F.concat(begins, F.array(F.lit(_ALL))).alias("end"))
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with every later repeat of ``min_words`` words or more cut out of ``text``; all rows and columns stay.
+    """``docs`` with later repeats of ``min_words`` words or more cut out of ``text``; all rows and columns stay.
 
     ``doc_id`` must be unique; "earlier" means a smaller ``doc_id``, or further up
-    in the same text. A text that repeats as a whole becomes empty; a null text
-    stays null. An ``n_chars`` column is brought up to date.
+    in the same text. Words are compared, not the white space between them. A text
+    of ``min_words`` words or more that repeats as a whole becomes empty; a null
+    text stays null. An ``n_chars`` column is brought up to date.
     """
-    runs = stage(repeated_runs(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_runs")), name="runs")
-    joined = docs.join(runs.hint("shuffle_hash"), "doc_id", "left")  # spares sorting whole texts
-
-    def long_runs(lines: Column) -> Column:
-        return F.filter("_runs", lambda r: F.aggregate(
-            F.slice(lines, r["first"] + 1, r["last"] - r["first"] + 1), F.lit(0),
-            lambda n, line: n + F.regexp_count(line, F.lit(WORD))) >= min_words)
+    starts = repeated_stretches(docs, min_words).groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    kept = stage(starts.select("doc_id", _kept(F.col("starts"), min_words).alias("_kept")), name="kept")
+    joined = docs.join(kept.hint("shuffle_hash"), "doc_id", "left")  # spares sorting whole texts
 
-    def rest(lines: Column) -> Column:
-        return _once(long_runs(lines), lambda runs: F.array_join(
-            F.filter(lines, lambda line, i: ~F.exists(runs, lambda r: i.between(r["first"], r["last"]))), ""))
+    def rest(words: Column) -> Column:
+        return F.array_join(F.flatten(F.transform("_kept", lambda k: F.slice(words, k["first"] + 1, k["end"] - k["first"]))), "")
 
-    text = F.when(F.col("_runs").isNotNull(), _once(F.split("text", LINE_END), rest)).otherwise(F.col("text"))
+    text = F.when(F.col("_kept").isNotNull(), _once(F.split("text", WORD_START), rest)).otherwise(F.col("text"))
     cleaned = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_runs").isNotNull(), F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_kept").isNotNull(), F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)
 
 
