@@ -1,8 +1,9 @@
 """Deleting passages that already occurred earlier in the corpus.
 
 Texts are compared in stretches of a fixed number of words, each named by its hash.
-A stretch begins or ends where a sentence, a line or the text does, so equal
-passages are compared at the same places wherever they stand. For every stretch the
+A stretch begins or ends where a sentence, a line or the text does, and in long
+sentences at words that their hashes decide, so equal passages are compared at the
+same places wherever they stand. For every stretch the
 first place in the corpus is looked up, and all later ones are deleted. As each
 stretch is matched on its own, a passage is found whatever surrounds it, and nothing
 shorter than a stretch is ever deleted.
@@ -21,6 +22,8 @@ from attrition.sources.work import stage
 WORD_START = r"(?<=\s)(?=\S)"
 _WHITE = " \t\n\v\f\r"
 MIN_WORDS = 30
+#: In a sentence, one of so many words in a row is a cut: the one with the smallest hash.
+WINDOW = 20
 #: More words than any text has.
 _ALL = 1 << 30
 
@@ -37,10 +40,23 @@ def _ends_sentence(word: Column) -> Column:
     return ends
 
 
-def _cuts(words: Column) -> Column:
-    """Numbers of the words before which a sentence, a line or the text begins, and the number of words."""
+def _cuts(words: Column, hashes: Column) -> Column:
+    """Numbers of the words before which a text may be cut, and the number of words.
+
+    Each depends on less than ``WINDOW`` words on either side, and two of them are
+    ``WINDOW`` words apart at most.
+    """
     inside = F.array_compact(F.transform(words, lambda word, i: F.when(_ends_sentence(word), i + 1)))
-    return F.array_distinct(F.concat(F.array(F.lit(0)), inside, F.array(F.size(words))))
+    natural = F.array_distinct(F.concat(F.array(F.lit(0)), inside, F.array(F.size(words))))
+
+    def smallest(first: Column) -> Column:
+        return _once(F.slice(hashes, first + 1, F.lit(WINDOW)), lambda window: first + F.array_position(window, F.array_min(window)).cast("int") - 1)
+
+    def in_long_sentence(cuts: Column) -> Column:
+        return F.flatten(F.transform(cuts, lambda cut, i: F.when(
+            F.get(cuts, i + 1) > cut + WINDOW, F.transform(F.sequence(cut + 1, F.get(cuts, i + 1) - WINDOW), smallest)).otherwise(F.array().cast("array<int>"))))
+
+    return _once(natural, lambda cuts: F.array_distinct(F.concat(cuts, in_long_sentence(cuts))))
 
 
 def stretches(docs: DataFrame, n_words: int = MIN_WORDS) -> DataFrame:
@@ -53,7 +69,7 @@ def stretches(docs: DataFrame, n_words: int = MIN_WORDS) -> DataFrame:
         return F.array_distinct(F.filter(both, lambda start: (start >= 0) & (start + n_words <= size)))
 
     def found(words: Column) -> Column:
-        return _once(hashed(words), lambda hashes: F.transform(starts(_cuts(words), F.size(words)), lambda start: F.struct(
+        return _once(hashed(words), lambda hashes: F.transform(starts(_cuts(words, hashes), F.size(words)), lambda start: F.struct(
             F.xxhash64(F.slice(hashes, start + 1, F.lit(n_words))).alias("stretch"), start.alias("start"))))
 
     long_enough = F.filter(F.array(F.split("text", WORD_START)), lambda words: F.size(words) >= n_words)
@@ -80,6 +96,9 @@ def _kept(starts: Column, n_words: int) -> Column:
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later repeats of ``min_words`` words or more cut out of ``text``; all rows and columns stay.
 
+    Every repeat of ``min_words + WINDOW`` words is found; a few words may stay at an
+    end of it that lies within a sentence. A shorter one is found if it holds
+    ``min_words`` words from a cut on, or up to one.
     ``doc_id`` must be unique; "earlier" means a smaller ``doc_id``, or further up
     in the same text. Words are compared, not the white space between them. A text
     of ``min_words`` words or more that repeats as a whole becomes empty; a null
