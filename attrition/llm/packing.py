@@ -127,11 +127,14 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, most: int = SEQUENCE_TOKENS, vocabulary: str | None = None) -> DataFrame:
-    """Places and checksums of all pieces of ``docs``, one row per piece, without their ids."""
-    pieces = document_pieces(docs, most, vocabulary)
-    return pack(stage(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), name="pieces"), most)
+    """All pieces of ``docs`` with their token ids and places, one row per piece.
+
+    The ``ids`` of a sequence's pieces, joined in order of ``offset``, are the sequence.
+    """
+    return pack(stage(document_pieces(docs, most, vocabulary), name="pieces"), most)
 
 
 def packed_documents(spark: SparkSession, source: str) -> DataFrame:
-    """Pack the whole table ``documents``."""
-    return pack_documents(spark.read.parquet(f"{source}/documents.parquet"))
+    """Pack the whole table ``documents``: places of all pieces, with a checksum in place of their ids."""
+    pieces = document_pieces(spark.read.parquet(f"{source}/documents.parquet"))
+    return pack(stage(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), name="pieces"))

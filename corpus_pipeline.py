@@ -42,7 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """The token ids of each piece of each document, and where they lie in the training sequences."""
     return pack_documents(docs)
 
 
