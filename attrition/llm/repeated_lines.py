@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.sources.work import stage
@@ -65,7 +65,7 @@ def stretches(docs: DataFrame, n_words: int = MIN_WORDS) -> DataFrame:
         return F.transform(words, lambda word: F.xxhash64(F.trim(word, F.lit(_WHITE))))
 
     def starts(cuts: Column, size: Column) -> Column:
-        both = F.concat(cuts, F.transform(cuts, lambda cut: cut - n_words))
+        both = _once(cuts, lambda cuts: F.concat(cuts, F.transform(cuts, lambda cut: cut - n_words)))
         return F.array_distinct(F.filter(both, lambda start: (start >= 0) & (start + n_words <= size)))
 
     def found(words: Column) -> Column:
@@ -78,10 +78,10 @@ def stretches(docs: DataFrame, n_words: int = MIN_WORDS) -> DataFrame:
 
 def repeated_stretches(docs: DataFrame, n_words: int = MIN_WORDS) -> DataFrame:
     """Stretches that occurred before, without overlap: ``doc_id`` and ``start``."""
-    every = stretches(docs, n_words)
-    origin = every.groupBy("stretch").agg(F.min(F.struct("doc_id", "start")).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = (F.col("doc_id") != F.col("origin.doc_id")) | (F.col("start") >= F.col("origin.start") + n_words)
-    return every.join(origin, "stretch").where(later).select("doc_id", "start")
+    # A running window moves each stretch once; a join with the first places would need the texts cut up twice.
+    places = Window.partitionBy("stretch").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = stretches(docs, n_words).select("*", F.first("doc_id").over(places).alias("first_id"), F.first("start").over(places).alias("first_start"))
+    return every.where((F.col("doc_id") != F.col("first_id")) | (F.col("start") >= F.col("first_start") + n_words)).select("doc_id", "start")
 
 
 def _kept(starts: Column, n_words: int) -> Column:
