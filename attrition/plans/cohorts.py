@@ -206,7 +206,7 @@ def month_inputs(kpi: DataFrame, snapshot: DataFrame, months: Sequence[str]) ->
     """What a cohort of each month is built from, in short: it changes when rows of the month or its month end do."""
     days = {month_end_day(m): m for m in months}
     loads = kpi.where(F.col("mo_key").isin(list(months))).groupBy("mo_key").agg(
-        F.concat_ws("/", F.count(F.lit(1)), F.unix_micros(F.max("load_ts"))).alias("seen"))
+        F.concat_ws("/", F.count(F.lit(1)), F.sum(F.xxhash64(*kpi.columns).cast("decimal(38,0)"))).alias("seen"))
     ends = snapshot.where(F.col("day_key").isin(list(days))).groupBy("day_key").agg(
         F.concat_ws("/", F.count(F.lit(1)), F.sum(F.xxhash64(*snapshot.columns).cast("decimal(38,0)"))).alias("seen"))
     found = {r[0]: r[1] for r in loads.unionByName(ends.withColumnRenamed("day_key", "mo_key")).collect()}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from attrition.operators.models import DEFAULT_SPECS
 from attrition.operators.roles import load_roles
+from attrition.plans.cohorts import month_inputs
 from attrition.plans.scoring import read_scores, score_months
 from attrition.plans.training import Trainer
 from attrition.sources.tables import Tables, load_tables
@@ -42,6 +43,13 @@ def test_changed_rows_are_trained_and_scored_again(spark, sf001, scratch):
     assert read_scores(spark, scores).count() == 2 * n
 
 
+def test_rows_corrected_in_place_change_the_inputs_of_their_month(spark, sf001):
+    t = load_tables(spark, sf001)
+    corrected = t.kpi.withColumn("churn_ind", F.when(F.col("mo_key") == MONTH, 1 - F.col("churn_ind")).otherwise(F.col("churn_ind")))
+    before, after = (month_inputs(kpi, t.snapshot, [MONTH, "202211"]) for kpi in (t.kpi, corrected))
+    assert before[MONTH] != after[MONTH] and before["202211"] == after["202211"]
+
+
 def test_month_without_churners_has_counts_of_zero_and_no_model(spark, sf001, scratch):
     t = load_tables(spark, sf001)
     calm = Tables(t.kpi.where("churn_ind = 0"), t.snapshot, t.roles)
