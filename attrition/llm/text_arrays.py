@@ -28,6 +28,14 @@ _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones((2, 1), dtype=np.uint64)
 
 
+def bytes_between(*spans: tuple[int, int]) -> np.ndarray:
+    """Flags of the bytes in some ranges (both ends included), for ``read_texts``."""
+    flags = np.zeros(256, dtype=bool)
+    for first, last in spans:
+        flags[first: last + 1] = True
+    return flags
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one (the finaliser of the splitmix generator)."""
     x = x.astype(np.uint64)
@@ -92,10 +100,11 @@ class Texts:
         return start, end, np.searchsorted(self.offsets, start, side="right") - 1
 
 
-def read_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, Texts]]:
-    """Cut a string column into chunks of about ``CHUNK_BYTES``; yield each chunk's first row number and texts.
+def read_texts(column: pa.Array | pa.ChunkedArray, between: np.ndarray = _WHITE, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, Texts]]:
+    """Cut a string column into chunks of about ``chunk_bytes``; yield each chunk's first row number and texts.
 
-    A text is never cut: one that is longer than a chunk forms its own.
+    A text is never cut: one that is longer than a chunk forms its own. ``between``
+    flags the bytes that separate words; white space does unless told otherwise.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -106,14 +115,14 @@ def read_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, Texts]
     whole = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + chunk_bytes, side="right")) - 1)
         last = min(last, len(column))
-        yield first, _texts(whole[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first])
+        yield first, _texts(whole[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first], between)
         first = last
 
 
-def _texts(data: np.ndarray, offsets: np.ndarray) -> Texts:
-    is_word = ~_WHITE[data]
+def _texts(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> Texts:
+    is_word = ~between[data]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
     opens, closes = is_word.copy(), is_word.copy()
     opens[1:] &= ~is_word[:-1]
