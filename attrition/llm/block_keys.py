@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 #: Blocks per bucket: a bucket receives about as many keys as so many blocks have.
 BLOCKS_PER_BUCKET = 4
 MESSAGE = "block long, bucket long, keys binary, counts binary"
+ANSWER = "block long, bucket long, answers binary"
+
+
+def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket of each key; ascending keys have ascending buckets."""
+    return (keys // np.uint64(((1 << 64) - 1) // n_buckets + (n_buckets > 1))).clip(max=n_buckets - 1).astype(np.int64)
 
 
 def to_buckets(block: int, keys: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """Messages of one block: ``keys`` (unsigned 64-bit, ascending, distinct) with a count each."""
-    width = np.uint64((1 << 64) // n_buckets + 1)
-    bucket = (keys // width).astype(np.int64)
+    bucket = bucket_of(keys, n_buckets)
     begins = np.flatnonzero(np.diff(bucket, prepend=-1))
     ends = np.append(begins[1:], len(keys))
     counts = counts.astype("<i8")
@@ -53,7 +58,11 @@ def answered(blocks: DataFrame, ask: Callable[[Iterator[pa.RecordBatch]], Iterat
         ends = np.cumsum([len(x) for x in messages["keys"].to_pylist()]).tolist()
         return pa.table([messages["block"], messages["bucket"], pa.array([raw[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.binary())], names=["block", "bucket", "answers"])
 
-    answers = blocks.mapInArrow(ask, MESSAGE).groupBy("bucket").applyInArrow(settled, "block long, bucket long, answers binary")
+    return with_answers(blocks, blocks.mapInArrow(ask, MESSAGE).groupBy("bucket").applyInArrow(settled, ANSWER))
+
+
+def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Bring the ``answers`` of all buckets back to the blocks that asked."""
     answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "answers"))).alias("answers"))
     return blocks.join(answers.select("block", F.col("answers.answers").alias("answers")), "block", "left")
 
