@@ -26,6 +26,8 @@ from attrition.sources.work import stage
 
 WINDOW = 13
 LEAD = 5
+#: Windows of one stretch; only texts that repeat themselves have more in a row with one lead.
+MOST_WINDOWS = WINDOW - LEAD + 1
 #: Text of a block of documents; a longer document has one of its own.
 BLOCK_BYTES = 8 << 20
 #: Around a lead with more different stretches than this, every window finds its shard by itself.
@@ -51,7 +53,7 @@ def in_blocks(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Stretches:
-    """Runs of windows with the same lead: first window, number of windows, key of the lead and of the words."""
+    """Runs of windows with the same lead: first window, number of windows, keys of the lead and of the words."""
 
     first: np.ndarray
     windows: np.ndarray
@@ -61,23 +63,26 @@ class Stretches:
     @classmethod
     def of(cls, texts: Texts) -> tuple[Stretches, np.ndarray]:
         """All stretches of some texts, and the hash of the window that begins at each word."""
-        hashes = texts.span_hashes(texts.start, texts.end)
-        grams, at = shingles(hashes, texts.text, LEAD)
-        led_by = np.zeros(len(hashes), np.uint64)
-        led_by[at] = grams
-        window, at = shingles(hashes, texts.text, WINDOW)
-        window_hash = np.zeros(len(hashes), np.uint64)
-        window_hash[at] = window
-        least, lead = led_by[at], at.copy()
-        for k in range(1, WINDOW - LEAD + 1):
-            other = led_by[at + k]
-            lead = np.where(other < least, at + k, lead)
-            np.minimum(least, other, out=least)
+        grams, at = shingles(texts.span_hashes(texts.start, texts.end), texts.text, LEAD)
+        by_word = np.zeros(len(texts.text), np.uint64)
+        by_word[at] = grams
+        window_hash = np.zeros_like(by_word)
+        n = max(0, len(by_word) - WINDOW + 1)
+        for k, factor in ((0, 1), (4, 3), (WINDOW - LEAD, 5)):    # these n-grams hold all words of a window
+            window_hash[:n] += np.uint64(factor) * by_word[k: k + n]
+        least, width = by_word, 1
+        while width < WINDOW - LEAD + 1:
+            step = min(width, WINDOW - LEAD + 1 - width)
+            least, width = np.minimum(least[: len(least) - step], least[step:]), width + step
+        at = np.flatnonzero(texts.text[:n] == texts.text[len(texts.text) - n:])
+        lead = least[at]
         new = np.ones(len(at), dtype=bool)
         new[1:] = (lead[1:] != lead[:-1]) | (at[1:] != at[:-1] + 1)
+        runs = np.flatnonzero(new)
+        new |= (np.arange(len(at)) - runs[np.cumsum(new) - 1]) % MOST_WINDOWS == 0
         begins = np.flatnonzero(new)
         windows = np.diff(begins, append=len(at))
-        return cls(at[begins], windows, least[begins], _key(window_hash, at[begins], windows)), window_hash
+        return cls(at[begins], windows, mix(lead[begins]), _key(window_hash, at[begins], windows)), window_hash
 
     def where(self, chosen: np.ndarray) -> Stretches:
         return Stretches(self.first[chosen], self.windows[chosen], self.lead[chosen], self.key[chosen])
@@ -248,12 +253,9 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     from each other. Only ``doc_id`` and ``text`` are used. Words are told apart by
     64-bit hashes.
     """
-    blocks = stage(in_blocks(docs), name="blocks")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = stage(in_blocks(docs), name="blocks", key="block", buckets=partitions)    # texts then stay where they are
     n_buckets = bucket_count(blocks.count())
-    return _without(blocks, n_buckets)
-
-
-def _without(blocks: DataFrame, n_buckets: int) -> DataFrame:
     judged = answered(blocks, _ask_leads(n_buckets), _judge_leads).select("block", F.col("answers").alias("leads"))
     judged = stage(judged, name="leads")
     known = blocks.join(judged, "block")

@@ -64,14 +64,16 @@ class WordIndex:
         order, span = text.astype(np.int64), 1               # order of the suffixes by their first `span` words
         part = (order, 1)
         while span <= longest:
-            order, span = _paired(order, _shifted(order, span)), 2 * span
+            order, span = _lengthened(order, span)
             if span <= length:
                 part = (order, span)
         self.suffixes = np.argsort(order, kind="stable")
         self.smaller = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=n_words + 1))))
         self.before = WaveletMatrix(text[self.suffixes - 1], n_words + 1)
-        begins, rest = part[0][self.suffixes], _shifted(part[0], length - part[1])[self.suffixes]
-        new = np.append(True, (begins[1:] != begins[:-1]) | (rest[1:] != rest[:-1]))
+        new = np.arange(len(text)) == 0
+        for place in {*range(0, length - part[1], part[1]), length - part[1]}:
+            own = _shifted(part[0], place)[self.suffixes]
+            new[1:] |= own[1:] != own[:-1]
         self.stretch = np.cumsum(new) - 1                    # suffixes that begin with the same `length` words
         self.begins = np.flatnonzero(new)
         self.sequence = np.repeat(np.arange(len(ends)), sizes + 1)[self.suffixes]
@@ -107,5 +109,11 @@ def _shifted(order: np.ndarray, by: int) -> np.ndarray:
     return np.concatenate((order[by:], np.zeros(min(by, len(order)), order.dtype)))
 
 
-def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.unique(first * (int(second.max(initial=0)) + 1) + second, return_inverse=True)[1]
+def _lengthened(order: np.ndarray, span: int) -> tuple[np.ndarray, int]:
+    """The order by as many times ``span`` words as fit one 64-bit key."""
+    bits = max(1, int(order.max(initial=0)).bit_length())
+    times = max(2, min(63 // bits, 5))
+    key = order.copy()
+    for k in range(1, times):
+        key = (key << bits) | _shifted(order, k * span)
+    return np.unique(key, return_inverse=True)[1], times * span
