@@ -332,7 +332,7 @@ class Trainer:
         """The model of ``month``, trained first unless that is done on the present inputs."""
         self.train([month])
         try:
-            return load_model(self._path("models"), month)
+            return load_model(self.spark, self._path("models"), month)
         except FileNotFoundError as e:
             raise FileNotFoundError(
                 f"month {month} has no model: its training rows did not hold both classes ({e})"
@@ -342,7 +342,7 @@ class Trainer:
         """The model of ``month`` as saved; an error if there is none."""
         if month not in done_months(self.spark, self.root):
             raise FileNotFoundError(f"month {month} has no saved model: train it first")
-        return load_model(self._path("models"), month)
+        return load_model(self.spark, self._path("models"), month)
 
     def holdout(self, month: str) -> DataFrame:
         """The staged holdout rows of ``month`` (cohort columns)."""

@@ -168,9 +168,8 @@ _STATE = f"state string, built_from string, {MONTH} string"
 _MODELS: dict[str, tuple[int, PipelineModel]] = {}
 
 
-def _saved_at(path: str) -> int:
+def _saved_at(spark: SparkSession, path: str) -> int:
     """When the model at ``path`` was saved; raises ``FileNotFoundError`` if there is none."""
-    spark = SparkSession.getActiveSession()
     metadata = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
     files = metadata.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(metadata):
@@ -185,10 +184,10 @@ def save_model(model: PipelineModel, root: str, month: str) -> str:
     return path
 
 
-def load_model(root: str, month: str) -> PipelineModel:
+def load_model(spark: SparkSession, root: str, month: str) -> PipelineModel:
     """Load the pipeline saved for ``month``; raises ``FileNotFoundError`` if there is none."""
     path = f"{root}/{month}"
-    saved = _saved_at(path)
+    saved = _saved_at(spark, path)
     if path not in _MODELS or _MODELS[path][0] != saved:
         _MODELS[path] = saved, PipelineModel.load(path)
     return _MODELS[path][1]

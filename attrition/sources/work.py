@@ -56,9 +56,12 @@ def work_root(spark: SparkSession, source: str) -> str:
     return f"{checkpoint_root(spark)}/attrition/{__version__}/{source_tag(source)}"
 
 
-def stage(df: DataFrame, spark: SparkSession | None = None, name: str = "stage") -> DataFrame:
+def stage(df: DataFrame, spark: SparkSession | None = None, name: str = "stage", key: str | None = None, buckets: int = 0) -> DataFrame:
     """Write ``df`` as Parquet under the work root and read it back.
 
+    With ``key``, rows are written in ``buckets`` buckets of it, so later joins and
+    groups on that column leave this table where it is.
+
     Used where a plan reads the same intermediate result several times (the
     quota sampler, model fitting): the result is computed once, survives the
     loss of an executor, and later stages scan compact Parquet instead of
@@ -68,8 +71,22 @@ def stage(df: DataFrame, spark: SparkSession | None = None, name: str = "stage")
     spark = spark or df.sparkSession
     path = f"{checkpoint_root(spark)}/attrition-stage/{name}-{uuid.uuid4().hex}"
     _staged[path] = spark
-    df.write.mode("error").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    if key is None:
+        df.write.mode("error").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    table = _table_name(path)
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
+def _table_name(path: str) -> str:
+    return "staged_" + re.sub(r"\W", "_", path.rsplit("/", 1)[-1])
+
+
+def _drop_table(spark: SparkSession, table: str) -> None:
+    """Forget a bucketed table; its files are deleted with the others."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE {table}")
 
 
 def staged_paths() -> set[str]:
@@ -85,9 +102,11 @@ def drop_staged(keep: set[str] = frozenset()) -> int:
     """
     dropped = 0
     for path in [p for p in _staged if p not in keep]:
-        sc = _staged.pop(path).sparkContext
+        spark = _staged.pop(path)
+        sc = spark.sparkContext
         if sc._jsc is None:
             continue
+        _drop_table(spark, _table_name(path))
         target = sc._jvm.org.apache.hadoop.fs.Path(path)
         dropped += bool(target.getFileSystem(sc._jsc.hadoopConfiguration()).delete(target, True))
     return dropped

@@ -56,7 +56,7 @@ def test_importances(trained):
 
 def test_saved_model_scores_rows_independently(trained, spark):
     tr, tables, root = trained
-    model = load_model(f"{root}/models", MONTH_)
+    model = load_model(spark, f"{root}/models", MONTH_)
     cohort = C.scoring_cohort(tables.kpi, tables.snapshot, ["202211"])
     full = {(r.SERVICE_NBR, r.ACCT_SRVC_INSTANCE_KEY, tuple(r.probability or ())) for r in
             predict(model, cohort).collect()}
@@ -71,7 +71,7 @@ def test_saved_model_scores_rows_independently(trained, spark):
 
 def test_missing_feature_gives_null_scores(trained, spark):
     tr, tables, root = trained
-    model = load_model(f"{root}/models", MONTH_)
+    model = load_model(spark, f"{root}/models", MONTH_)
     cohort = C.scoring_cohort(tables.kpi, tables.snapshot, ["202211"])
     holed = cohort.withColumn("RGB_DAYS_CNT", F.lit(None).cast("long"))
     rows = score(model, holed).collect()
@@ -131,7 +131,7 @@ def test_scoring_a_read_back_extract_matches(spark, trained, tmp_path):
     from attrition.sources.files import load_model, read_cohort, write_cohort
 
     tr, tables, root = trained
-    model = load_model(f"{root}/models", MONTH_)
+    model = load_model(spark, f"{root}/models", MONTH_)
     cohort = C.scoring_cohort(tables.kpi, tables.snapshot, ["202211"])
     ext = str(tmp_path / "scoring-extract")
     write_cohort(cohort, ext, files=1, months=["202211"])
