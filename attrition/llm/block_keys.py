@@ -16,8 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Blocks per bucket: a bucket receives about as many keys as so many blocks have.
-BLOCKS_PER_BUCKET = 4
 MESSAGE = "block long, bucket long, keys binary, counts binary"
 ANSWER = "block long, bucket long, answers binary"
 
@@ -70,7 +68,3 @@ def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
 def joined_answers(value: list[bytes] | None) -> np.ndarray:
     """The answers of one block as an array."""
     return np.frombuffer(b"".join(value or []), "<i8")
-
-
-def bucket_count(n_blocks: int) -> int:
-    return max(1, -(-n_blocks // BLOCKS_PER_BUCKET))

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attrition.llm.block_keys import answered, bucket_count, joined_answers, to_buckets
+from attrition.llm.block_keys import answered, joined_answers, to_buckets
 from attrition.llm.text_arrays import bytes_between, mix, read_texts
 from attrition.sources.work import stage
 
@@ -27,7 +27,7 @@ TOP = 2000
 #: A phrase goes if a longer one around it has so many hundredths of its occurrences.
 COVERED_PERCENT = 80
 #: Words of one language that a block of occurrences holds, or more if a single text does.
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 NO_LANGUAGE = "und"
 
 #: Bytes that end a piece of text: marks and line ends. Blanks and tabs separate words inside it.
@@ -147,7 +147,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, most_words: in
     """Phrases that occur ``min_count`` times or more (``lang``, ``phrase``, ``k`` words, ``a`` times), and words per language (``lang``, ``n``)."""
     table = stage(occurrences(docs), name="occurrences")
     totals = table.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    n_buckets = bucket_count(table.count())
+    n_buckets = max(1, table.count())     # a bucket then receives about as many keys as a block has
 
     def decide(key: np.ndarray, counts: np.ndarray, leads: np.ndarray) -> np.ndarray:
         total = np.bincount(key, counts).astype(np.int64)[key]   # sums of doubles are exact below 2**53

@@ -131,7 +131,9 @@ def pack_documents(docs: DataFrame, most: int = SEQUENCE_TOKENS, vocabulary: str
 
     The ``ids`` of a sequence's pieces, joined in order of ``offset``, are the sequence.
     """
-    return pack(stage(document_pieces(docs, most, vocabulary), name="pieces"), most)
+    pieces = stage(document_pieces(docs, most, vocabulary).withColumn("_piece", F.monotonically_increasing_id()), name="pieces")
+    found = pack(pieces.select("_piece", "doc_id", "start", "length"), most)      # the ids need not move to be numbered
+    return pieces.join(found.select("_piece", "sequence_id", "offset").hint("shuffle_hash"), "_piece").drop("_piece")
 
 
 def packed_documents(spark: SparkSession, source: str) -> DataFrame:

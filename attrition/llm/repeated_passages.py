@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm.block_keys import ANSWER, answered, bucket_count, bucket_of, joined_answers, to_buckets, with_answers
+from attrition.llm.block_keys import ANSWER, answered, bucket_of, joined_answers, to_buckets, with_answers
 from attrition.llm.text_arrays import Texts, mix, read_texts, shingles
 from attrition.llm.word_index import WordIndex
 from attrition.sources.work import stage
@@ -29,10 +29,9 @@ LEAD = 5
 #: Windows of one stretch; only texts that repeat themselves have more in a row with one lead.
 MOST_WINDOWS = WINDOW - LEAD + 1
 #: Text of a block of documents; a longer document has one of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Around a lead with more different stretches than this, every window finds its shard by itself.
 MOST_STRETCHES = 2000
-_WHOLE = 1 << 60
 _LAST = np.iinfo(np.int64).max
 
 
@@ -61,9 +60,9 @@ class Stretches:
     key: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts) -> tuple[Stretches, np.ndarray]:
-        """All stretches of some texts, and the hash of the window that begins at each word."""
-        grams, at = shingles(texts.span_hashes(texts.start, texts.end), texts.text, LEAD)
+    def of(cls, texts: Texts, hashes: np.ndarray) -> tuple[Stretches, np.ndarray]:
+        """All stretches of some texts with the ``hashes`` of their words, and the hash of the window that begins at each word."""
+        grams, at = shingles(hashes, texts.text, LEAD)
         by_word = np.zeros(len(texts.text), np.uint64)
         by_word[at] = grams
         window_hash = np.zeros_like(by_word)
@@ -93,19 +92,29 @@ def _key(window_hash: np.ndarray, first: np.ndarray, windows: np.ndarray) -> np.
     return mix(window_hash[first] + np.uint64(3) * mix(window_hash[first + windows - 1] + windows.astype(np.uint64)))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, Texts, list]]:
+def _read_whole(column: pa.Array) -> tuple[Texts, np.ndarray]:
+    """All texts of a column at once, with the hashes of their words."""
+    parts, hashes, n_bytes = [], [], 0
+    for first, part in read_texts(column):
+        hashes.append(part.span_hashes(part.start, part.end))
+        parts.append((part.data, part.offsets[1:] + n_bytes, part.start + n_bytes, part.end + n_bytes, (part.text + first).astype(np.int32)))
+        n_bytes += len(part.data)
+    data, ends, start, end, text = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return Texts(data, np.append(0, ends), start, end, text, np.empty(0, bool)), np.concatenate(hashes)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, Texts, np.ndarray, list]]:
     for batch in batches:
         for k in range(batch.num_rows):
             ids = batch.column("ids")[k].values.fill_null(_LAST).to_numpy()
-            texts = next(read_texts(batch.column("texts")[k].values, chunk_bytes=_WHOLE))[1]
-            yield batch.column("block")[k].as_py(), ids, texts, [batch.column(c)[k].as_py() for c in batch.schema.names[3:]]
+            yield batch.column("block")[k].as_py(), ids, *_read_whole(batch.column("texts")[k].values), [batch.column(c)[k].as_py() for c in batch.schema.names[3:]]
 
 
 def _ask_leads(n_buckets: int):
     """Each lead of a block with twice the number of its different stretches, and one more if several documents have it."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, texts, _ in _blocks(batches):
-            found, _ = Stretches.of(texts)
+        for block, ids, texts, hashes, _ in _blocks(batches):
+            found, _ = Stretches.of(texts, hashes)
             if not len(found.lead):
                 continue
             order = np.lexsort((found.key, found.lead))
@@ -123,9 +132,9 @@ def _judge_leads(key: np.ndarray, counts: np.ndarray, leads: np.ndarray) -> np.n
     return (several.astype(np.int64) * (1 + (np.bincount(key, counts >> 1) > MOST_STRETCHES)))[key]
 
 
-def _shared_stretches(texts: Texts, answers: np.ndarray) -> Stretches:
+def _shared_stretches(texts: Texts, hashes: np.ndarray, answers: np.ndarray) -> Stretches:
     """The stretches that other documents may share, with what leads them to their shard."""
-    found, window_hash = Stretches.of(texts)
+    found, window_hash = Stretches.of(texts, hashes)
     if not len(found.lead):
         return found
     kind = answers[np.unique(found.lead, return_inverse=True)[1]]
@@ -147,8 +156,8 @@ def _distinct(found: Stretches, n_buckets: int) -> tuple[np.ndarray, np.ndarray]
 def _send_stretches(n_buckets: int):
     """Messages with the text of each different stretch of a block and the smallest id of its documents there."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, texts, (answers,) in _blocks(batches):
-            found = _shared_stretches(texts, joined_answers(answers))
+        for block, ids, texts, hashes, (answers,) in _blocks(batches):
+            found = _shared_stretches(texts, hashes, joined_answers(answers))
             if not len(found.first):
                 continue
             one, number = _distinct(found, n_buckets)
@@ -169,8 +178,8 @@ def _send_stretches(n_buckets: int):
 def first_documents(messages: pa.Table) -> pa.Table:
     """Index the stretches of one shard and look up all their windows: the smallest document id that has each."""
     stretches, docs = (messages[c].combine_chunks() for c in ("stretches", "docs"))
-    texts = next(read_texts(stretches.flatten(), chunk_bytes=_WHOLE))[1]
-    words = np.unique(texts.span_hashes(texts.start, texts.end), return_inverse=True)[1] + 1
+    texts, hashes = _read_whole(stretches.flatten())
+    words = np.unique(hashes, return_inverse=True)[1] + 1
     ends = np.searchsorted(texts.text, np.arange(1, len(texts.offsets)))
     sizes = np.diff(ends, prepend=0)
     key = _sequence_keys(words, ends, sizes)
@@ -209,9 +218,9 @@ def _taken(words: np.ndarray, ends: np.ndarray, sizes: np.ndarray, chosen: np.nd
 def _delete(n_buckets: int):
     """What is left of the documents of a block once the windows that an earlier document has are gone."""
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids, texts, (answers, firsts) in _blocks(batches):
+        for _, ids, texts, hashes, (answers, firsts) in _blocks(batches):
             covered = np.zeros(len(texts.start) + 1, dtype=np.int64)
-            found = _shared_stretches(texts, joined_answers(answers))
+            found = _shared_stretches(texts, hashes, joined_answers(answers))
             if len(found.first):
                 firsts = joined_answers(firsts)
                 one, number = _distinct(found, n_buckets)
@@ -255,7 +264,7 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = stage(in_blocks(docs), name="blocks", key="block", buckets=partitions)    # texts then stay where they are
-    n_buckets = bucket_count(blocks.count())
+    n_buckets = max(1, blocks.count())    # a shard then receives about as much text as a block has
     judged = answered(blocks, _ask_leads(n_buckets), _judge_leads).select("block", F.col("answers").alias("leads"))
     judged = stage(judged, name="leads")
     known = blocks.join(judged, "block")
