@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.llm.block_keys import answered, joined_answers, to_buckets
-from attrition.llm.text_arrays import bytes_between, mix, read_texts
+from attrition.llm.text_arrays import Texts, bytes_between, mix, read_texts
 from attrition.sources.work import stage
 
 MIN_COUNT = 30
@@ -59,7 +60,7 @@ def occurrences(docs: DataFrame) -> DataFrame:
                     if sizes[lang] >= BLOCK_WORDS:
                         yield _block(number, lang, held.pop(lang))
                         number, sizes[lang] = number + 1, 0
-            if sum(sizes.values()) > 4 * BLOCK_WORDS:   # very many languages
+            if sum(sizes.values()) > 2 * BLOCK_WORDS:   # many languages
                 lang = max(sizes, key=sizes.get)
                 yield _block(number, lang, held.pop(lang))
                 number, sizes[lang] = number + 1, 0
@@ -70,28 +71,34 @@ def occurrences(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang")).mapInArrow(collected, OCCURRENCES)
 
 
-def _places(texts) -> tuple:
+def _places(texts: Texts) -> tuple:
     """Hash, text and gap of each word of some texts."""
     ends = np.concatenate(([0], np.cumsum(_ENDS_PIECE[texts.data], dtype=np.int64)))
     new_piece = np.ones(len(texts.start), dtype=bool)
     new_piece[1:] = (ends[texts.start[1:]] > ends[texts.end[:-1]]) | (texts.text[1:] != texts.text[:-1])
     hashes, first, word = np.unique(texts.span_hashes(texts.start, texts.end, fold=True), return_index=True, return_inverse=True)
-    raw = _FOLD[texts.data].tobytes()
-    spelled = [raw[a:b].decode("utf-8", "replace") for a, b in zip(texts.start[first].tolist(), texts.end[first].tolist(), strict=True)]
-    return hashes, np.array(spelled, dtype=object), word.astype(np.int32), 1 + new_piece.astype("<i4")
+    return hashes, _spelled(texts, first), word.astype(np.int32), 1 + new_piece.astype("<i4")
+
+
+def _spelled(texts: Texts, words: np.ndarray) -> pa.Array:
+    """Some words of the texts in small letters."""
+    start, size = texts.start[words], texts.end[words] - texts.start[words]
+    offsets = np.concatenate(([0], np.cumsum(size)))
+    data = _FOLD[texts.data[np.repeat(start - offsets[:-1], size) + np.arange(offsets[-1])]]
+    return pa.StringArray.from_buffers(len(words), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
 def _block(number: int, lang: str, parts: list[tuple]) -> pa.RecordBatch:
     hashes, first, code = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
     shift = np.cumsum([0, *(len(p[0]) for p in parts[:-1])])
     words = np.concatenate([code[p[2] + s] for p, s in zip(parts, shift, strict=True)])
-    spelled = np.concatenate([p[1] for p in parts])[first]
-    return _row(number, lang, len(words), spelled.tolist(), words, np.concatenate([p[3] for p in parts]), np.ones(len(words), bool))
+    spelled = pa.concat_arrays([p[1] for p in parts]).take(pa.array(first))
+    return _row(number, lang, len(words), spelled, words, np.concatenate([p[3] for p in parts]), np.ones(len(words), bool))
 
 
-def _row(block: int, lang: str, n_words: int, vocabulary: list[str], words: np.ndarray, gaps: np.ndarray, begins: np.ndarray) -> pa.RecordBatch:
+def _row(block: int, lang: str, n_words: int, vocabulary: pa.Array, words: np.ndarray, gaps: np.ndarray, begins: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([
-        pa.array([block]), pa.array([lang]), pa.array([n_words]), pa.array([vocabulary], pa.list_(pa.string())),
+        pa.array([block]), pa.array([lang]), pa.array([n_words]), pa.ListArray.from_arrays(pa.array([0, len(vocabulary)], pa.int32()), vocabulary),
         pa.array([words.astype("<i4").tobytes()]), pa.array([gaps.astype("<i4").tobytes()]), pa.array([begins.astype(np.uint8).tobytes()]),
     ], names=["block", "lang", "n_words", "vocabulary", "words", "gaps", "begins"])
 
@@ -110,7 +117,7 @@ class Phrases:
             begins[max(0, len(begins) - length + 1):] = False
             begins[: len(begins) - length + 1] &= self.places[length - 1:] - self.places[: len(begins) - length + 1] == length - 1
         self.at = np.flatnonzero(begins)
-        spelled = pa.array([row["lang"], *row["vocabulary"]], pa.string())
+        spelled = pa.concat_arrays([pa.array([row["lang"]]), row["vocabulary"]])
         _, texts = next(read_texts(spelled, chunk_bytes=1 << 60))
         hashes = texts.span_hashes(texts.offsets[:-1], texts.offsets[1:])
         keys = np.full(len(self.at), hashes[0] * np.uint64(2 * length + 1))
@@ -118,29 +125,32 @@ class Phrases:
             keys += hashes[1:][self.words[self.at + k]] * _WEIGHTS[k]
         self.keys, self.first, self.phrase, self.counts = np.unique(mix(keys), return_index=True, return_inverse=True, return_counts=True)
 
-    def spelled(self, number: int) -> str:
-        at = self.at[self.first[number]]
-        return " ".join(self.row["vocabulary"][w] for w in self.words[at: at + self.length].tolist())
+    def spelled(self, numbers: np.ndarray) -> pa.Array:
+        """The words of some phrases with a blank between them."""
+        at = self.at[self.first[numbers]]
+        words = [self.row["vocabulary"].take(pa.array(self.words[at + k])) for k in range(self.length)]
+        return pc.binary_join_element_wise(*words, " ")
 
     def kept(self, totals: np.ndarray) -> pa.RecordBatch:
         """The row with the words of frequent phrases only, and the phrases that this block is to spell out."""
         told = np.flatnonzero(totals < 0)
-        found = [{"phrase": self.spelled(k), "a": -a} for k, a in zip(told.tolist(), totals[told].tolist(), strict=True)]
+        found = pa.StructArray.from_arrays([self.spelled(told), pa.array(-totals[told])], names=["phrase", "a"])
         begins = np.zeros(len(self.words), dtype=bool)
         begins[self.at[totals[self.phrase] != 0]] = True
         covered = begins.copy()
         for k in range(1, self.length):
             covered[k:] |= begins[:-k]
         used, words = np.unique(self.words[covered], return_inverse=True)
-        vocabulary = [self.row["vocabulary"][w] for w in used.tolist()]
+        vocabulary = self.row["vocabulary"].take(pa.array(used))
         row = _row(self.row["block"], self.row["lang"], self.row["n_words"], vocabulary, words, np.diff(self.places[covered], prepend=0), begins[covered])
-        return pa.RecordBatch.from_arrays([*row.columns, pa.array([found], pa.list_(pa.struct([("phrase", pa.string()), ("a", pa.int64())])))], names=[*row.schema.names, "found"])
+        return pa.RecordBatch.from_arrays([*row.columns, pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)], names=[*row.schema.names, "found"])
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for k in range(batch.num_rows):
-            yield batch.slice(k, 1).to_pylist()[0]
+            row = {c: batch.column(c)[k] for c in batch.schema.names}
+            yield {c: v.values if c == "vocabulary" else v.as_py() for c, v in row.items()}
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, most_words: int = MOST_WORDS) -> tuple[DataFrame, DataFrame]:
