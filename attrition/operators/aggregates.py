@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.columns import percent, percent_rounded
@@ -199,6 +199,26 @@ def latest_version(df: DataFrame, keys: Sequence[str], version_col: str) -> Data
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def ranking_quality(df: DataFrame, by: Sequence[str], label: str, score: str, parts: int = 4096) -> DataFrame:
+    """Per group, the chance that a row labelled 1 has a higher ``score`` (0 to 1) than one labelled 0 (``auc``).
+
+    Ties count half; null where one of the labels is missing. Rows are ranked in
+    ``parts`` ranges of the score, each by itself, and every range starts from
+    the totals of those below, so no task orders a whole group.
+    """
+    by = list(by)
+    values = df.groupBy(*by, F.col(score).alias("_score")).agg(
+        F.count_if(F.col(label) == 1).cast("double").alias("_ones"), F.count_if(F.col(label) == 0).cast("double").alias("_zeros"))
+    values = values.withColumn("_part", F.floor(F.col("_score") * parts))
+    lower = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    below = values.groupBy(*by, "_part").agg(F.sum("_zeros").alias("_zeros")).select(
+        *by, "_part", F.coalesce(F.sum("_zeros").over(lower), F.lit(0.0)).alias("_below"))
+    inside = Window.partitionBy(*by, "_part").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = values.withColumn("_inside", F.coalesce(F.sum("_zeros").over(inside), F.lit(0.0))).join(below, [*by, "_part"])
+    won = F.col("_ones") * (F.col("_below") + F.col("_inside") + F.col("_zeros") / 2)
+    return ranked.groupBy(*by).agg(F.try_divide(F.sum(won), F.sum("_ones") * F.sum("_zeros")).alias("auc"))
+
+
 def range_drift(df: DataFrame, ranges: DataFrame, by: Sequence[str] = ("MO_KEY",)) -> DataFrame:
     """Per group and feature: rows, nulls, and rows below / above a fitted [lo, hi] range.
 

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.config import GEOGRAPHY, LINE_KEYS, MONTH, TRAINING_JOIN_KEYS
-from attrition.functions.columns import month_of_day
+from attrition.functions.columns import month_end_key, month_of_day
 from attrition.operators.filters import month_end_days, snapshot_on
 
 
@@ -92,3 +92,34 @@ def attach_snapshot(
     """Left-join rows to one snapshot day on ``keys``; a miss gives null ``columns``."""
     snap = snapshot_on(snapshot, [day]).select(*keys, *columns)
     return df.join(snap, list(keys), "left")
+
+
+def last_known_place(lines: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Each distinct line-month of ``lines`` with its latest geography up to the month end (an as-of join).
+
+    ``lines`` has ``mo_key`` and the line keys. Only snapshot rows with a
+    province count, however old. Among rows of the latest day the one with the
+    smallest (province, region, district, city) holds, nulls last, so all four
+    come from one row. Snapshots taken later never change a month.
+
+    A line's snapshots are reduced to one row per month before they are
+    shuffled, so however many it has, a task orders no more rows of a line
+    than there are months.
+    """
+    keys = ["service_nbr", "acct_srvc_instance_key"]
+    state = F.upper(F.trim("geo_state_cd"))
+    parts = {"geo_state_cd": state, **{c: F.col(c) for c in ("bsns_rgn_key", "geo_dstrct_cd", "geo_city_cd")}}
+    order = [(-F.col("day_key").cast("int")).alias("_recent")]
+    for name, value in parts.items():
+        order += [value.isNull().alias(f"_no_{name}"), value.alias(name)]
+    seen = snapshot.where((state != "") & F.col("day_key").isNotNull()).dropna(subset=keys)
+    monthly = seen.groupBy(*keys, month_of_day(F.col("day_key")).alias("mo_key")).agg(F.min(F.struct(*order, "day_key")).alias("_place"))
+    asked = lines.select("mo_key", *keys).distinct().withColumn("_asked", F.lit(True))
+    upto = Window.partitionBy(*keys).orderBy("mo_key", "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = asked.unionByName(monthly.withColumn("_asked", F.lit(False)), allowMissingColumns=True)
+    known = both.withColumn("_place", F.last("_place", ignorenulls=True).over(upto)).where("_asked")
+    month_end = F.to_date(month_end_key(F.col("mo_key")), "yyyyMMdd")
+    return known.select(
+        "mo_key", *keys, *[F.col(f"_place.{c}").alias(c) for c in (*parts, "day_key")],
+        F.date_diff(month_end, F.to_date("_place.day_key", "yyyyMMdd")).alias("days_old"),
+    )

@@ -412,3 +412,43 @@ ENCODE_ONE_HOT_CATEGORIES_SQL = (
         for i, c in enumerate(REGIONAL_CATEGORIES)
     ) + " AS indicators FROM a, l"
 )
+
+# Latest snapshot with a province up to each month end; of one day's rows the smallest geography, nulls last.
+LAST_KNOWN_GEOGRAPHY_SQL = """
+WITH lines AS (SELECT DISTINCT mo_key, service_nbr, acct_srvc_instance_key FROM kpi_monthly),
+seen AS (
+  SELECT service_nbr, acct_srvc_instance_key, day_key, upper(trim(geo_state_cd)) AS geo_state_cd, bsns_rgn_key, geo_dstrct_cd, geo_city_cd
+  FROM account_service WHERE trim(geo_state_cd) <> ''
+), ranked AS (
+  SELECT l.*, s.geo_state_cd, s.bsns_rgn_key, s.geo_dstrct_cd, s.geo_city_cd, s.day_key,
+    row_number() OVER (PARTITION BY l.mo_key, l.service_nbr, l.acct_srvc_instance_key
+      ORDER BY s.day_key DESC NULLS LAST, s.geo_state_cd, s.bsns_rgn_key NULLS LAST, s.geo_dstrct_cd NULLS LAST, s.geo_city_cd NULLS LAST) AS place
+  FROM lines l LEFT JOIN seen s ON s.service_nbr = l.service_nbr AND s.acct_srvc_instance_key = l.acct_srvc_instance_key
+    AND s.day_key <= strftime(last_day(strptime(l.mo_key, '%Y%m')), '%Y%m%d')
+)
+SELECT mo_key, service_nbr, acct_srvc_instance_key, geo_state_cd, bsns_rgn_key, geo_dstrct_cd, geo_city_cd, day_key,
+  date_diff('day', CAST(strptime(day_key, '%Y%m%d') AS DATE), last_day(strptime(mo_key, '%Y%m'))) AS days_old
+FROM ranked WHERE place = 1
+"""
+
+# Each line's departure: the row entered last, unless it has no time or takes the notice back.
+DEPARTURES = """
+SELECT acct_srvc_instance_key, date_trunc('month', CAST(left_ts AT TIME ZONE 'UTC' AS TIMESTAMP)) AS gone FROM (
+  SELECT *, row_number() OVER (PARTITION BY acct_srvc_instance_key ORDER BY recorded_ts DESC NULLS LAST) AS n FROM line_terminations
+) WHERE n = 1 AND left_ts IS NOT NULL AND coalesce(withdrawn_ind, 0) <> 1
+"""
+
+CHURN_LABEL_TIMING_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT mo_key, churn_ind, acct_srvc_instance_key, strptime(mo_key, '%Y%m') AS month FROM kpi_monthly WHERE prod_line_key = 2
+), counts AS (
+  SELECT mo_key, churn_ind, count(*) AS lines,
+    count(*) FILTER (WHERE gone < month) AS left_before,
+    count(*) FILTER (WHERE gone = month) AS left_during,
+    count(*) FILTER (WHERE gone = month + INTERVAL 1 MONTH) AS left_next,
+    count(*) FILTER (WHERE gone > month + INTERVAL 1 MONTH) AS left_later,
+    count(*) FILTER (WHERE gone IS NULL) AS not_left
+  FROM lines LEFT JOIN ({DEPARTURES}) USING (acct_srvc_instance_key) GROUP BY ALL
+)
+SELECT *, 100.0 * (left_before + left_during) / nullif(lines - not_left, 0) AS leak_pct FROM counts
+"""

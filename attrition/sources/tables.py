@@ -78,10 +78,22 @@ def roles_schema() -> T.StructType:
     ])
 
 
+def terminations_schema() -> T.StructType:
+    """Schema of the recorded endings of lines (several rows per line; the one entered last holds)."""
+    return T.StructType([
+        T.StructField("acct_srvc_instance_key", T.LongType()),
+        T.StructField("service_nbr", T.StringType()),
+        T.StructField("left_ts", T.TimestampType()),
+        T.StructField("withdrawn_ind", T.IntegerType()),
+        T.StructField("recorded_ts", T.TimestampType()),
+    ])
+
+
 SCHEMAS = {
     "kpi_monthly": kpi_schema,
     "account_service": snapshot_schema,
     "column_roles": roles_schema,
+    "line_terminations": terminations_schema,
 }
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("kpi_monthly", "account_service", "column_roles")
+TABLES = ("kpi_monthly", "account_service", "column_roles", "line_terminations")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
