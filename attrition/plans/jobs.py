@@ -41,6 +41,7 @@ from attrition.operators.features import (
     scaling_ranges,
 )
 from attrition.operators.models import DEFAULT_SPECS
+from attrition.operators.reasons import leading_reasons, medians
 from attrition.operators.roles import apply_roles, load_roles, report_missing, role_report
 from attrition.operators.scoring import annotate, predict, score_many
 from attrition.plans import cohorts as C
@@ -49,6 +50,8 @@ from attrition.plans.training import Trainer, sets_key
 from attrition.sources.files import read_cohort, write_cohort
 from attrition.sources.tables import Tables, load_tables
 from attrition.sources.work import stage, work_root
+from attrition.streaming.incremental import kpi_stream
+from attrition.streaming.readiness import ARRIVAL_SCHEMA, load_readiness, start_following
 
 log = logging.getLogger(__name__)
 
@@ -690,9 +693,47 @@ def early_warning_by_lead_time(
     )
 
 
+def _lines_to_score(tables: Tables, month: str) -> DataFrame:
+    """The latest load of each line that has not churned, with its account in the month-end snapshot (once per account)."""
+    latest = A.latest_version(P.for_months(tables.kpi, [month]), ["mo_key", "acct_srvc_instance_key"], "load_ts").where("churn_ind = 0")
+    held = P.for_product_line(P.snapshot_on(tables.snapshot, [month_end_day(month)])).select(
+        F.col("service_nbr").alias("SERVICE_NBR"), F.col("acct_srvc_instance_key").alias("ACCT_SRVC_INSTANCE_KEY"), "acct_key").distinct()
+    return C.kpi_measures(latest, ["SERVICE_NBR", "ACCT_SRVC_INSTANCE_KEY"]).join(held, ["SERVICE_NBR", "ACCT_SRVC_INSTANCE_KEY"])
+
+
+def churn_reasons(spark: SparkSession, source: str, month: str = SCORE_MONTH, model_month: str = DEFAULT_MODEL_MONTH) -> DataFrame:
+    """For each line predicted to leave, the three features that raise its churn probability most."""
+    trainer = _trainer(spark, source, "RF")
+    model = trainer.model(model_month)
+    stayers = trainer.training_rows(model_month).where(F.col(LABEL) == 0)
+    typical = medians(stayers, trainer.roles.numeric_in(stayers.columns))
+    rows = _lines_to_score(_tables(spark, source), month).drop("acct_key").distinct()
+    reasons = leading_reasons(model, rows, ["SERVICE_NBR", "ACCT_SRVC_INSTANCE_KEY", MONTH], typical)
+    return reasons.withColumnsRenamed({c: c.lower() for c in ("SERVICE_NBR", "ACCT_SRVC_INSTANCE_KEY", MONTH)})
+
+
+def account_revenue_at_risk(spark: SparkSession, source: str, month: str = SCORE_MONTH, model_month: str = DEFAULT_MODEL_MONTH) -> DataFrame:
+    """Lines, revenue and the revenue that is likely to leave, per account."""
+    tables = _tables(spark, source)
+    revenue = A.latest_version(P.for_months(tables.kpi, [month]).select("mo_key", "acct_srvc_instance_key", "load_ts", "rvn_amt_mo"), ["mo_key", "acct_srvc_instance_key"], "load_ts")
+    revenue = revenue.select(F.col("acct_srvc_instance_key").alias("ACCT_SRVC_INSTANCE_KEY"), F.coalesce("rvn_amt_mo", F.lit(0)).alias("revenue"))
+    scored = predict(_trainer(spark, source, "RF").model(model_month), _lines_to_score(tables, month)).join(revenue, "ACCT_SRVC_INSTANCE_KEY")
+    leaves = F.col("probability")[1]
+    return scored.groupBy("acct_key", F.col(MONTH).alias("mo_key")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"), F.count("prediction").alias("scored_lines"),
+        F.count_if(leaves > 0.5).alias("flagged_lines"), F.coalesce(F.sum(leaves * F.col("revenue")), F.lit(0.0)).alias("revenue_at_risk"))
+
+
 # ---------------------------------------------------------------- monitoring
 
 
+def month_load_readiness(spark: SparkSession, source: str) -> DataFrame:
+    """How complete each month's KPI loads are, day by day, followed as a stream that resumes where it stopped."""
+    root = f"{_work(spark, source)}/load-arrivals"
+    start_following(kpi_stream(spark, f"{source}/kpi_monthly*.parquet"), f"{root}/rows", f"{root}/checkpoint").awaitTermination()
+    return load_readiness(spark.read.schema(ARRIVAL_SCHEMA).parquet(f"{root}/rows"), _tables(spark, source).snapshot)
+
+
 def restated_kpi_latest(spark: SparkSession, source: str) -> DataFrame:
     """One KPI row per line-month: the latest load, so restatements and repeats count once."""
     kpi = _tables(spark, source).kpi

@@ -452,3 +452,20 @@ WITH lines AS (
 )
 SELECT *, 100.0 * (left_before + left_during) / nullif(lines - not_left, 0) AS leak_pct FROM counts
 """
+
+# Lines of each month by the day of their first and later loads, against those in the month-end snapshot.
+MONTH_LOAD_READINESS_SQL = """
+WITH expected AS (
+  SELECT DISTINCT day_key[1:6] AS mo_key, acct_srvc_instance_key FROM account_service
+  WHERE prod_line_key = 2 AND day_key = strftime(last_day(strptime(day_key[1:6], '%Y%m')), '%Y%m%d')
+), loads AS (
+  SELECT DISTINCT mo_key, acct_srvc_instance_key, CAST(load_ts AT TIME ZONE 'UTC' AS DATE) AS load_date
+  FROM kpi_monthly JOIN expected USING (mo_key, acct_srvc_instance_key)
+), firsts AS (SELECT *, min(load_date) OVER (PARTITION BY mo_key, acct_srvc_instance_key) AS first_date FROM loads),
+days AS (
+  SELECT mo_key, load_date, count(*) FILTER (WHERE load_date = first_date) AS new_lines, count(*) FILTER (WHERE load_date > first_date) AS reloaded_lines
+  FROM firsts GROUP BY ALL
+), totals AS (SELECT *, CAST(sum(new_lines) OVER (PARTITION BY mo_key ORDER BY load_date) AS BIGINT) AS arrived_lines FROM days)
+SELECT mo_key, load_date, new_lines, reloaded_lines, arrived_lines, expected_lines, 100.0 * arrived_lines / expected_lines AS arrived_pct
+FROM totals JOIN (SELECT mo_key, count(*) AS expected_lines FROM expected GROUP BY mo_key) USING (mo_key)
+"""

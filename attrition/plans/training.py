@@ -349,6 +349,11 @@ class Trainer:
         sets = self.sets.ensure([month])
         return sets.where(F.col(USABLE) & F.col(IS_TEST)).drop(USABLE, IS_TEST)
 
+    def training_rows(self, month: str) -> DataFrame:
+        """The rows that the model of ``month`` was fitted on (before any rebalancing)."""
+        sets = self.sets.ensure([month])
+        return sets.where(F.col(USABLE) & ~F.col(IS_TEST)).drop(USABLE, IS_TEST)
+
     def cohort(self, month: str) -> DataFrame:
         """The staged training cohort of ``month`` as extracted (cohort columns and MO_KEY)."""
         sets = self.sets.ensure([month])

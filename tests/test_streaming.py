@@ -15,6 +15,7 @@ from attrition.plans.scoring import score_schema
 from attrition.plans.training import Trainer
 from attrition.sources.tables import load_tables
 from attrition.streaming.incremental import kpi_stream, start_scoring
+from attrition.streaming.readiness import ARRIVAL_SCHEMA, arrivals, load_readiness, start_following
 
 
 def test_stream_equals_batch_and_restarts(spark, sf001, scratch):
@@ -52,3 +53,17 @@ def test_month_list_prunes_static_side(spark, sf001):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     text = b._jdf.queryExecution().executedPlan().toString()
     assert "In(day_key" in text
+
+
+def test_readiness_is_the_same_in_any_order_and_after_restarts(spark, sf001, scratch):
+    tables = load_tables(spark, sf001)
+    expected = sorted(map(tuple, load_readiness(arrivals(tables.kpi), tables.snapshot).collect()))
+    assert expected and all(r[4] <= r[5] for r in expected)
+    for turn, order in enumerate((("2", "0", "1"), ("0", "2", "1"))):
+        root = f"{scratch}/{turn}"
+        for part in order:      # each part arrives, with some rows again, before the stream is started anew
+            tables.kpi.where(F.pmod(F.hash("acct_srvc_instance_key", "load_ts"), F.lit(4)).isin(int(part), 3)).coalesce(1).write.parquet(f"{root}/landing/{part}")
+            start_following(kpi_stream(spark, f"{root}/landing/*"), f"{root}/rows", f"{root}/checkpoint").awaitTermination()
+        rows = spark.read.schema(ARRIVAL_SCHEMA).parquet(f"{root}/rows")
+        assert rows.count() == rows.distinct().count()
+        assert sorted(map(tuple, load_readiness(rows, tables.snapshot).collect())) == expected
