@@ -3,7 +3,8 @@
 The vocabulary splits a text into words with at most one blank before them, and
 runs of white space; no token crosses these pieces. So the pieces of a batch are
 found on its bytes, new ones are encoded by the ``tokenizers`` library, and the
-ids of a text are put together from those of its pieces.
+ids of a text are put together from those of its pieces. Strings that the vocabulary
+reserves, such as its end-of-text mark, become their own ids.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 from attrition.llm.text_arrays import Texts, read_texts
 
 VOCABULARY = "byte_bpe_50k.json"
-#: White space outside ASCII; the few texts that hold some are encoded as they are.
+#: White space outside ASCII.
 _WIDE_WHITE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 #: Pieces that can be encoded together, one per line.
 _PLAIN = re.compile(r" ?\S+")
@@ -34,7 +35,8 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([_WIDE_WHITE, *special])     # texts that hold one of these are encoded as they are
         self.line_feed = self._ids("\n")[0]
         self._forget()
 
@@ -48,7 +50,7 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Chunks of a string column: number of the first row, all ids, and where each row's ids begin and end."""
-        wide = pc.fill_null(pc.match_substring_regex(column, _WIDE_WHITE), False).to_numpy(zero_copy_only=False)
+        wide = pc.fill_null(pc.match_substring_regex(column, self.whole), False).to_numpy(zero_copy_only=False)
         for first, texts in read_texts(column):
             n = len(texts.offsets) - 1
             ids, bounds = self._encode(texts)
