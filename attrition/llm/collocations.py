@@ -29,6 +29,8 @@ TOP = 2000
 COVERED_PERCENT = 80
 #: Words of one language that a block of occurrences holds, or more if a single text does.
 BLOCK_WORDS = 1 << 19
+#: Rows whose texts are copied at once.
+SLICE = 500
 NO_LANGUAGE = "und"
 
 #: Bytes that end a piece of text: marks and line ends. Blanks and tabs separate words inside it.
@@ -50,7 +52,7 @@ def occurrences(docs: DataFrame) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         held: dict[str, list] = defaultdict(list)
         sizes: dict[str, int] = defaultdict(int)
-        for batch in batches:
+        for batch in (batch.slice(first, SLICE) for batch in batches for first in range(0, batch.num_rows, SLICE)):
             texts, langs = batch.column(0), np.array(batch.column(1).to_pylist(), dtype=object)
             for lang in dict.fromkeys(langs.tolist()):
                 for _, part in read_texts(texts.filter(pa.array(langs == lang)), _BETWEEN_WORDS):
@@ -155,7 +157,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, most_words: int = MOST_WORDS) -> tuple[DataFrame, DataFrame]:
     """Phrases that occur ``min_count`` times or more (``lang``, ``phrase``, ``k`` words, ``a`` times), and words per language (``lang``, ``n``)."""
-    table = stage(occurrences(docs), name="occurrences")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table = stage(occurrences(docs), name="occurrences", key="block", buckets=partitions)    # blocks then stay where they are
     totals = table.groupBy("lang").agg(F.sum("n_words").alias("n"))
     n_buckets = max(1, table.count())     # a bucket then receives about as many keys as a block has
 
@@ -177,7 +180,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, most_words: in
                 if len(phrases.keys):
                     yield phrases.kept(joined_answers(row["answers"]))
 
-        table = stage(answered(table, ask, decide).mapInArrow(extend, f"{OCCURRENCES}, {FOUND}"), name="occurrences")
+        table = stage(answered(table, ask, decide).mapInArrow(extend, f"{OCCURRENCES}, {FOUND}"), name="occurrences", key="block", buckets=partitions)
         found.append(table.select("lang", F.inline("found")).select("lang", "phrase", F.lit(length).alias("k"), "a"))
         table = table.drop("found")
     phrases = found[0]
