@@ -1,29 +1,32 @@
-"""Deleting passages that already occurred earlier in the corpus.
-
-Texts are compared in stretches of a fixed number of words, each named by its hash.
-A stretch begins or ends where a sentence, a line or the text does, and in long
-sentences at words that their hashes decide, so equal passages are compared at the
-same places wherever they stand. For every stretch the
-first place in the corpus is looked up, and all later ones are deleted. As each
-stretch is matched on its own, a passage is found whatever surrounds it, and nothing
-shorter than a stretch is ever deleted.
+"""Deleting passages that already occurred earlier in the corpus, however their lines are wrapped.
+
+Texts are compared by winnowing. Of every ``WINDOW`` words in a row, the one with the
+smallest hash is chosen, and the ``RUN`` words from there on are a fingerprint. Which
+words are chosen depends on the words alone, so equal passages have equal
+fingerprints: at least one if they have ``WINDOW + RUN - 1`` words, and always so
+close together that they leave no gap. Each fingerprint is joined with the first
+place that has it, the matches are extended both ways as far as both texts agree,
+and all runs but the first are deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.sources.work import stage
 
-#: Between two words; white space stays with the word before it.
-WORD_START = r"(?<=\s)(?=\S)"
-_WHITE = " \t\n\v\f\r"
+WINDOW = 24
+RUN = 27
 MIN_WORDS = 30
-#: In a sentence, one of so many words in a row is a cut: the one with the smallest hash.
-WINDOW = 20
+
+_WHITE = " \t\n\v\f\r"
+#: Between two words; white space stays with the word before it.
+_WORD_START = r"(?<=\s)(?=\S)"
+#: Low bits of a chosen word's value that hold its number in the text.
+_PLACE_BITS = 31
 #: More words than any text has.
 _ALL = 1 << 30
 
@@ -33,88 +36,110 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _ends_sentence(word: Column) -> Column:
-    ends = F.contains(word, F.lit("\n"))
-    for mark in ".!?":
-        ends |= F.contains(word, F.lit(f"{mark} "))
-    return ends
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(text, F.lit(_WHITE)), r"\s+")
 
 
-def _cuts(words: Column, hashes: Column) -> Column:
-    """Numbers of the words before which a text may be cut, and the number of words.
+def _least_of(values: Column, *steps: int) -> Column:
+    """Each value or, if smaller, one of those so many places further on."""
+    return F.transform(values, lambda value, i: F.least(value, *[F.get(values, i + step) for step in steps]))
 
-    Each depends on less than ``WINDOW`` words on either side, and two of them are
-    ``WINDOW`` words apart at most.
-    """
-    inside = F.array_compact(F.transform(words, lambda word, i: F.when(_ends_sentence(word), i + 1)))
-    natural = F.array_distinct(F.concat(F.array(F.lit(0)), inside, F.array(F.size(words))))
 
-    def smallest(first: Column) -> Column:
-        return _once(F.slice(hashes, first + 1, F.lit(WINDOW)), lambda window: first + F.array_position(window, F.array_min(window)).cast("int") - 1)
+def _chosen(words: Column) -> Column:
+    """Numbers of the words with the smallest hash among ``WINDOW`` in a row; of equal ones, the first."""
+    values = F.transform(words, lambda word, i: F.shiftleft(F.xxhash64(word), _PLACE_BITS).bitwiseOR(i.cast("long")))
+    least = _once(values, lambda v: _least_of(v, 1))                # of 2 words,
+    least = _once(least, lambda v: _least_of(v, 2))                 # 4,
+    least = _once(least, lambda v: _least_of(v, 4))                 # 8
+    least = _once(least, lambda v: _least_of(v, 8, WINDOW - 8))     # and 24
+    return F.transform(F.array_distinct(least), lambda v: v.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int"))
 
-    def in_long_sentence(cuts: Column) -> Column:
-        return F.flatten(F.transform(cuts, lambda cut, i: F.when(
-            F.get(cuts, i + 1) > cut + WINDOW, F.transform(F.sequence(cut + 1, F.get(cuts, i + 1) - WINDOW), smallest)).otherwise(F.array().cast("array<int>"))))
 
-    return _once(natural, lambda cuts: F.array_distinct(F.concat(cuts, in_long_sentence(cuts))))
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """Fingerprints of all texts: ``print`` (hash of ``RUN`` words), ``doc_id`` and ``start`` (number of the first word)."""
+    def found(words: Column) -> Column:
+        whole = F.filter(_chosen(words), lambda start: start + RUN <= F.size(words))
+        return F.transform(whole, lambda start: F.struct(F.xxhash64(F.slice(words, start + 1, F.lit(RUN))).alias("print"), start.alias("start")))
 
+    long_enough = F.filter(F.array(_words(F.col("text"))), lambda words: F.size(words) >= RUN)
+    return docs.select("doc_id", F.inline(F.flatten(F.transform(long_enough, found))))
 
-def stretches(docs: DataFrame, n_words: int = MIN_WORDS) -> DataFrame:
-    """Stretches of ``n_words`` words that begin or end at a cut: ``stretch`` (hash), ``doc_id`` and ``start`` (number of the first word)."""
-    def hashed(words: Column) -> Column:
-        return F.transform(words, lambda word: F.xxhash64(F.trim(word, F.lit(_WHITE))))
 
-    def starts(cuts: Column, size: Column) -> Column:
-        both = _once(cuts, lambda cuts: F.concat(cuts, F.transform(cuts, lambda cut: cut - n_words)))
-        return F.array_distinct(F.filter(both, lambda start: (start >= 0) & (start + n_words <= size)))
+def first_places(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Where each repeated fingerprint occurs first, with the words before it (nearest first) and after it."""
+    first = found.groupBy("print").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    asked = first.groupBy("first.doc_id").agg(F.collect_list(F.struct("print", "first.start")).alias("asked"))
 
-    def found(words: Column) -> Column:
-        return _once(hashed(words), lambda hashes: F.transform(starts(_cuts(words, hashes), F.size(words)), lambda start: F.struct(
-            F.xxhash64(F.slice(hashes, start + 1, F.lit(n_words))).alias("stretch"), start.alias("start"))))
+    def around(words: Column) -> Column:
+        return F.transform("asked", lambda a: F.struct(
+            a["print"].alias("print"), a["start"].alias("first_start"),
+            F.array_join(F.reverse(F.slice(words, F.greatest(a["start"] - WINDOW, F.lit(0)) + 1, F.least(a["start"], F.lit(WINDOW)))), " ").alias("before"),
+            F.array_join(F.slice(words, a["start"] + RUN + 1, F.lit(WINDOW)), " ").alias("after")))
 
-    long_enough = F.filter(F.array(F.split("text", WORD_START)), lambda words: F.size(words) >= n_words)
-    return docs.select("doc_id", F.inline(F.flatten(F.transform(long_enough, found))))
+    texts = docs.select("doc_id", "text").join(asked.hint("shuffle_hash"), "doc_id")  # spares sorting whole texts
+    return texts.select(F.col("doc_id").alias("first_id"), F.inline(_once(_words(F.col("text")), around)))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Fingerprints that occurred before, by document: ``doc_id`` and ``matches`` in order of ``start``.
+
+    In one text, a fingerprint that overlaps its first place is no repeat.
+    """
+    found = stage(fingerprints(docs), name="fingerprints")
+    first = stage(first_places(found, docs), name="first_places")
+    later = found.join(first, "print").where((F.col("doc_id") != F.col("first_id")) | (F.col("start") >= F.col("first_start") + RUN))
+    return later.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "before", "after"))).alias("matches"))
 
 
-def repeated_stretches(docs: DataFrame, n_words: int = MIN_WORDS) -> DataFrame:
-    """Stretches that occurred before, without overlap: ``doc_id`` and ``start``."""
-    # A running window moves each stretch once; a join with the first places would need the texts cut up twice.
-    places = Window.partitionBy("stretch").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    every = stretches(docs, n_words).select("*", F.first("doc_id").over(places).alias("first_id"), F.first("start").over(places).alias("first_start"))
-    return every.where((F.col("doc_id") != F.col("first_id")) | (F.col("start") >= F.col("first_start") + n_words)).select("doc_id", "start")
+def _agreeing(expected: Column, words: Column, place: Callable[[Column], Column]) -> Column:
+    """How many of the expected words (joined by spaces) the text has, up to the first that differs."""
+    same = F.transform(F.split(expected, " "), lambda word, i: F.coalesce(
+        (word != "") & (word == F.rtrim(F.get(words, place(i)), F.lit(_WHITE))), F.lit(False)))
+    return F.array_position(F.array_append(same, F.lit(False)), F.lit(False)).cast("int") - 1
 
 
-def _kept(starts: Column, n_words: int) -> Column:
-    """What lies between the stretches that begin at ``starts`` (ascending): numbers of the first word and of the one after the last."""
-    begins = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(starts, i - 1) + n_words))
-    ends = F.filter(starts, lambda start, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > start + n_words))
-    return F.arrays_zip(
-        F.concat(F.array(F.lit(0)), F.transform(ends, lambda start: start + n_words)).alias("first"),
-        F.concat(begins, F.array(F.lit(_ALL))).alias("end"))
+def _rest(words: Column, matches: Column, min_words: int) -> Column:
+    """The text without its repeated runs of ``min_words`` words or more."""
+    begins = F.filter(matches, lambda m, i: (i == 0) | (m["start"] > F.get(matches, i - 1)["start"] + RUN))
+    ends = F.filter(matches, lambda m, i: (i == F.size(matches) - 1) | (F.get(matches, i + 1)["start"] > m["start"] + RUN))
+    runs = F.zip_with(begins, ends, lambda b, e: F.struct(
+        (b["start"] - _agreeing(b["before"], words, lambda i: b["start"] - 1 - i)).alias("first"),
+        (e["start"] + RUN + _agreeing(e["after"], words, lambda i: e["start"] + RUN + i)).alias("end")))
+    long_runs = F.filter(runs, lambda run: run["end"] - run["first"] >= min_words)
+
+    def between(runs: Column) -> Column:
+        kept = F.zip_with(
+            F.concat(F.array(F.lit(0)), F.transform(runs, lambda run: run["end"])),
+            F.concat(F.transform(runs, lambda run: run["first"]), F.array(F.lit(_ALL))),
+            lambda first, end: F.slice(words, first + 1, F.greatest(end - first, F.lit(0))))
+        return F.array_join(F.flatten(kept), "")
+
+    return _once(long_runs, between)
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later repeats of ``min_words`` words or more cut out of ``text``; all rows and columns stay.
 
-    Every repeat of ``min_words + WINDOW`` words is found; a few words may stay at an
-    end of it that lies within a sentence. A shorter one is found if it holds
-    ``min_words`` words from a cut on, or up to one.
-    ``doc_id`` must be unique; "earlier" means a smaller ``doc_id``, or further up
-    in the same text. Words are compared, not the white space between them. A text
-    of ``min_words`` words or more that repeats as a whole becomes empty; a null
-    text stays null. An ``n_chars`` column is brought up to date.
+    Every repeat of ``WINDOW + RUN - 1`` (50) words is found, a shorter one if it
+    holds a fingerprint. It is deleted up to where it stops agreeing with the first
+    place of its outermost fingerprints, so up to ``WINDOW - 1`` words can stay at an
+    end if an even earlier text has only a part of the passage.
+    ``doc_id`` must be unique and not null; "earlier" means a smaller ``doc_id``, or
+    further up in the same text. Words are compared, not the white space between
+    them. A text of ``min_words`` words or more that repeats as a whole becomes empty;
+    null, empty and blank texts stay as they are. White space before the first word
+    of a text with repeats goes. An ``n_chars`` column is brought up to date.
     """
-    starts = repeated_stretches(docs, min_words).groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts"))
-    kept = stage(starts.select("doc_id", _kept(F.col("starts"), min_words).alias("_kept")), name="kept")
-    joined = docs.join(kept.hint("shuffle_hash"), "doc_id", "left")  # spares sorting whole texts
-
-    def rest(words: Column) -> Column:
-        return F.array_join(F.flatten(F.transform("_kept", lambda k: F.slice(words, k["first"] + 1, k["end"] - k["first"]))), "")
-
-    text = F.when(F.col("_kept").isNotNull(), _once(F.split("text", WORD_START), rest)).otherwise(F.col("text"))
-    cleaned = joined.withColumn("text", text)
+    matches = "matches"
+    while matches in docs.columns:
+        matches += "_"
+    runs = stage(repeated_runs(docs).withColumnRenamed("matches", matches), name="repeated_runs")
+    joined = docs.join(runs.hint("shuffle_hash"), "doc_id", "left")  # spares sorting whole texts
+    repeats = F.col(matches).isNotNull()
+    words = F.split(F.ltrim("text", F.lit(_WHITE)), _WORD_START)
+    cleaned = joined.withColumn("text", F.when(repeats, _once(words, lambda w: _rest(w, F.col(matches), min_words))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_kept").isNotNull(), F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        cleaned = cleaned.withColumn("n_chars", F.when(repeats, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)
 
 
