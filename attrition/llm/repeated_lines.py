@@ -1,21 +1,23 @@
 """Deleting passages that already occurred earlier in the corpus, however their lines are wrapped.
 
-Texts are compared by winnowing. Of every ``WINDOW`` words in a row, the one with the
-smallest hash is chosen, and the ``RUN`` words from there on are a fingerprint. Which
-words are chosen depends on the words alone, so equal passages have equal
-fingerprints: at least one if they have ``WINDOW + RUN - 1`` words, and always so
-close together that they leave no gap. Each fingerprint is joined with the first
+Texts are compared by winnowing. Every run of ``RUN`` words has a hash, and the smallest
+of every ``WINDOW`` hashes in a row is a fingerprint. Which ones are chosen depends on
+the words alone, so equal passages have equal fingerprints: at least one if they have
+``WINDOW + RUN - 1`` words, and always so close together that they leave no gap. Each fingerprint is joined with the first
 place that has it, the matches are extended both ways as far as both texts agree,
 and all runs but the first are deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.llm.text_arrays import read_texts, shingles
 from attrition.sources.work import stage
 
 WINDOW = 24
@@ -25,8 +27,8 @@ MIN_WORDS = 30
 _WHITE = " \t\n\v\f\r"
 #: Between two words; white space stays with the word before it.
 _WORD_START = r"(?<=\s)(?=\S)"
-#: Low bits of a chosen word's value that hold its number in the text.
-_PLACE_BITS = 31
+#: Low bits of a compared hash that give way to its place.
+_LOW = np.uint64(32)
 #: More words than any text has.
 _ALL = 1 << 30
 
@@ -40,29 +42,36 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(_WHITE)), r"\s+")
 
 
-def _least_of(values: Column, *steps: int) -> Column:
-    """Each value or, if smaller, one of those so many places further on."""
-    return F.transform(values, lambda value, i: F.least(value, *[F.get(values, i + step) for step in steps]))
-
-
-def _chosen(words: Column) -> Column:
-    """Numbers of the words with the smallest hash among ``WINDOW`` in a row; of equal ones, the first."""
-    values = F.transform(words, lambda word, i: F.shiftleft(F.xxhash64(word), _PLACE_BITS).bitwiseOR(i.cast("long")))
-    least = _once(values, lambda v: _least_of(v, 1))                # of 2 words,
-    least = _once(least, lambda v: _least_of(v, 2))                 # 4,
-    least = _once(least, lambda v: _least_of(v, 4))                 # 8
-    least = _once(least, lambda v: _least_of(v, 8, WINDOW - 8))     # and 24
-    return F.transform(F.array_distinct(least), lambda v: v.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int"))
+def _smallest(runs: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which hashes are the smallest of ``WINDOW`` in a row, or of those left in their text; of equal ones, the first."""
+    place = np.arange(len(runs)) + WINDOW * text    # leaves room between texts, so no window holds two
+    least = np.full(place[-1] + WINDOW, np.iinfo(np.uint64).max)
+    least[place] = (runs >> _LOW << _LOW) | np.arange(len(runs), dtype=np.uint64)
+    reach = 1
+    while reach < WINDOW:
+        step = min(reach, WINDOW - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    chosen = (least[place] & ((np.uint64(1) << _LOW) - np.uint64(1))).astype(np.int64)
+    return chosen[np.concatenate(([True], chosen[1:] != chosen[:-1]))]
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of all texts: ``print`` (hash of ``RUN`` words), ``doc_id`` and ``start`` (number of the first word)."""
-    def found(words: Column) -> Column:
-        whole = F.filter(_chosen(words), lambda start: start + RUN <= F.size(words))
-        return F.transform(whole, lambda start: F.struct(F.xxhash64(F.slice(words, start + 1, F.lit(RUN))).alias("print"), start.alias("start")))
-
-    long_enough = F.filter(F.array(_words(F.col("text"))), lambda words: F.size(words) >= RUN)
-    return docs.select("doc_id", F.inline(F.flatten(F.transform(long_enough, found))))
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in read_texts(batch.column(1)):
+                runs, at = shingles(texts.span_hashes(texts.start, texts.end), texts.text, RUN)
+                if not len(runs):
+                    continue
+                chosen = _smallest(runs, texts.text[at])
+                at, text = at[chosen], texts.text[at[chosen]]
+                before = np.cumsum(texts.n_words) - texts.n_words
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(runs[chosen].view(np.int64)), batch.column(0).take(pa.array(first + text)), pa.array((at - before[text]).astype(np.int32)),
+                ], names=["print", "doc_id", "start"])
+
+    return docs.select("doc_id", "text").mapInArrow(found, f"print long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start int")
 
 
 def first_places(found: DataFrame, docs: DataFrame) -> DataFrame:
