@@ -469,3 +469,30 @@ days AS (
 SELECT mo_key, load_date, new_lines, reloaded_lines, arrived_lines, expected_lines, 100.0 * arrived_lines / expected_lines AS arrived_pct
 FROM totals JOIN (SELECT mo_key, count(*) AS expected_lines FROM expected GROUP BY mo_key) USING (mo_key)
 """
+
+# Post-paid revenue of each month, explained from the month before line by line.
+REVENUE_BRIDGE_SQL = """
+WITH latest AS (
+    SELECT DISTINCT mo_key, acct_srvc_instance_key AS line, prod_line_key, churn_ind, CAST(coalesce(rvn_amt_mo, 0) AS BIGINT) AS revenue
+    FROM kpi_monthly k
+    WHERE load_ts = (SELECT max(load_ts) FROM kpi_monthly o WHERE o.mo_key = k.mo_key AND o.acct_srvc_instance_key = k.acct_srvc_instance_key)
+), counted AS (
+    SELECT *, strftime(strptime(mo_key || '01', '%Y%m%d') + INTERVAL 1 MONTH, '%Y%m') AS following FROM latest WHERE prod_line_key = 2
+), first_seen AS (
+    SELECT line, min(mo_key) AS first_month FROM counted GROUP BY line
+), paired AS (
+    SELECT coalesce(n.mo_key, b.following) AS mo_key, n.revenue AS now, b.revenue AS before, b.churn_ind, n.mo_key = f.first_month AS is_new
+    FROM counted n FULL JOIN counted b ON n.line = b.line AND n.mo_key = b.following
+    LEFT JOIN first_seen f ON f.line = n.line
+)
+SELECT mo_key,
+    CAST(coalesce(sum(before), 0) AS BIGINT) AS opening,
+    CAST(coalesce(sum(now) FILTER (before IS NULL AND is_new), 0) AS BIGINT) AS new,
+    CAST(coalesce(sum(now) FILTER (before IS NULL AND NOT is_new), 0) AS BIGINT) AS returned,
+    CAST(coalesce(sum(now - before) FILTER (now > before), 0) AS BIGINT) AS raised,
+    CAST(coalesce(sum(before - now) FILTER (now < before), 0) AS BIGINT) AS lowered,
+    CAST(coalesce(sum(before) FILTER (now IS NULL AND churn_ind = 1), 0) AS BIGINT) AS churned,
+    CAST(coalesce(sum(before) FILTER (now IS NULL AND churn_ind IS DISTINCT FROM 1), 0) AS BIGINT) AS unreported,
+    CAST(coalesce(sum(now), 0) AS BIGINT) AS closing
+FROM paired GROUP BY mo_key HAVING count(now) > 0
+"""
