@@ -4,8 +4,8 @@
 
 ``--help`` lists all options; one that the job does not take is an error.
 
-``<job>`` is any function of :mod:`attrition.plans.jobs`; ``--list`` prints
-them. The result is shown (``--show``) or written as Parquet (``--out``).
+``<job>`` is any job of :mod:`attrition.plans`; ``--list`` prints them. Row and
+class counts are logged as the job runs. The result is shown (``--show``) or written as Parquet (``--out``).
 The Spark session comes from the environment (``spark-submit`` settings or a
 local default).
 """
@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
-from attrition.plans import jobs
+from attrition.plans import foresight, jobs, revenue
 
 
 def available() -> dict:
     return {
-        name: fn for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
+        name: fn for module in (jobs, foresight, revenue) for name, fn in vars(module).items()
+        if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "source"]
     }
 
@@ -65,6 +66,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("attrition").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"attrition-{args.job}").getOrCreate()
     df = fn(spark, args.source, **kwargs)
     if args.out:
