@@ -120,8 +120,18 @@ def flag_quota(
     ``max_groups`` rows; beyond that they are joined with a shuffle on the
     group columns instead. Computing them runs small jobs.
     """
+    limited = _with_bounds(df, by, quotas, hash_cols, seed, hex_digits, max_groups)
+    return _flagged(limited, list(by), df.columns, flag)
+
+
+def _with_bounds(
+    df: DataFrame, by: Sequence[str], quotas: Quotas, hash_cols: Sequence[str], seed: int, hex_digits: int, max_groups: int
+) -> DataFrame:
+    """``df`` with each row's hash and bucket, and where its group's quota runs out.
+
+    Finding the bounds reads only the group and hash columns of ``df``.
+    """
     by = list(by)
-    data_cols = list(df.columns)
     h = row_hash(hash_cols, seed)
     d = df.select("*", h.alias(_H), F.conv(F.substring(h, 1, hex_digits), 16, 10).cast("int").alias(_B))
     # The bucket counts are small (groups x buckets rows) and read twice
@@ -136,15 +146,18 @@ def flag_quota(
             bounds = stage(bounds)
     finally:
         counts.unpersist()
-    j = _join_groups(d, bounds, by, ["_total", "_qq", "_bb", "_need"], small)
+    return _join_groups(d, bounds, by, ["_total", "_qq", "_bb", "_need"], small)
 
+
+def _flagged(limited: DataFrame, by: Sequence[str], data_cols: Sequence[str], flag: str) -> DataFrame:
+    """Decide every row of :func:`_with_bounds`: whole buckets by comparison, the boundary bucket by rank."""
     decided = (
         F.when(F.col("_qq").isNull() | (F.col("_qq") <= 0), F.lit(False))
         .when(F.col("_qq") >= F.col("_total"), F.lit(True))
         .when(F.col(_B) < F.col("_bb"), F.lit(True))
         .when(F.col(_B) > F.col("_bb"), F.lit(False))
     )
-    j = j.select(*data_cols, _H, _B, "_need", decided.alias(flag))
+    j = limited.select(*data_cols, _H, _B, "_need", decided.alias(flag))
     clear = j.where(F.col(flag).isNotNull()).select(*data_cols, flag)
 
     edge = j.where(F.col(flag).isNull())
@@ -194,9 +207,21 @@ def take_quota(
     hash_cols: Sequence[str],
     seed: int,
     hex_digits: int = 4,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Keep exactly ``quota`` rows per group (see :func:`flag_quota`)."""
-    flagged = flag_quota(df, by, quotas, hash_cols, seed, "_keep", hex_digits)
+    """Keep exactly ``quota`` rows per group (see :func:`flag_quota`).
+
+    With ``stage``, ``df`` may be an expensive plan such as a join: it runs once on
+    the group and hash columns alone, to find the bounds, and once in full
+    width. Of that second run only rows up to the boundary bucket, hardly more than the result,
+    are staged.
+    """
+    if stage is None:
+        flagged = flag_quota(df, by, quotas, hash_cols, seed, "_keep", hex_digits)
+    else:
+        limited = _with_bounds(df, by, quotas, hash_cols, seed, hex_digits, MAX_GROUPS)
+        open_rows = (F.col("_qq") > 0) & ((F.col("_qq") >= F.col("_total")) | (F.col(_B) <= F.col("_bb")))
+        flagged = _flagged(stage(limited.where(open_rows)), list(by), df.columns, "_keep")
     return flagged.where(F.col("_keep")).drop("_keep")
 
 
@@ -220,11 +245,12 @@ def cap_ratio(
     hash_cols: Sequence[str],
     ratio: float = 3.0,
     seed: int = 0,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """All churners plus exactly ``min(N0, floor(ratio x N1))`` non-churners per group.
 
     Rows whose label is neither 0 nor 1 are dropped. With no churners a group
-    keeps nothing.
+    keeps nothing. ``stage`` is for inputs that are costly to compute (see :func:`take_quota`).
     """
     by = list(by)
     grp = [*by, label]
@@ -241,7 +267,7 @@ def cap_ratio(
         )).alias("_g")).select(*by, F.col(f"_g.{label}").cast(df.schema[label].dataType).alias(label), "_g.quota")
 
     labelled = df.where(F.col(label).isin(0, 1))
-    return take_quota(labelled, grp, quotas, hash_cols, seed)
+    return take_quota(labelled, grp, quotas, hash_cols, seed, stage=stage)
 
 
 def holdout_split(
@@ -288,11 +314,13 @@ def oversample(
         F.when(F.col("_n1") > 0, F.floor(F.col("_extra") / F.col("_n1"))).otherwise(F.lit(0)).cast("long").alias("_base"),
         F.when(F.col("_n1") > 0, F.pmod(F.col("_extra"), F.col("_n1"))).otherwise(F.lit(0)).cast("long").alias("quota"),
     )
+    per_group, small = _checked_local(per_group, MAX_GROUPS)
+    if not small:
+        per_group = stage(per_group)
     pos = df.where(F.col(label) == 1)
     others = df.where(~(F.col(label) == 1) | F.col(label).isNull())
     flagged = flag_quota(pos, by, per_group.select(*by, "quota"), hash_cols, seed, "_one_more")
-    base, small = _checked_local(per_group.select(*by, "_base"), MAX_GROUPS)
-    with_base = _join_groups(flagged, base, by, ["_base"], small)
+    with_base = _join_groups(flagged, per_group.select(*by, "_base"), by, ["_base"], small)
     copies = with_base.withColumn(
         "_copies", F.lit(1) + F.coalesce(F.col("_base"), F.lit(0)) + F.col("_one_more").cast("long")
     ).drop("_base", "_one_more")

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition.config import (
@@ -39,6 +40,7 @@ from attrition.operators.filters import (
 )
 from attrition.operators.joins import attach_month_end, features_of_churners, join_active, month_end_snapshot
 from attrition.operators.sampling import cap_ratio
+from attrition.sources.tables import Tables, file_state
 
 # Internal column: load time in microseconds, used to tell restated rows apart.
 LOAD_US = "_LOAD_US"
@@ -106,14 +108,13 @@ def training_cohort(
     ``min(N0, floor(ratio x N1))`` rows with ``CHURN_IND = 0``, counted after
     the join. The kept non-churners are those with the smallest seeded hash
     (see :mod:`attrition.operators.sampling`), so reruns keep the same rows
-    whatever the partitioning. ``stage`` (for example
-    :func:`attrition.sources.work.stage`) materialises the joined rows once
-    before the sampler reads them several times.
+    whatever the partitioning. They are chosen before rows are widened: a first
+    join of the few columns that the hash needs finds each month's cut-off, and the
+    join in full width then keeps only rows up to it, which ``stage`` (for example
+    :func:`attrition.sources.work.stage`) materialises.
     """
     joined = eligible_with_geography(kpi, snapshot, months, rules)
-    if stage is not None:
-        joined = stage(joined)
-    return to_cohort(cap_ratio(joined, LABEL, [MONTH], CAP_HASH_COLUMNS, ratio, seed))
+    return to_cohort(cap_ratio(joined, LABEL, [MONTH], CAP_HASH_COLUMNS, ratio, seed, stage))
 
 
 def scoring_cohort(
@@ -206,8 +207,37 @@ def month_inputs(kpi: DataFrame, snapshot: DataFrame, months: Sequence[str]) ->
     """What a cohort of each month is built from, in short: it changes when rows of the month or its month end do."""
     days = {month_end_day(m): m for m in months}
     loads = kpi.where(F.col("mo_key").isin(list(months))).groupBy("mo_key").agg(
-        F.concat_ws("/", F.count(F.lit(1)), F.sum(F.xxhash64(*kpi.columns).cast("decimal(38,0)"))).alias("seen"))
+        F.concat_ws("/", F.count(F.lit(1)), F.sum(_row_key(kpi))).alias("seen"))
     ends = snapshot.where(F.col("day_key").isin(list(days))).groupBy("day_key").agg(
-        F.concat_ws("/", F.count(F.lit(1)), F.sum(F.xxhash64(*snapshot.columns).cast("decimal(38,0)"))).alias("seen"))
+        F.concat_ws("/", F.count(F.lit(1)), F.sum(_row_key(snapshot))).alias("seen"))
     found = {r[0]: r[1] for r in loads.unionByName(ends.withColumnRenamed("day_key", "mo_key")).collect()}
     return {m: f"{found.get(m)} {found.get(day)}" for day, m in days.items()}
+
+
+def _row_key(df: DataFrame) -> Column:
+    """Hash of a whole row that also tells which of its columns are null."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    return F.xxhash64(nulls, *df.columns).cast("decimal(38,0)")
+
+
+def known_month_inputs(tables: Tables, months: Sequence[str], root: str) -> dict[str, str]:
+    """:func:`month_inputs` of ``tables``, reading rows only if files have changed since ``root`` last saw the months.
+
+    What was found is kept under ``root`` by the state of the tables' files. Tables that
+    are not read as they are stored (see :class:`Tables`) have their rows read every time.
+    """
+    if not tables.as_stored:
+        return month_inputs(tables.kpi, tables.snapshot, months)
+    spark = tables.kpi.sparkSession
+    ledger = f"{root.rstrip('/')}/_inputs/{file_state(tables.kpi, tables.snapshot)}"
+    schema = f"{MONTH} string, seen string"
+    try:
+        known = {r[0]: r[1] for r in spark.read.schema(schema).parquet(ledger).collect()}
+    except AnalysisException:  # these files are new
+        known = {}
+    new = [m for m in months if m not in known]
+    if new:
+        found = month_inputs(tables.kpi, tables.snapshot, new)
+        spark.createDataFrame(list(found.items()), schema).coalesce(1).write.mode("append").parquet(ledger)
+        known |= found
+    return {m: known[m] for m in months}

@@ -20,7 +20,7 @@ from attrition.config import GEOGRAPHY, IDENTIFIERS, MONTH
 from attrition.functions.columns import validate_months
 from attrition.operators.aggregates import score_summary
 from attrition.operators.scoring import score
-from attrition.plans.cohorts import month_inputs, scoring_cohort
+from attrition.plans.cohorts import known_month_inputs, scoring_cohort
 from attrition.sources.files import clear_months, done_months, read_month_partitions, set_state, write_month_partitions
 from attrition.sources.tables import Tables
 
@@ -71,7 +71,7 @@ def score_months(
     example a scoring extract read back from CSV).
     """
     months = validate_months(months)
-    seen = month_inputs(tables.kpi, tables.snapshot, months) if cohort is None and tables is not None else {}
+    seen = known_month_inputs(tables, months, root) if cohort is None and tables is not None else {}
     built_from = {m: f"{seen.get(m)} {model.uid}" for m in months}
     finished = done_months(spark, root, built_from) if resume else set()
     todo = [m for m in months if m not in finished]

@@ -29,7 +29,7 @@ from attrition.operators.models import ModelSpec, fit_model, forest_spec, import
 from attrition.operators.roles import Roles, report_missing
 from attrition.operators.sampling import holdout_split, rebalance
 from attrition.operators.scoring import predict
-from attrition.plans.cohorts import month_inputs, training_cohort
+from attrition.plans.cohorts import known_month_inputs, training_cohort
 from attrition.sources.files import (
     clear_months,
     done_months,
@@ -72,7 +72,7 @@ def training_sets(
     exactly ``ceil(test_share x n)`` of each month's ``n`` usable rows, drawn
     without regard to class. Unusable rows have a null ``is_test``.
     """
-    # Staged twice: the joined rows before the cap, and the capped cohort
+    # Staged twice: the rows up to the cap's cut-off, and the capped cohort
     # before the holdout, so neither sampler re-runs the other's plan.
     cohort = stage(training_cohort(tables.kpi, tables.snapshot, months, settings.ratio, settings.cap_seed, stage=stage))
     return split_sets(cohort, roles, settings)
@@ -174,7 +174,7 @@ class TrainingSets:
                 F.count(F.lit(1)), F.sum(F.xxhash64(*self.cohort.columns).cast("decimal(38,0)"))).collect()
             seen = {r[0]: f"{r[1]}/{r[2]}" for r in rows}
         elif new:
-            seen = month_inputs(self.tables.kpi, self.tables.snapshot, new)
+            seen = known_month_inputs(self.tables, new, self.root)
         roles = hashlib.sha1(repr(self.roles).encode()).hexdigest()
         self._built_from |= {m: f"{seen.get(m)} {roles}" for m in new}
         return {m: self._built_from[m] for m in months}

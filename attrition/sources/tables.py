@@ -8,6 +8,7 @@ Catalyst prunes unused columns and pushes month/day filters into the reader.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -113,11 +114,25 @@ def read_table(spark: SparkSession, name_or_path: str, schema: T.StructType | No
 
 @dataclass(frozen=True)
 class Tables:
-    """The warehouse tables a run works on."""
+    """The warehouse tables a run works on.
+
+    ``as_stored`` says that ``kpi`` and ``snapshot`` are scans of stored tables without
+    any change, so their files alone tell whether rows can have changed.
+    """
 
     kpi: DataFrame
     snapshot: DataFrame
     roles: DataFrame
+    as_stored: bool = False
+
+
+def file_state(*scans: DataFrame) -> str:
+    """Short text that changes when a file behind ``scans`` is added, removed or rewritten. No column is read."""
+    states = []
+    for scan in scans:
+        files = scan.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        states += files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr([str(x) for x in states]).encode()).hexdigest()
 
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
@@ -129,6 +144,7 @@ def load_tables(spark: SparkSession, folder: str) -> Tables:
         kpi=read_table(spark, path("kpi_monthly"), kpi_schema()),
         snapshot=read_table(spark, path("account_service"), snapshot_schema()),
         roles=read_table(spark, path("column_roles"), roles_schema()),
+        as_stored=True,
     )
 
 

@@ -142,3 +142,18 @@ def test_many_groups_take_the_shuffle_join(spark):
     out = S.flag_quota(df, ["m", "label"], quotas, HASH, 1, "sel", max_groups=5)
     got = Counter(r.m for r in out.where(F.col("sel")).collect())
     assert {g: got.get(f"g{g}", 0) for g in range(30)} == {g: g % 7 for g in range(30)}
+
+
+def test_staged_quota_keeps_the_same_rows_and_stages_few(spark):
+    rows = [("a", i % 997, i % 3, int(i % 50 == 0)) for i in range(6000)] + [("b", 1, 1, 0)] * 500 + [("b", 2, 1, 1)] * 7
+    df = spark.createDataFrame(rows, "m string, k int, v int, label int")
+    staged = []
+
+    def keep(part):
+        staged.append(part.count())
+        return part
+
+    plain = Counter(S.cap_ratio(df, "label", ["m"], ["m", "k"], 3.0, 0).collect())
+    assert Counter(S.cap_ratio(df, "label", ["m"], ["m", "k"], 3.0, 0, keep).collect()) == plain
+    assert sum(plain.values()) == 4 * 120 + 4 * 7
+    assert staged[0] < 1100  # the result, and copies and ties at both cut-offs
