@@ -45,7 +45,7 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, repeats: int = MOST_REPEATS, seed: int = 7) -> DataFrame:
     """Every document once per possible turn, with its place in the mix.
 
-    Columns: ``doc_id``, ``source``, ``size`` (words; 0 for a null text),
+    Columns: ``doc_id``, ``source``, ``row`` (tells the rows of a source apart, whatever their ids), ``size`` (words; 0 for a null text),
     ``source_size``, ``target``, ``turn`` (0 for the first time), ``position`` in the
     mix, ``taken`` (whether it lies within the budget). Whole documents are taken, so a source may miss its
     target by one document. The same rows give the same mix. A null source is a
@@ -54,27 +54,36 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     sized = stage(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), name="sizes")
     targets = stage(source_targets(sized, weights, share, repeats), name="targets")
     shuffled = sized.withColumn("shuffle", F.xxhash64("doc_id", F.lit(seed)))
-    queued = with_running_totals(shuffled, ["source"], ["shuffle", "doc_id", "size"], "size", "before", "index")
+    queued = with_running_totals(shuffled, ["source"], ["shuffle", "doc_id", "size"], "size", "before", "row")
     goals = targets.withColumnRenamed("source", "_source")
     turns = queued.join(goals, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
         "turn", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     finish = F.try_divide(F.col("turn") * F.col("source_size") + F.col("before") + F.col("size"), F.col("target"))
-    turns = turns.select("doc_id", "source", "size", "source_size", "target", "turn", finish.alias("finish"), "shuffle")
+    turns = turns.select("doc_id", "source", "row", "size", "source_size", "target", "turn", finish.alias("finish"), "shuffle")
     line = with_running_totals(turns, [], ["finish", "shuffle", "doc_id", "turn", "size"], "size", "spent", "position")
     budget = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
     within = F.col("finish").isNotNull() & (F.col("spent") + F.col("size") <= F.lit(budget + 0.5))
-    return line.select("doc_id", "source", "size", "source_size", "target", "turn", "position", within.alias("taken"))
+    return line.select("doc_id", "source", "row", "size", "source_size", "target", "turn", "position", within.alias("taken"))
 
 
 def mixed_rows(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, repeated as often as it takes them."""
-    taken = mix_sources(docs).where("taken").groupBy("doc_id").agg(F.count(F.lit(1)).cast("int").alias("_times"))
-    return docs.join(taken, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    """The rows of ``docs`` that the mix takes, repeated as often as it takes them.
+
+    Rows that share a ``doc_id``, or have none, are taken equally often, as near as whole
+    rows allow; a hash of the text decides which of them come once more.
+    """
+    taken = mix_sources(docs).groupBy("doc_id").agg(
+        F.count_if("taken").alias("times"), F.count_if(F.col("turn") == 0).alias("rows")).where("times > 0")
+    both = docs.alias("d").join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
+    once_more = F.pmod(F.xxhash64("d.text"), F.col("t.rows"))
+    times = F.floor((F.col("t.times") + once_more) / F.col("t.rows")).cast("int")
+    copies = both.select(F.struct("d.*").alias("row"), F.explode(F.array_repeat(F.lit(0), times)).alias("copy"))
+    return copies.select("row.*")
 
 
 def mixed_documents(spark: SparkSession, source: str) -> DataFrame:
     """How many words the mix takes from each row of ``documents``."""
     line = mix_sources(spark.read.parquet(f"{source}/documents.parquet"))
-    return line.groupBy("doc_id").agg(
+    return line.groupBy("doc_id", "source", "row").agg(
         F.first("size").alias("size"), F.first("source_size").alias("source_size"), F.first("target").alias("target"),
-        F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("taken"))
+        F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("taken")).drop("source", "row")

@@ -54,14 +54,16 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 def scan(versions: DataFrame, key: str, ledger: str) -> DataFrame:
     """Findings of every row of ``versions``: ``key``, ``blob`` and ``findings`` in order of start and rule.
 
-    ``key`` must tell the rows apart; ``text`` is scanned, a null text as an empty
-    one. ``ledger`` is a folder on shared storage that grows with new blobs.
+    Every row has its own result, also where ``key`` is null or repeated. ``text`` is
+    scanned, a null text as an empty one. ``ledger`` is a folder on shared storage that grows with new blobs.
     """
     spark = versions.sparkSession
     text = F.coalesce("text", F.lit(""))
-    blobs = stage(versions.select(F.col(key), F.sha2(text, 256).alias("blob")), name="blobs")
+    hashed = versions.select(F.col(key), F.sha2(text, 256).alias("blob"), text.alias("text"))
+    blobs = stage(hashed.select(key, "blob"), name="blobs")
     unseen = blobs.join(read_ledger(spark, ledger), "blob", "left_anti").groupBy("blob").agg(F.min(key).alias(key))
-    texts = versions.select(F.col(key), text.alias("text")).join(unseen, key)
+    one = unseen.select(F.col("blob").alias("_blob"), F.col(key).alias("_key"))
+    texts = hashed.join(one, (F.col("blob") == F.col("_blob")) & F.col(key).eqNullSafe(F.col("_key")))
     findings = F.array_sort(F.concat(*[rule_findings("text", k) for k in range(len(RULES))]))
     texts.select("blob", findings.alias("findings"), F.lit(RULES_VERSION).alias("rules")).write.mode("append").partitionBy("rules").parquet(ledger)
     known = read_ledger(spark, ledger).groupBy("blob").agg(F.first("findings").alias("findings"))  # runs at the same time may add a blob twice
