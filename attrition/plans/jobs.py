@@ -47,7 +47,7 @@ from attrition.operators.scoring import annotate, predict, score_many
 from attrition.plans import cohorts as C
 from attrition.plans.scoring import read_scores, score_months, summarize
 from attrition.plans.training import Trainer, sets_key
-from attrition.sources.files import read_cohort, write_cohort
+from attrition.sources.files import load_levels, read_cohort, save_levels, write_cohort
 from attrition.sources.tables import Tables, load_tables
 from attrition.sources.work import stage, work_root
 from attrition.streaming.incremental import kpi_stream
@@ -417,18 +417,17 @@ def encode_one_hot_categories(
 ) -> DataFrame:
     """Indicators of the regional categorical columns, levels learned on one month, applied to another.
 
-    The learned levels are saved with the work outputs of the fit month.
+    The learned levels are saved beside the regional model of the fit month, and
+    the indicators are made from what was saved.
     """
     t = _tables(spark, source)
     roles = _roles(t, "regional")
     fit = C.scoring_cohort(t.kpi, t.snapshot, [fit_month])
     cols = roles.categorical_in(fit.columns)
     report_missing(roles, fit.columns)
-    levels = learn_levels(fit, cols)
-    rows = [(c, str(v), i) for c in cols for i, v in enumerate(levels[c])]
-    spark.createDataFrame(rows, "column_name string, level string, position int").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{_work(spark, source)}/levels/regional/{fit_month}")
+    models = f"{_work(spark, source)}/models/RF-regional"
+    save_levels(spark, models, fit_month, learn_levels(fit, cols))
+    levels = load_levels(spark, models, fit_month, {c: fit.schema[c].dataType for c in cols})
     apply = C.scoring_cohort(t.kpi, t.snapshot, [month])
     return apply.select("SERVICE_NBR", "ACCT_SRVC_INSTANCE_KEY", MONTH, one_hot(levels).alias("indicators"))
 

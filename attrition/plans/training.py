@@ -285,7 +285,7 @@ class Trainer:
                 aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
         summary = sets.agg(*aggs).collect()[0]
         for part, t in (("training", 0), ("holdout", 1)):
-            log.info("month %s class counts, %s split: %s", month, part, {c: summary[f"n{t}{c}"] for c in (0, 1)})
+            print(f"month {month}, {part} split: {summary[f'n{t}0']} stayers, {summary[f'n{t}1']} churners")
         classes = {c for c in (0, 1) if summary[f"n0{c}"] > 0}
         if len(classes) < 2:
             log.warning("month %s: training rows hold classes %s; no model is fitted", month, sorted(classes))

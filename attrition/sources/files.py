@@ -210,6 +210,20 @@ def set_state(
     ).option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(f"{root}/_state")
 
 
+def save_levels(spark: SparkSession, root: str, month: str, levels: Mapping[str, Sequence]) -> None:
+    """Keep the category levels learned on ``month`` beside the models under ``root``."""
+    rows = [(c, None if v is None else str(v), i, month) for c, vs in levels.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, f"column_name string, level string, position int, {MONTH} string")
+    df.coalesce(1).write.mode("overwrite").parquet(f"{root}/levels/{month}")
+
+
+def load_levels(spark: SparkSession, root: str, month: str, types: Mapping[str, T.DataType]) -> dict[str, list]:
+    """The levels saved for ``month``, in their order; ``types`` names the columns wanted and their types."""
+    saved = spark.read.parquet(f"{root}/levels/{month}").orderBy("position")
+    return {c: [r[0] for r in saved.where(F.col("column_name") == c).select(F.col("level").cast(t)).collect()]
+            for c, t in types.items()}
+
+
 def done_months(spark: SparkSession, root: str, built_from: Mapping[str, str] | None = None) -> set[str]:
     """Months whose outputs under ``root`` are complete; with ``built_from``, only those built from just these inputs."""
     try:
