@@ -5,7 +5,7 @@
 ``--help`` lists all options; one that the job does not take is an error.
 
 ``<job>`` is any job of :mod:`attrition.plans`; ``--list`` prints them. Row and
-class counts are logged as the job runs. The result is shown (``--show``) or written as Parquet (``--out``).
+class counts are printed as the job runs. The result is shown (``--show``) or written as Parquet (``--out``).
 The Spark session comes from the environment (``spark-submit`` settings or a
 local default).
 """
