@@ -30,14 +30,17 @@ from attrition.plans.cohorts import kpi_measures, to_cohort
 from attrition.sources.tables import kpi_schema
 
 
-def kpi_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of raw KPI rows from Parquet files dropped into ``landing`` (oldest files first)."""
-    return (
-        spark.readStream.schema(kpi_schema())
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
+def kpi_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of raw KPI rows from Parquet files dropped into ``landing`` (oldest files first).
+
+    A batch takes all files that have arrived. Every batch has a cost of its own
+    (state, static tables, a commit), which would otherwise grow with the number
+    of files that a load happens to be written as; ``files_per_batch`` sets a bound.
+    """
+    reader = spark.readStream.schema(kpi_schema()).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def month_end_rows(snapshot: DataFrame, product_line: int = 2, months: Sequence[str] | None = None) -> DataFrame:

@@ -67,3 +67,11 @@ def test_readiness_is_the_same_in_any_order_and_after_restarts(spark, sf001, scr
         rows = spark.read.schema(ARRIVAL_SCHEMA).parquet(f"{root}/rows")
         assert rows.count() == rows.distinct().count()
         assert sorted(map(tuple, load_readiness(rows, tables.snapshot).collect())) == expected
+
+
+def test_files_that_arrived_together_are_one_batch(spark, sf001, scratch):
+    kpi = load_tables(spark, sf001).kpi
+    kpi.repartition(6).write.parquet(f"{scratch}/landing")
+    query = start_following(kpi_stream(spark, f"{scratch}/landing"), f"{scratch}/rows", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [kpi.count()]
