@@ -8,6 +8,7 @@ only those of frequent phrases are extended by a further word.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from attrition.llm.block_keys import answered, joined_answers, to_buckets
 from attrition.llm.text_arrays import Texts, bytes_between, mix, read_texts
-from attrition.sources.work import stage
+from attrition.sources.work import drop_staged, stage
 
 MIN_COUNT = 30
 MOST_WORDS = 4
@@ -156,10 +157,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, most_words: int = MOST_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Phrases that occur ``min_count`` times or more (``lang``, ``phrase``, ``k`` words, ``a`` times), and words per language (``lang``, ``n``)."""
+    """Phrases that occur ``min_count`` times or more (``lang``, ``phrase``, ``k`` words, ``a`` times), and words per language (``lang``, ``n``).
+
+    The occurrences are written down anew for each length, and the table before is then deleted.
+    """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    table = stage(occurrences(docs), name="occurrences", key="block", buckets=partitions)    # blocks then stay where they are
-    totals = table.groupBy("lang").agg(F.sum("n_words").alias("n"))
+    names = [f"occurrences_{uuid.uuid4().hex}_{length}" for length in range(most_words + 1)]
+    table = stage(occurrences(docs), name=names[0], key="block", buckets=partitions)    # blocks then stay where they are
+    totals = stage(table.groupBy("lang").agg(F.sum("n_words").alias("n")), name="totals")
     n_buckets = max(1, table.count())     # a bucket then receives about as many keys as a block has
 
     def decide(key: np.ndarray, counts: np.ndarray, leads: np.ndarray) -> np.ndarray:
@@ -180,13 +185,15 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, most_words: in
                 if len(phrases.keys):
                     yield phrases.kept(joined_answers(row["answers"]))
 
-        table = stage(answered(table, ask, decide).mapInArrow(extend, f"{OCCURRENCES}, {FOUND}"), name="occurrences", key="block", buckets=partitions)
-        found.append(table.select("lang", F.inline("found")).select("lang", "phrase", F.lit(length).alias("k"), "a"))
+        table = stage(answered(table, ask, decide).mapInArrow(extend, f"{OCCURRENCES}, {FOUND}"), name=names[length], key="block", buckets=partitions)
+        drop_staged(name=names[length - 1])
+        found.append(stage(table.select("lang", F.inline("found")).select("lang", "phrase", F.lit(length).alias("k"), "a"), name="found"))
         table = table.drop("found")
+    drop_staged(name=names[-1])
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.unionByName(more)
-    return stage(phrases, name="phrases"), totals
+    return phrases, totals
 
 
 def collocations(docs: DataFrame, top: int = TOP, min_count: int = MIN_COUNT) -> DataFrame:

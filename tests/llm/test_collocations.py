@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from attrition.llm import collocations
+from attrition.sources.work import staged_paths
 
 FOLD = {c: c + 32 for c in range(65, 91)}
 
@@ -62,5 +63,21 @@ def test_phrases_equal_counting_all(spark, rows, monkeypatch, block_words):
         assert {tuple(r) for r in result.collect()} == brute_force(rows, top, min_count)
 
 
+def test_at_most_two_tables_of_occurrences_are_kept(spark, rows, monkeypatch):
+    def kept() -> int:
+        return sum("/occurrences" in path for path in staged_paths() - before)
+
+    def counted(*args, **kwargs):
+        table = stage(*args, **kwargs)
+        most.append(kept())
+        return table
+
+    before, most, stage = staged_paths(), [], collocations.stage
+    monkeypatch.setattr(collocations, "stage", counted)
+    phrases, totals = collocations.frequent_phrases(spark.createDataFrame(rows, "text string, lang string"))
+    assert max(most) == 2 and kept() == 0
+    assert phrases.count() > 0 and totals.count() > 0
+
+
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
