@@ -1,23 +1,21 @@
 """Deleting passages that already occurred earlier in the corpus, however their lines are wrapped.
 
-Texts are compared by winnowing. Every run of ``RUN`` words has a hash, and the smallest
-of every ``WINDOW`` hashes in a row is a fingerprint. Which ones are chosen depends on
-the words alone, so equal passages have equal fingerprints: at least one if they have
-``WINDOW + RUN - 1`` words, and always so close together that they leave no gap. Each fingerprint is joined with the first
+Texts are compared by winnowing. Of every ``WINDOW`` words in a row, the one with the
+smallest hash is chosen, and the ``RUN`` words from there on are a fingerprint. Which
+words are chosen depends on the words alone, so equal passages have equal
+fingerprints: at least one if they have ``WINDOW + RUN - 1`` words, and always so
+close together that they leave no gap. Each fingerprint is joined with the first
 place that has it, the matches are extended both ways as far as both texts agree,
 and all runs but the first are deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm.text_arrays import read_texts, shingles
 from attrition.sources.work import stage
 
 WINDOW = 24
@@ -27,8 +25,6 @@ MIN_WORDS = 30
 _WHITE = " \t\n\v\f\r"
 #: Between two words; white space stays with the word before it.
 _WORD_START = r"(?<=\s)(?=\S)"
-#: Low bits of a compared hash that give way to its place.
-_LOW = np.uint64(32)
 #: More words than any text has.
 _ALL = 1 << 30
 
@@ -42,36 +38,31 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(_WHITE)), r"\s+")
 
 
-def _smallest(runs: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Which hashes are the smallest of ``WINDOW`` in a row, or of those left in their text; of equal ones, the first."""
-    place = np.arange(len(runs)) + WINDOW * text    # leaves room between texts, so no window holds two
-    least = np.full(place[-1] + WINDOW, np.iinfo(np.uint64).max)
-    least[place] = (runs >> _LOW << _LOW) | np.arange(len(runs), dtype=np.uint64)
-    reach = 1
-    while reach < WINDOW:
-        step = min(reach, WINDOW - reach)
-        least = np.minimum(least[:-step], least[step:])
-        reach += step
-    chosen = (least[place] & ((np.uint64(1) << _LOW) - np.uint64(1))).astype(np.int64)
-    return chosen[np.concatenate(([True], chosen[1:] != chosen[:-1]))]
-
-
 def fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of all texts: ``print`` (hash of ``RUN`` words), ``doc_id`` and ``start`` (number of the first word)."""
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in read_texts(batch.column(1)):
-                runs, at = shingles(texts.span_hashes(texts.start, texts.end), texts.text, RUN)
-                if not len(runs):
-                    continue
-                chosen = _smallest(runs, texts.text[at])
-                at, text = at[chosen], texts.text[at[chosen]]
-                before = np.cumsum(texts.n_words) - texts.n_words
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(runs[chosen].view(np.int64)), batch.column(0).take(pa.array(first + text)), pa.array((at - before[text]).astype(np.int32)),
-                ], names=["print", "doc_id", "start"])
-
-    return docs.select("doc_id", "text").mapInArrow(found, f"print long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start int")
+    texts = docs.select("doc_id", F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)).alias("words"))
+    begins = F.slice("words", F.lit(1), F.greatest(F.size("words") - RUN + 1, F.lit(0)))    # words that a run begins with
+    # The outer form spares a filter on the hashes, which would compute them twice.
+    windows = texts.select("*", begins.alias("begins")).select("*", F.posexplode_outer("begins").alias("first", "hash"))
+
+    def ahead(places: int) -> Column:
+        return F.get("begins", F.col("first") + places)
+
+    def window(n: int = WINDOW) -> Column:
+        return F.slice("begins", F.col("first") + 1, F.lit(n))
+
+    # The smallest hash is another one than in the window before if that one has dropped out or a smaller one has
+    # come in. A look at the nearest hashes rules out most windows, so that few are searched.
+    dropped, added = ahead(-1), ahead(WINDOW - 1)
+    next_few = F.least("hash", *[ahead(k) for k in range(1, 8)])
+    last_few = F.least(*[ahead(WINDOW - k) for k in range(3, 10)])
+    changed = windows.where(
+        (F.col("first") == 0)
+        | ((dropped <= F.col("hash")) & (dropped <= next_few) & (dropped <= F.array_min(window())))
+        | ((added < ahead(WINDOW - 2)) & (added < last_few) & (added < F.array_min(window(WINDOW - 1)))))
+    start = F.col("first") + F.array_position(window(), F.array_min(window())) - 1
+    chosen = changed.select("doc_id", "words", start.cast("int").alias("start"))
+    return chosen.select(F.xxhash64(F.slice("words", F.col("start") + 1, F.lit(RUN))).alias("print"), "doc_id", "start")
 
 
 def first_places(found: DataFrame, docs: DataFrame) -> DataFrame:
