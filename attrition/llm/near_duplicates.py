@@ -2,9 +2,10 @@
 
 Two documents are linked when the Jaccard similarity of their sets of word
 n-grams reaches a threshold. Each set is ordered rare n-grams first; two similar
-sets must then share an n-gram among the first few of each, so only those are
-joined. Length, position and the spread of the rest of both sets rule out most
-of the pairs met there; whoever remains is verified on its text, once per pair.
+sets must then share several n-grams among the first of each. Documents that have
+too few there in common with all others are done; the rest are joined on the
+rarest of theirs. Length, position and the spread of the rest of both sets rule out
+most of the pairs met there; whoever remains is verified on its text, once per pair.
 
 Groups of near copies are not expanded into all pairs: every document is first
 compared with a few others per shared n-gram, and after that only with documents
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.llm.components import connected_components
@@ -31,8 +32,12 @@ PERCENT = 80
 #: N-gram counts are kept by this many bits of the hash; the table sent to the tasks never grows beyond that.
 COUNT_BITS = 20
 _SEGMENT = 1 << 16
+#: Percent of a set by which its list of rare n-grams is longer than needed to share one: similar sets then share several.
+EXTRA = 5
 #: Classes of hashes by which the spread of two sets is compared.
 SPREAD = 64
+#: What is known of a document, or of a group of them, at an n-gram of its list: see :func:`possible`.
+MEASURES = ("least", "most", "known", "rest", "left", "outside")
 #: Documents that each document meets per shared n-gram in a round.
 MEETINGS = 4
 #: Documents that one task compares with the same other document.
@@ -118,7 +123,7 @@ def _segments(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def rare_prefixes(docs: DataFrame, levels: np.ndarray, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
-    """The rarest n-grams of each document, as many as similar sets must share one of.
+    """The rarest n-grams of each document, as many as similar sets must share :func:`least_shared` of.
 
     Columns: ``gram``, ``set_key`` of the document, ``size`` of its set, ``place`` of the n-gram in its order.
     """
@@ -132,7 +137,7 @@ def rare_prefixes(docs: DataFrame, levels: np.ndarray, percent: int = PERCENT, w
                 rank = levels[(grams & np.uint64(len(levels) - 1)).astype(np.int64)].astype(np.uint64)
                 order = np.lexsort(((rank << np.uint64(56)) | (grams >> np.uint64(8)), text))
                 place = np.arange(len(grams)) - (np.cumsum(sizes) - sizes)[text]
-                early = place < (sizes - (sizes * percent + 99) // 100 + 1)[text]
+                early = place < (sizes - (sizes * percent + 99) // 100 + 1 + sizes * EXTRA // 100)[text]
                 text = text[early]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(grams[order][early].view(np.int64)), pa.array(keys[text].view(np.int64)),
@@ -142,12 +147,32 @@ def rare_prefixes(docs: DataFrame, levels: np.ndarray, percent: int = PERCENT, w
     return docs.select("text").mapInArrow(chosen, "gram long, set_key long, size int, place int")
 
 
-def possible(a: str, b: str, percent: int):
-    """Whether two sets that share an n-gram can be similar: by their sizes, and by what can be shared before and after it."""
-    size_a, size_b, place_a, place_b, known_a, known_b = (F.col(f"{s}.{c}") for c in ("size", "place", "known") for s in (a, b))
-    most = F.least(known_a, known_b) + F.least(size_a - place_a, size_b - place_b)
-    return (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent) & (
-        most * (100 + percent) >= (size_a + size_b) * percent)
+def least_shared(size: Column, percent: int) -> Column:
+    """How many n-grams of its list a set of this size shares with the list of any similar set, at least.
+
+    Of the two lists, take the one that ends first in the common order: the other
+    holds all of its n-grams that both sets have. No more than ``100 - percent``
+    percent of its set can be missing there, and the list is longer than that by one
+    and ``EXTRA`` percent of a set that is at least ``percent`` percent as large as this one.
+    """
+    return F.floor(F.ceil(size * percent / 100) * EXTRA / 100) + 1
+
+
+def possible(a: str, b: str, percent: int) -> Column:
+    """Whether sets of two groups that share an n-gram can be similar: by their sizes, and by what can be shared before and after it.
+
+    A group has its ``least`` and ``most`` size, and at most ``known`` shared n-grams
+    before and ``rest`` from there on. A single document is a group of its own.
+    Similar sets pass at every n-gram of both lists but for the last test, which they
+    pass at the rarest one: all that they share is among the ``left`` n-grams of a list
+    from there on, or among those ``outside`` of it. So most pairs are met once or a few times.
+    """
+    least_a, least_b, most_a, most_b, known_a, known_b, rest_a, rest_b, left_a, left_b, outside_a, outside_b = (
+        F.col(f"{s}.{c}") for c in MEASURES for s in (a, b))
+    needed = (least_a + least_b) * percent
+    return (most_a * 100 >= least_b * percent) & (most_b * 100 >= least_a * percent) & (
+        (F.least(known_a, known_b) + F.least(rest_a, rest_b)) * (100 + percent) >= needed) & (
+        (F.least(left_a, left_b) + F.greatest(outside_a, outside_b)) * (100 + percent) >= needed)
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
@@ -203,12 +228,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
 
     every = Window.partitionBy("gram")
     postings = rare_prefixes(docs, ngram_levels(docs, words), percent, words).select(
-        "*", F.min("set_key").over(every).alias("lowest"), F.max("set_key").over(every).alias("highest"))
+        "*", F.min("set_key").over(every).alias("lowest"), F.max("set_key").over(every).alias("highest"),
+        F.count(F.lit(1)).over(every).alias("holders"))
     ids = alike.select("set_key", F.col("n_shingles").cast("int").alias("size"), F.col("first_id").alias("doc"))
     shared = postings.where("lowest <> highest").drop("lowest", "highest").distinct().join(ids, ["set_key", "size"])
-    earlier = Window.partitionBy("doc").orderBy("place")
-    shared = stage(shared.select(
-        "gram", "doc", "size", "place", (F.row_number().over(earlier) - 1).alias("known")), name="shared")
+    own = Window.partitionBy("doc")
+    shared = shared.select(
+        "gram", "doc", F.col("size").alias("least"), F.col("size").alias("most"), (F.col("size") - F.col("place")).alias("rest"),
+        (F.row_number().over(own.orderBy("place")) - 1).alias("known"),
+        (F.count(F.lit(1)).over(own) - F.row_number().over(own.orderBy("holders", "gram")) + 1).alias("left"),
+        F.greatest(F.ceil(F.col("size") * percent / 100) - F.floor(F.col("size") * EXTRA / 100) - 1, F.lit(0)).alias("outside"))
+    shared = stage(shared.where(F.col("left") >= least_shared(F.col("least"), percent)), name="shared")
 
     members = alike.join(shared.select(F.col("doc").alias("first_id")).distinct(), "first_id", "left_semi")
     texts = stage(docs.select("doc_id", "text").join(
@@ -234,9 +264,9 @@ def linked_groups(shared: DataFrame, texts: DataFrame, percent: int, words: int)
     last = None
     for turn in itertools.count():
         placed = shared.join(found, F.col("doc") == F.col("node"), "left").select(
-            "gram", "doc", "size", "place", "known", F.coalesce("component", "doc").alias("group"))
+            "gram", "doc", *MEASURES, F.coalesce("component", "doc").alias("group"))
         groups = placed.groupBy("gram", "group").agg(
-            F.count(F.lit(1)).alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
+            F.count(F.lit(1)).alias("n"), F.min("least").alias("least"), *[F.max(c).alias(c) for c in MEASURES[1:]])
         several = groups.groupBy("gram").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("own"), F.count(F.lit(1)).alias("k"))
         several = stage(several.where("k > 1"), name="several")
         n_open = several.agg(F.sum((F.col("all") * F.col("all") - F.col("own")) / 2)).first()[0]
@@ -256,7 +286,7 @@ def linked_groups(shared: DataFrame, texts: DataFrame, percent: int, words: int)
 def next_pairs(placed: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs of each document with the next few of other groups that share an n-gram, in an order drawn for the turn."""
     order = Window.partitionBy("gram").orderBy(F.xxhash64("doc", F.lit(turn)), "doc")
-    me = F.struct("doc", "size", "place", "known", "group")
+    me = F.struct("doc", *MEASURES, "group")
     met = placed.select(me.alias("x"), F.array(*[F.lead(me, k).over(order) for k in range(1, MEETINGS + 1)]).alias("met"))
     met = met.select("x", F.explode("met").alias("y"))
     return _distinct_pairs(met.where(F.col("x.group") != F.col("y.group")), percent)
@@ -266,16 +296,19 @@ def open_pairs(placed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """All pairs of different groups that share an n-gram and can be similar.
 
     Groups are paired before their members, so a group that already hangs together
-    costs one row per n-gram here, not one per pair.
+    costs one row per n-gram here, not one per pair. Groups, and then members, go on
+    only if they can be similar to what the other group holds.
     """
-    groups = stage(groups, name="groups")
-    x, y = groups.alias("x"), groups.alias("y")
-    apart = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") < F.col("y.group"))
-                   & (F.col("x.most") * 100 >= F.col("y.least") * percent) & (F.col("y.most") * 100 >= F.col("x.least") * percent))
-    apart = apart.select("x.gram", F.col("x.group").alias("group"), F.col("y.group").alias("other"))
-    left = apart.join(placed, ["gram", "group"]).select("gram", "other", F.struct("doc", "size", "place", "known").alias("x"))
-    right = placed.select("gram", F.col("group").alias("other"), F.struct("doc", "size", "place", "known").alias("y"))
-    return _distinct_pairs(left.join(right, ["gram", "other"]), percent)
+    groups = stage(groups.select("gram", "group", F.struct(*MEASURES).alias("all")), name="groups")
+    x = groups.select("gram", F.col("group").alias("x_group"), F.col("all").alias("x"))
+    y = groups.select(F.col("gram").alias("same"), F.col("group").alias("y_group"), F.col("all").alias("y"))
+    apart = x.join(y, (F.col("gram") == F.col("same")) & (F.col("x_group") < F.col("y_group")) & possible("x", "y", percent))
+    members = placed.select(F.col("gram").alias("same"), "group", F.struct("doc", *MEASURES).alias("member"))
+    left = apart.select("gram", "x_group", "y_group", "y").join(members, (F.col("gram") == F.col("same")) & (
+        F.col("x_group") == F.col("group")) & possible("member", "y", percent))
+    left = left.select("gram", "y_group", F.col("member").alias("x"))
+    right = members.withColumnRenamed("member", "y")
+    return _distinct_pairs(left.join(right, (F.col("gram") == F.col("same")) & (F.col("y_group") == F.col("group"))), percent)
 
 
 def _distinct_pairs(pairs: DataFrame, percent: int) -> DataFrame:
